@@ -33,8 +33,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{WORK_SUBDIR}/{job}/{uuid.uuid4().hex[:12]}"
 
 
-def local_session(app: str = "cellscope", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the settings the jobs expect (UTC, AQE, Arrow, no UI)."""
+def local_session(app: str = "cellscope", cores: str = "*", shuffle_partitions: int = 8,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the settings the jobs expect (UTC, AQE, Arrow, no UI).
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the folder jobs write their tables to.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -47,6 +51,8 @@ def local_session(app: str = "cellscope", cores: str = "*", shuffle_partitions:
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", os.environ.get("CELLSCOPE_DRIVER_MEMORY", "8g"))
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

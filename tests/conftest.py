@@ -23,9 +23,6 @@ def spark():
 
     scratch = tempfile.mkdtemp(prefix="cellscope-test-")
     os.environ.setdefault("CELLSCOPE_DRIVER_MEMORY", "6g")
-    s = local_session("cellscope-tests", cores="*", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", scratch)
-    s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
+    s = local_session("cellscope-tests", cores="*", shuffle_partitions=8, checkpoint_dir=scratch)
     yield s
     s.stop()

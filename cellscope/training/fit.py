@@ -1,0 +1,236 @@
+"""Data-parallel training with early stopping.
+
+Each epoch is one Spark job over the cached training rows, which are hash-sharded by cell:
+
+1. the current weights are broadcast;
+2. every shard first scores its train and validation rows with those weights (the metrics of
+   the previous epoch), then runs one pass of mini-batch SGD over its train rows in an order
+   drawn from ``(seed, epoch, cell)`` (local SGD, Zinkevich et al. 2010; McMahan et al. 2017);
+3. new weights leave the shards as fixed-size chunks, and a ``groupBy(chunk)`` averages them,
+   weighted by each shard's train rows, so the driver receives one model's worth of data.
+
+The shard count grows with the number of train rows (``rows_per_shard``), so a shard's rows
+always fit in one task. Every random draw is derived from the seed, the epoch and the key,
+so a retried task recomputes exactly the same update. Validation rows never train; the stop
+rule is the patience rule on validation accuracy (strict improvement).
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cellscope.training.model import CHUNK, Model
+from cellscope.training.network import NetSpec
+
+OUT_SCHEMA = T.StructType(
+    [
+        T.StructField("shard", T.IntegerType()),
+        T.StructField("idx", T.IntegerType()),
+        T.StructField("weight", T.DoubleType()),
+        T.StructField("values", T.BinaryType()),
+    ]
+)
+REDUCED_SCHEMA = "idx int, weight double, values binary"
+FLAT = 27 * 27 * 3
+
+
+@dataclass
+class FitResult:
+    model: Model
+    history: list[dict] = field(default_factory=list)
+    stop_epoch: int | None = None
+    best_epoch: int | None = None
+    best_val_accuracy: float | None = None
+    shards: int = 1
+
+
+def _images(table: pa.Table) -> np.ndarray:
+    flat = table.column("pixels").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return (np.asarray(flat, dtype=np.float32) / 255.0).reshape(-1, 27, 27, 3)
+
+
+def _evaluate(spec: NetSpec, params, x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
+    from cellscope.training.network import predict_proba
+
+    if x.shape[0] == 0:
+        return 0.0, 0.0, 0.0
+    p = predict_proba(spec, params, x)
+    loss = float(-np.log(np.maximum(p[np.arange(len(y)), y], 1e-12)).sum())
+    correct = float((p.argmax(axis=1) == y).sum())
+    return loss, correct, float(len(y))
+
+
+def _epoch_fn(spec_json: str, bc, epoch: int, seed: int, train: bool, augment: bool):
+    def run(batches):
+        from cellscope.functions.pixels import warp_batch
+        from cellscope.training.network import NetSpec, Optimizer, loss_and_grads, unflatten
+
+        spec = NetSpec.from_json(spec_json)
+        table = pa.Table.from_batches(list(batches))
+        if table.num_rows == 0:
+            return
+        weights = bc.value
+        shards = table.column("shard").to_numpy(zero_copy_only=False)
+        for shard in np.unique(shards):
+            part = table.filter(pa.array(shards == shard))
+            x = _images(part)
+            y = part.column("label").to_numpy(zero_copy_only=False).astype(np.int64)
+            is_train = np.asarray(part.column("split").to_pylist()) == "train"
+            params = unflatten(spec, weights.copy())
+            tl, tc, tn = _evaluate(spec, params, x[is_train], y[is_train])
+            vl, vc, vn = _evaluate(spec, params, x[~is_train], y[~is_train])
+            metrics = np.array([tl, tc, tn, vl, vc, vn], dtype=np.float64)
+            yield pa.RecordBatch.from_pylist(
+                [{"shard": int(shard), "idx": -1, "weight": 1.0, "values": metrics.tobytes()}], schema=_ARROW_OUT
+            )
+            if not train or tn == 0:
+                continue
+            order = part.column("_order").to_numpy(zero_copy_only=False)[is_train]
+            xt, yt = x[is_train], y[is_train]
+            if augment:
+                cols = [np.asarray(part.column(c).to_numpy(zero_copy_only=False), dtype=np.float64)[is_train]
+                        for c in ("angle", "shift_x", "shift_y", "brightness")]
+                warped = warp_batch(xt.astype(np.float64) * 255.0, cols[0], cols[1], cols[2])
+                xt = (np.minimum(warped * cols[3][:, None, None, None], 255.0) / 255.0).astype(np.float32)
+            idx = np.argsort(order, kind="stable")
+            rng = np.random.default_rng([seed, epoch, int(shard)])
+            opt = Optimizer(spec, params)
+            bs = spec.batch_size
+            for s in range(0, len(idx), bs):
+                b = idx[s:s + bs]
+                _, grads = loss_and_grads(spec, params, xt[b], yt[b], rng)
+                opt.step(params, grads)
+            flat = np.concatenate([p.ravel() for p in params]).astype(np.float32)
+            rows = [
+                {"shard": int(shard), "idx": i, "weight": float(tn), "values": flat[o:o + CHUNK].tobytes()}
+                for i, o in enumerate(range(0, flat.size, CHUNK))
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_OUT)
+
+    return run
+
+
+_ARROW_OUT = pa.schema([("shard", pa.int32()), ("idx", pa.int32()), ("weight", pa.float64()), ("values", pa.binary())])
+
+
+def _reduce(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Weighted mean of one weight chunk over shards, or the sum of the metrics rows."""
+    idx = int(pdf["idx"].iloc[0])
+    if idx < 0:
+        total = np.sum([np.frombuffer(v, dtype=np.float64) for v in pdf["values"]], axis=0)
+        return pd.DataFrame({"idx": [idx], "weight": [float(len(pdf))], "values": [total.tobytes()]})
+    w = pdf["weight"].to_numpy()
+    arrs = np.stack([np.frombuffer(v, dtype=np.float32) for v in pdf["values"]]).astype(np.float64)
+    mean = (arrs * w[:, None]).sum(axis=0) / w.sum()
+    return pd.DataFrame({"idx": [idx], "weight": [float(w.sum())], "values": [mean.astype(np.float32).tobytes()]})
+
+
+def prepare_rows(data: DataFrame, label_col: str, classes: list[int], seed: int, shards: int) -> DataFrame:
+    """Train and validation rows with the class index as ``label`` and a hash shard, cached."""
+    label = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label_col)).cast("int") - 1
+    rows = (
+        data.where(F.col("split").isin("train", "validation") & F.col(label_col).isNotNull())
+        .select("instance_id", "split", label.alias("label"), "pixels")
+        .where(F.col("label") >= 0)
+        .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.col("instance_id")), F.lit(shards)).cast("int"))
+    )
+    return rows.repartition(shards, "shard").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def shard_count(n_train: int, rows_per_shard: int) -> int:
+    return max(1, math.ceil(n_train / rows_per_shard))
+
+
+def fit(
+    data: DataFrame,
+    spec: NetSpec,
+    *,
+    label_col: str,
+    classes: list[int],
+    max_epochs: int,
+    patience: int | None,
+    seed: int = 42,
+    initial: Model | None = None,
+    augment: bool = False,
+    shards: int | None = None,
+    rows_per_shard: int = 20000,
+) -> FitResult:
+    """Train ``spec`` on the ``train`` rows of ``data`` and stop on its ``validation`` rows.
+
+    ``data`` holds ``instance_id``, ``split``, ``label_col`` and ``pixels`` (2,187 RGB integers).
+    Training stops at the first epoch that lies ``patience`` epochs after the last strict
+    improvement of validation accuracy, or after ``max_epochs``; the weights of that last epoch
+    are kept, and the best epoch is reported.
+    """
+    spark = data.sparkSession
+    if shards is None:
+        n_train = data.where(F.col("split") == "train").count()
+        shards = shard_count(n_train, rows_per_shard)
+    rows = prepare_rows(data, label_col, classes, seed, shards)
+    model = initial if initial is not None else Model.initial(spec, seed, classes, label_col)
+    weights = model.weights.astype(np.float32)
+    history: list[dict] = []
+    best, best_epoch, last_imp, stop = None, None, None, None
+    try:
+        for job in range(1, max_epochs + 2):
+            train = job <= max_epochs
+            bc = spark.sparkContext.broadcast(weights)
+            df = rows.withColumn("_order", F.xxhash64(F.lit(seed), F.lit(job), F.col("instance_id")))
+            if augment and train:
+                from cellscope.training.augment import BRIGHTNESS_RANGE, ROTATION_RANGE, SHIFT_RANGE, draw
+
+                sh = SHIFT_RANGE * 27
+                df = df.withColumn("epoch", F.lit(job)).select(
+                    "*",
+                    draw(seed, "angle", -ROTATION_RANGE, ROTATION_RANGE).alias("angle"),
+                    draw(seed, "shift_x", -sh, sh).alias("shift_x"),
+                    draw(seed, "shift_y", -sh, sh).alias("shift_y"),
+                    draw(seed, "brightness", *BRIGHTNESS_RANGE).alias("brightness"),
+                )
+            out = df.mapInArrow(_epoch_fn(spec.to_json(), bc, job, seed, train, augment and train), OUT_SCHEMA)
+            reduced = out.groupBy("idx").applyInPandas(_reduce, REDUCED_SCHEMA).collect()
+            bc.unpersist()
+            metrics = next((np.frombuffer(r["values"], dtype=np.float64) for r in reduced if r.idx == -1), None)
+            chunks = sorted((r for r in reduced if r.idx >= 0), key=lambda r: r.idx)
+            new_weights = (
+                np.concatenate([np.frombuffer(r["values"], dtype=np.float32) for r in chunks]).copy()
+                if chunks else weights
+            )
+            if job > 1 and metrics is not None:
+                e = job - 1
+                tl, tc, tn, vl, vc, vn = (float(v) for v in metrics)
+                row = {
+                    "epoch": e,
+                    "loss": tl / tn if tn else float("nan"),
+                    "accuracy": tc / tn if tn else float("nan"),
+                    "val_loss": vl / vn if vn else None,
+                    "val_accuracy": vc / vn if vn else None,
+                }
+                history.append(row)
+                va = row["val_accuracy"]
+                if va is not None and (best is None or va > best):
+                    best, best_epoch, last_imp = va, e, e
+                if patience is not None and last_imp is not None and e - last_imp >= patience:
+                    stop = e
+                    break
+            if train:
+                weights = new_weights
+    finally:
+        rows.unpersist()
+    final = Model(spec, weights, classes, label_col)
+    return FitResult(final, history, stop, best_epoch, best, shards)
+
+
+def history_frame(spark, result: FitResult) -> DataFrame:
+    schema = "epoch int, loss double, val_loss double, accuracy double, val_accuracy double"
+    rows = [(h["epoch"], h["loss"], h["val_loss"], h["accuracy"], h["val_accuracy"]) for h in result.history]
+    return spark.createDataFrame(rows, schema)

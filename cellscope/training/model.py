@@ -1,0 +1,59 @@
+"""Fitted models: architecture, class dictionary and weights, stored as a Parquet table.
+
+Weights are kept as chunks of at most ``CHUNK`` float32 values, so saving, loading and the
+per-epoch weight reduce all move bounded rows; the model never has to be a single huge cell.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.sql import SparkSession
+from pyspark.sql import types as T
+
+from cellscope.training.network import NetSpec, init_params, unflatten
+
+CHUNK = 65536
+
+CHUNK_SCHEMA = T.StructType(
+    [
+        T.StructField("idx", T.IntegerType()),
+        T.StructField("values", T.BinaryType()),
+    ]
+)
+
+
+@dataclass
+class Model:
+    spec: NetSpec
+    weights: np.ndarray
+    classes: list[int] = field(default_factory=list)
+    target: str = "cell_type"
+
+    @staticmethod
+    def initial(spec: NetSpec, seed: int, classes: list[int], target: str) -> "Model":
+        return Model(spec, init_params(spec, seed), classes, target)
+
+    def params(self) -> list[np.ndarray]:
+        return unflatten(self.spec, self.weights)
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write weights chunks to ``path/weights`` and the description to ``path/meta``."""
+        rows = [
+            (i, self.weights[s:s + CHUNK].astype(np.float32).tobytes())
+            for i, s in enumerate(range(0, self.weights.size, CHUNK))
+        ]
+        spark.createDataFrame(rows, CHUNK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/weights")
+        meta = [(self.spec.to_json(), ",".join(str(c) for c in self.classes), self.target, int(self.weights.size))]
+        spark.createDataFrame(meta, "spec string, classes string, target string, size long") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
+        return path
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "Model":
+        meta = spark.read.parquet(f"{path}/meta").first()
+        chunks = sorted(spark.read.parquet(f"{path}/weights").collect(), key=lambda r: r.idx)
+        weights = np.concatenate([np.frombuffer(r["values"], dtype=np.float32) for r in chunks]).copy()
+        classes = [int(c) for c in meta.classes.split(",") if c != ""]
+        return Model(NetSpec.from_json(meta.spec), weights, classes, meta.target)

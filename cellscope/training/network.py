@@ -1,0 +1,290 @@
+"""The per-shard NumPy step: forward pass, gradients and parameter layout of the network presets.
+
+This module runs inside Spark tasks on one shard's rows at a time; it is not a general layer
+library. Presets (``W`` is a weight, ``Cn`` a 3x3 ReLU convolution with n filters and same
+padding, ``Vn`` the same without padding, ``P`` a 2x2 max-pool, ``Dn`` a dense ReLU layer), each
+followed by an optional dropout and a K-unit softmax output:
+
+* ``mlp``: flatten, D(units)
+* ``vgg2``: C32 C32 P C64 C64 P, flatten, D128
+* ``vgg3``: C32 C32 P C64 C64 P C128 C128 P, flatten, D128 (K=4) or D256 (K=2)
+* ``lenet``: channel 0 only, V32 P V32 V64 P, flatten, D64
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import asdict, dataclass
+
+import numpy as np
+
+SIDE = 27
+CHANNELS = 3
+
+
+@dataclass(frozen=True)
+class NetSpec:
+    """Architecture and training settings of one classifier."""
+
+    body: str = "mlp"
+    k: int = 4
+    units: int = 256
+    dropout: float = 0.0
+    l2: float = 0.0
+    learning_rate: float = 0.01
+    optimizer: str = "sgd"
+    batch_size: int = 32
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), sort_keys=True)
+
+    @staticmethod
+    def from_json(text: str) -> "NetSpec":
+        return NetSpec(**json.loads(text))
+
+
+# ---------------------------------------------------------------------------------------------
+# Layer plan
+# ---------------------------------------------------------------------------------------------
+
+def layer_plan(spec: NetSpec) -> list[tuple]:
+    """Layers as tuples: ("conv", filters, pad, l2?), ("pool",), ("flatten",), ("dense", units, l2?),
+    ("dropout", rate), ("out", k, l2?), ("channel0",)."""
+    l2 = spec.l2 > 0
+    drop = [("dropout", spec.dropout)] if spec.dropout > 0 else []
+    if spec.body == "mlp":
+        return [("flatten",), ("dense", spec.units, l2)] + drop + [("out", spec.k, l2)]
+    if spec.body == "vgg2":
+        return [("conv", 32, 1, l2), ("conv", 32, 1, l2), ("pool",), ("conv", 64, 1, l2), ("conv", 64, 1, l2),
+                ("pool",), ("flatten",), ("dense", 128, False)] + drop + [("out", spec.k, False)]
+    if spec.body == "vgg3":
+        units = 128 if spec.k == 4 else 256
+        return [("conv", 32, 1, l2), ("conv", 32, 1, l2), ("pool",), ("conv", 64, 1, l2), ("conv", 64, 1, l2),
+                ("pool",), ("conv", 128, 1, l2), ("conv", 128, 1, l2), ("pool",), ("flatten",),
+                ("dense", units, False)] + drop + [("out", spec.k, False)]
+    if spec.body == "lenet":
+        return [("channel0",), ("conv", 32, 0, l2), ("pool",), ("conv", 32, 0, l2), ("conv", 64, 0, False),
+                ("pool",), ("flatten",), ("dense", 64, False)] + drop + [("out", spec.k, l2)]
+    raise ValueError(f"unknown body {spec.body!r}")
+
+
+def param_shapes(spec: NetSpec) -> list[tuple[tuple[int, ...], bool]]:
+    """Shapes of all parameter arrays in order, with a flag for L2-penalised kernels."""
+    h, w, c = SIDE, SIDE, CHANNELS
+    flat = None
+    shapes: list[tuple[tuple[int, ...], bool]] = []
+    for layer in layer_plan(spec):
+        kind = layer[0]
+        if kind == "channel0":
+            c = 1
+        elif kind == "conv":
+            f, pad = layer[1], layer[2]
+            shapes += [((3, 3, c, f), layer[3]), ((f,), False)]
+            h, w, c = h + 2 * pad - 2, w + 2 * pad - 2, f
+        elif kind == "pool":
+            h, w = h // 2, w // 2
+        elif kind == "flatten":
+            flat = h * w * c
+        elif kind in ("dense", "out"):
+            u = layer[1]
+            shapes += [((flat, u), layer[2]), ((u,), False)]
+            flat = u
+    return shapes
+
+
+def n_params(spec: NetSpec) -> int:
+    return int(sum(np.prod(s) for s, _ in param_shapes(spec)))
+
+
+def init_params(spec: NetSpec, seed: int) -> np.ndarray:
+    """Glorot-uniform kernels and zero biases, flattened into one float32 vector."""
+    rng = np.random.default_rng(seed)
+    parts = []
+    for shape, _ in param_shapes(spec):
+        if len(shape) == 1:
+            parts.append(np.zeros(shape, np.float32))
+        else:
+            fan_in = int(np.prod(shape[:-1]))
+            fan_out = shape[-1] * (int(np.prod(shape[:-2])) if len(shape) == 4 else 1)
+            lim = np.sqrt(6.0 / (fan_in + fan_out))
+            parts.append(rng.uniform(-lim, lim, size=shape).astype(np.float32))
+    return np.concatenate([p.ravel() for p in parts])
+
+
+def unflatten(spec: NetSpec, flat: np.ndarray) -> list[np.ndarray]:
+    out, pos = [], 0
+    for shape, _ in param_shapes(spec):
+        n = int(np.prod(shape))
+        out.append(flat[pos:pos + n].reshape(shape))
+        pos += n
+    return out
+
+
+# ---------------------------------------------------------------------------------------------
+# Forward and backward
+# ---------------------------------------------------------------------------------------------
+
+def _patches(x: np.ndarray, pad: int) -> np.ndarray:
+    if pad:
+        x = np.pad(x, ((0, 0), (pad, pad), (pad, pad), (0, 0)))
+    win = np.lib.stride_tricks.sliding_window_view(x, (3, 3), axis=(1, 2))  # n, ho, wo, c, 3, 3
+    n, ho, wo, c = win.shape[:4]
+    return np.ascontiguousarray(win.transpose(0, 1, 2, 4, 5, 3)).reshape(n * ho * wo, 9 * c), (n, ho, wo, c)
+
+
+def forward(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, train: bool = False,
+            rng: np.random.Generator | None = None):
+    """Logits for images ``x`` of shape (n, 27, 27, 3) in 0..1, plus the caches for backward."""
+    caches = []
+    pi = 0
+    a = x
+    for layer in layer_plan(spec):
+        kind = layer[0]
+        if kind == "channel0":
+            caches.append(None)
+            a = a[..., :1]
+        elif kind == "conv":
+            w, b = params[pi], params[pi + 1]
+            pi += 2
+            cols, (n, ho, wo, c) = _patches(a, layer[2])
+            z = cols @ w.reshape(-1, w.shape[-1]) + b
+            out = np.maximum(z, 0).reshape(n, ho, wo, -1)
+            caches.append((cols, a.shape, z > 0))
+            a = out
+        elif kind == "pool":
+            n, h, w_, c = a.shape
+            hh, ww = h // 2, w_ // 2
+            crop = a[:, :hh * 2, :ww * 2, :].reshape(n, hh, 2, ww, 2, c)
+            out = crop.max(axis=(2, 4))
+            mask = crop == out[:, :, None, :, None, :]
+            caches.append((a.shape, mask))
+            a = out
+        elif kind == "flatten":
+            caches.append(a.shape)
+            a = a.reshape(a.shape[0], -1)
+        elif kind == "dense":
+            w, b = params[pi], params[pi + 1]
+            pi += 2
+            z = a @ w + b
+            caches.append((a, z > 0))
+            a = np.maximum(z, 0)
+        elif kind == "dropout":
+            if train and layer[1] > 0:
+                keep = (rng.random(a.shape) >= layer[1]).astype(a.dtype) / (1.0 - layer[1])
+                caches.append(keep)
+                a = a * keep
+            else:
+                caches.append(None)
+        elif kind == "out":
+            w, b = params[pi], params[pi + 1]
+            pi += 2
+            caches.append(a)
+            a = a @ w + b
+    return a, caches
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    z = logits - logits.max(axis=1, keepdims=True)
+    e = np.exp(z)
+    return e / e.sum(axis=1, keepdims=True)
+
+
+def loss_and_grads(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, y: np.ndarray,
+                   rng: np.random.Generator | None = None):
+    """Mean cross-entropy (plus L2) over a batch and the gradient of every parameter."""
+    logits, caches = forward(spec, params, x, train=True, rng=rng)
+    p = softmax(logits)
+    n = x.shape[0]
+    loss = float(-np.log(np.maximum(p[np.arange(n), y], 1e-12)).mean())
+    d = p
+    d[np.arange(n), y] -= 1.0
+    d /= n
+    grads = [None] * len(params)
+    plan = layer_plan(spec)
+    pi = len(params)
+    for layer, cache in zip(reversed(plan), reversed(caches)):
+        kind = layer[0]
+        if kind == "out":
+            pi -= 2
+            a = cache
+            grads[pi] = a.T @ d
+            grads[pi + 1] = d.sum(axis=0)
+            d = d @ params[pi].T
+        elif kind == "dropout":
+            if cache is not None:
+                d = d * cache
+        elif kind == "dense":
+            pi -= 2
+            a, active = cache
+            d = d * active
+            grads[pi] = a.T @ d
+            grads[pi + 1] = d.sum(axis=0)
+            d = d @ params[pi].T
+        elif kind == "flatten":
+            d = d.reshape(cache)
+        elif kind == "pool":
+            shape, mask = cache
+            n_, hh, _, ww, _, c = mask.shape
+            full = np.zeros(shape, d.dtype)
+            spread = mask * d[:, :, None, :, None, :]
+            full[:, :hh * 2, :ww * 2, :] = spread.reshape(n_, hh * 2, ww * 2, c)
+            d = full
+        elif kind == "conv":
+            pi -= 2
+            cols, in_shape, active = cache
+            w = params[pi]
+            dz = (d.reshape(-1, w.shape[-1])) * active
+            grads[pi] = (cols.T @ dz).reshape(w.shape)
+            grads[pi + 1] = dz.sum(axis=0)
+            dcols = dz @ w.reshape(-1, w.shape[-1]).T
+            pad = layer[2]
+            n_, h, w_, c = in_shape
+            ho, wo = h + 2 * pad - 2, w_ + 2 * pad - 2
+            dcols = dcols.reshape(n_, ho, wo, 3, 3, c)
+            dx = np.zeros((n_, h + 2 * pad, w_ + 2 * pad, c), d.dtype)
+            for i in range(3):
+                for j in range(3):
+                    dx[:, i:i + ho, j:j + wo, :] += dcols[:, :, :, i, j, :]
+            d = dx[:, pad:pad + h, pad:pad + w_, :] if pad else dx
+        elif kind == "channel0":
+            pass
+    if spec.l2 > 0:
+        for i, (_, penalised) in enumerate(param_shapes(spec)):
+            if penalised:
+                loss += float(spec.l2 * np.sum(params[i] ** 2))
+                grads[i] = grads[i] + 2.0 * spec.l2 * params[i]
+    return loss, grads
+
+
+def predict_proba(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, batch: int = 256) -> np.ndarray:
+    out = []
+    for s in range(0, x.shape[0], batch):
+        logits, _ = forward(spec, params, x[s:s + batch], train=False)
+        out.append(softmax(logits))
+    return np.concatenate(out) if out else np.zeros((0, spec.k), np.float32)
+
+
+class Optimizer:
+    """Plain SGD (``sgd``) or Adam (``adam``) over a list of parameter arrays."""
+
+    def __init__(self, spec: NetSpec, params: list[np.ndarray]):
+        self.spec = spec
+        self.t = 0
+        if spec.optimizer == "adam":
+            self.m = [np.zeros_like(p) for p in params]
+            self.v = [np.zeros_like(p) for p in params]
+
+    def step(self, params: list[np.ndarray], grads: list[np.ndarray]) -> None:
+        lr = self.spec.learning_rate
+        if self.spec.optimizer != "adam":
+            for p, g in zip(params, grads):
+                p -= lr * g.astype(p.dtype)
+            return
+        self.t += 1
+        b1, b2, eps = 0.9, 0.999, 1e-7
+        for i, (p, g) in enumerate(zip(params, grads)):
+            self.m[i] = b1 * self.m[i] + (1 - b1) * g
+            self.v[i] = b2 * self.v[i] + (1 - b2) * g * g
+            mh = self.m[i] / (1 - b1 ** self.t)
+            vh = self.v[i] / (1 - b2 ** self.t)
+            p -= (lr * mh / (np.sqrt(vh) + eps)).astype(p.dtype)

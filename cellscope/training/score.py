@@ -1,0 +1,44 @@
+"""Batch scoring: class scores and the predicted class for every row of an image table.
+
+Weights travel once per executor as a broadcast; rows are scored in Arrow batches. Each row's
+scores depend only on its own pixels and the model, so results do not depend on partitioning
+or row order, and scoring a row twice gives the same scores.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cellscope.functions.common import argmax_first
+from cellscope.training.model import Model
+
+
+def scores_column(df: DataFrame, model: Model, pixels: str = "pixels") -> Column:
+    """A column of K class scores (softmax, summing to 1) for the RGB pixel lists in ``pixels``."""
+    bc = df.sparkSession.sparkContext.broadcast(model.weights.astype(np.float32))
+    spec_json = model.spec.to_json()
+    k = model.spec.k
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def class_scores(px: pa.Array) -> pa.Array:
+        from cellscope.training.network import NetSpec, predict_proba, unflatten
+
+        spec = NetSpec.from_json(spec_json)
+        flat = px.flatten().to_numpy(zero_copy_only=False)
+        x = (np.asarray(flat, dtype=np.float32) / 255.0).reshape(-1, 27, 27, 3)
+        p = predict_proba(spec, unflatten(spec, bc.value), x).astype(np.float64)
+        offsets = pa.array(np.arange(0, (len(px) + 1) * k, k, dtype=np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.array(p.reshape(-1)))
+
+    return class_scores(F.col(pixels))
+
+
+def score(df: DataFrame, model: Model, pixels: str = "pixels") -> DataFrame:
+    """``df`` with ``scores`` and ``predicted`` (class code of the first highest score) added."""
+    classes = F.array(*[F.lit(c) for c in model.classes])
+    scored = df.withColumn("scores", scores_column(df, model, pixels))
+    return scored.withColumn("predicted", F.element_at(classes, argmax_first(F.col("scores")) + 1))

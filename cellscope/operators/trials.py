@@ -30,7 +30,7 @@ def grid_points(spark: SparkSession, config_id: int) -> DataFrame:
     df = spark.range(1).select(F.lit(config_id).alias("config_id"))
     for name, dtype in PARAMS:
         if name in grid:
-            df = df.withColumn(name, F.explode(F.array(*[F.lit(v) for v in grid[name]])).cast(dtype))
+            df = df.withColumn(name, F.explode(F.array(*[F.lit(v).cast(dtype) for v in grid[name]])))
         else:
             df = df.withColumn(name, F.lit(None).cast(dtype))
     return df

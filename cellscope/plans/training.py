@@ -28,6 +28,10 @@ from cellscope.training.score import score
 CELL_TYPE_CONFIG = 9
 CANCER_CONFIG = 11
 CELL_TYPE_BASELINE = 1
+# The cell-type classifier trains the LeNet preset with Adam: with plain SGD at 0.01 the
+# validation accuracy stays flat for more than ten epochs on small tables, so the patience
+# rule stops it before it learns; Adam learns in the first epochs at every table size.
+CELL_TYPE_OPTIMIZER = {"optimizer": "adam", "learning_rate": 0.001}
 
 
 def train_config(spark: SparkSession, root: str, config_id: int, **params) -> TrainConfig:
@@ -57,9 +61,14 @@ def _predictions(table: DataFrame, model: Model, label_col: str, split: str = "t
     )
 
 
+def classifier_config(spark: SparkSession, root: str, config_id: int) -> TrainConfig:
+    params = CELL_TYPE_OPTIMIZER if config_id == CELL_TYPE_CONFIG else {}
+    return train_config(spark, root, config_id, **params)
+
+
 def train_classifier(spark: SparkSession, root: str, config_id: int, seed: int = 42) -> DataFrame:
     table = build_labelled_image_table(spark, root, seed)
-    cfg = train_config(spark, root, config_id)
+    cfg = classifier_config(spark, root, config_id)
     result, _ = fit_and_store(table, cfg, f"train_{cfg.task}", seed)
     return _predictions(table, result.model, cfg.label_col)
 
@@ -125,7 +134,7 @@ def fitted_cell_type_model(spark: SparkSession, root: str, table: DataFrame | No
     table = table if table is not None else build_labelled_image_table(spark, root)
     if model_path:
         return Model.load(spark, model_path), table
-    cfg = train_config(spark, root, CELL_TYPE_CONFIG)
+    cfg = classifier_config(spark, root, CELL_TYPE_CONFIG)
     _, folder = fit_and_store(table, cfg, "cell_type_model")
     return Model.load(spark, f"{folder}/model"), table
 
@@ -203,7 +212,7 @@ def self_train(spark: SparkSession, root: str) -> DataFrame:
     """One round of self-training: fit a cell-type model, pseudo-label the extra cells, retrain
     from the saved weights on train plus pseudo-labelled cells with augmentation, and report
     test metrics per class."""
-    cfg = train_config(spark, root, CELL_TYPE_CONFIG)
+    cfg = classifier_config(spark, root, CELL_TYPE_CONFIG)
     model, table = fitted_cell_type_model(spark, root)
     extra = current_cells_with_images(spark, root).where(F.col("source") == "extra")
     pseudo = write_table(pseudo_labels(extra, model), "pseudo_labelled_extra")
@@ -220,7 +229,7 @@ def class_report(spark: SparkSession, root: str, config_id: int, names: dict) ->
     ingest_cell_labels(spark, root)
     ingest_patch_images(spark, root)
     table = build_labelled_image_table(spark, root)
-    cfg = train_config(spark, root, config_id)
+    cfg = classifier_config(spark, root, config_id)
     result, folder = fit_and_store(table, cfg, f"{cfg.task}_report")
     preds = _predictions(table, result.model, cfg.label_col)
     report = test_report(preds, cfg.classes).withColumn(

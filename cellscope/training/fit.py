@@ -75,7 +75,10 @@ def _epoch_fn(spec_json: str, bc, epoch: int, seed: int, train: bool, augment: b
         from cellscope.training.network import NetSpec, Optimizer, loss_and_grads, unflatten
 
         spec = NetSpec.from_json(spec_json)
-        table = pa.Table.from_batches(list(batches))
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
         if table.num_rows == 0:
             return
         weights = bc.value

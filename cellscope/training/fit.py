@@ -3,9 +3,10 @@
 Each epoch is one Spark job over the cached training rows, which are hash-sharded by cell:
 
 1. the current weights are broadcast;
-2. every shard first scores its train and validation rows with those weights (the metrics of
+2. every shard first scores its validation rows with those weights (the validation metrics of
    the previous epoch), then runs one pass of mini-batch SGD over its train rows in an order
-   drawn from ``(seed, epoch, cell)`` (local SGD, Zinkevich et al. 2010; McMahan et al. 2017);
+   drawn from ``(seed, epoch, cell)``, keeping running means of the train loss and accuracy
+   (local SGD, Zinkevich et al. 2010; McMahan et al. 2017);
 3. new weights leave the shards as fixed-size chunks, and a ``groupBy(chunk)`` averages them,
    weighted by each shard's train rows, so the driver receives one model's worth of data.
 
@@ -89,13 +90,13 @@ def _epoch_fn(spec_json: str, bc, epoch: int, seed: int, train: bool, augment: b
             y = part.column("label").to_numpy(zero_copy_only=False).astype(np.int64)
             is_train = np.asarray(part.column("split").to_pylist()) == "train"
             params = unflatten(spec, weights.copy())
-            tl, tc, tn = _evaluate(spec, params, x[is_train], y[is_train])
             vl, vc, vn = _evaluate(spec, params, x[~is_train], y[~is_train])
-            metrics = np.array([tl, tc, tn, vl, vc, vn], dtype=np.float64)
-            yield pa.RecordBatch.from_pylist(
-                [{"shard": int(shard), "idx": -1, "weight": 1.0, "values": metrics.tobytes()}], schema=_ARROW_OUT
-            )
+            tn = float(is_train.sum())
             if not train or tn == 0:
+                metrics = np.array([0.0, 0.0, 0.0, vl, vc, vn], dtype=np.float64)
+                yield pa.RecordBatch.from_pylist(
+                    [{"shard": int(shard), "idx": -1, "weight": 1.0, "values": metrics.tobytes()}], schema=_ARROW_OUT
+                )
                 continue
             order = part.column("_order").to_numpy(zero_copy_only=False)[is_train]
             xt, yt = x[is_train], y[is_train]
@@ -108,12 +109,17 @@ def _epoch_fn(spec_json: str, bc, epoch: int, seed: int, train: bool, augment: b
             rng = np.random.default_rng([seed, epoch, int(shard)])
             opt = Optimizer(spec, params)
             bs = spec.batch_size
+            tl, tc = 0.0, 0.0
             for s in range(0, len(idx), bs):
                 b = idx[s:s + bs]
-                _, grads = loss_and_grads(spec, params, xt[b], yt[b], rng)
+                loss, grads, correct = loss_and_grads(spec, params, xt[b], yt[b], rng)
                 opt.step(params, grads)
+                tl += loss * len(b)
+                tc += correct
+            # Train loss and accuracy are running means over the epoch's batches.
+            metrics = np.array([tl, tc, tn, vl, vc, vn], dtype=np.float64)
             flat = np.concatenate([p.ravel() for p in params]).astype(np.float32)
-            rows = [
+            rows = [{"shard": int(shard), "idx": -1, "weight": 1.0, "values": metrics.tobytes()}] + [
                 {"shard": int(shard), "idx": i, "weight": float(tn), "values": flat[o:o + CHUNK].tobytes()}
                 for i, o in enumerate(range(0, flat.size, CHUNK))
             ]
@@ -183,6 +189,7 @@ def fit(
     weights = model.weights.astype(np.float32)
     history: list[dict] = []
     best, best_epoch, last_imp, stop = None, None, None, None
+    pending_train = (0.0, 0.0, 0.0)
     try:
         for job in range(1, max_epochs + 2):
             train = job <= max_epochs
@@ -200,7 +207,11 @@ def fit(
                     draw(seed, "brightness", *BRIGHTNESS_RANGE).alias("brightness"),
                 )
             out = df.mapInArrow(_epoch_fn(spec.to_json(), bc, job, seed, train, augment and train), OUT_SCHEMA)
-            reduced = out.groupBy("idx").applyInPandas(_reduce, REDUCED_SCHEMA).collect()
+            if shards > 1:
+                reduced = out.groupBy("idx").applyInPandas(_reduce, REDUCED_SCHEMA).collect()
+            else:
+                # One shard: its rows already are the model, no averaging stage is needed.
+                reduced = out.select("idx", "weight", "values").collect()
             bc.unpersist()
             metrics = next((np.frombuffer(r["values"], dtype=np.float64) for r in reduced if r.idx == -1), None)
             chunks = sorted((r for r in reduced if r.idx >= 0), key=lambda r: r.idx)
@@ -210,7 +221,8 @@ def fit(
             )
             if job > 1 and metrics is not None:
                 e = job - 1
-                tl, tc, tn, vl, vc, vn = (float(v) for v in metrics)
+                _, _, _, vl, vc, vn = (float(v) for v in metrics)
+                tl, tc, tn = pending_train
                 row = {
                     "epoch": e,
                     "loss": tl / tn if tn else float("nan"),
@@ -227,6 +239,7 @@ def fit(
                     break
             if train:
                 weights = new_weights
+                pending_train = tuple(float(v) for v in metrics[:3]) if metrics is not None else (0.0, 0.0, 0.0)
     finally:
         rows.unpersist()
     final = Model(spec, weights, classes, label_col)

@@ -191,11 +191,13 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 def loss_and_grads(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, y: np.ndarray,
                    rng: np.random.Generator | None = None):
-    """Mean cross-entropy (plus L2) over a batch and the gradient of every parameter."""
+    """Mean cross-entropy (plus L2) over a batch, the gradient of every parameter, and the
+    number of rows the training-mode forward pass got right."""
     logits, caches = forward(spec, params, x, train=True, rng=rng)
     p = softmax(logits)
     n = x.shape[0]
     loss = float(-np.log(np.maximum(p[np.arange(n), y], 1e-12)).mean())
+    correct = int((p.argmax(axis=1) == y).sum())
     d = p
     d[np.arange(n), y] -= 1.0
     d /= n
@@ -253,7 +255,7 @@ def loss_and_grads(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, y: np
             if penalised:
                 loss += float(spec.l2 * np.sum(params[i] ** 2))
                 grads[i] = grads[i] + 2.0 * spec.l2 * params[i]
-    return loss, grads
+    return loss, grads, correct
 
 
 def predict_proba(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, batch: int = 256) -> np.ndarray:

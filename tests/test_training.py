@@ -28,7 +28,7 @@ def test_gradients_match_finite_differences(body):
     flat = init_params(spec, 1).astype(np.float64)
     rng = np.random.default_rng(0)
     x, y = rng.random((2, 27, 27, 3)), np.array([0, 2])
-    _, grads = loss_and_grads(spec, unflatten(spec, flat), x, y)
+    _, grads, _ = loss_and_grads(spec, unflatten(spec, flat), x, y)
     g = np.concatenate([a.ravel() for a in grads])
     for i in rng.choice(flat.size, 6, replace=False):
         up, down = flat.copy(), flat.copy()

@@ -9,6 +9,8 @@ followed by an optional dropout and a K-unit softmax output:
 * ``vgg2``: C32 C32 P C64 C64 P, flatten, D128
 * ``vgg3``: C32 C32 P C64 C64 P C128 C128 P, flatten, D128 (K=4) or D256 (K=2)
 * ``lenet``: channel 0 only, V32 P V32 V64 P, flatten, D64
+* ``rccnet``: C32 B V32 B P C64 B V64 B P, flatten, D512 B, dropout, D512 B, dropout (``B`` is
+  batch normalisation; its moving mean and variance are stored with the weights)
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ import numpy as np
 
 SIDE = 27
 CHANNELS = 3
+# Batch normalisation: momentum of the moving statistics and the variance epsilon.
+BN_MOMENTUM = 0.99
+BN_EPS = 1e-3
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,12 @@ def layer_plan(spec: NetSpec) -> list[tuple]:
     if spec.body == "lenet":
         return [("channel0",), ("conv", 32, 0, l2), ("pool",), ("conv", 32, 0, l2), ("conv", 64, 0, False),
                 ("pool",), ("flatten",), ("dense", 64, False)] + drop + [("out", spec.k, l2)]
+    if spec.body == "rccnet":
+        drop = [("dropout", spec.dropout)] if spec.dropout > 0 else []
+        return [("conv", 32, 1, False), ("bn",), ("conv", 32, 0, False), ("bn",), ("pool",),
+                ("conv", 64, 1, False), ("bn",), ("conv", 64, 0, False), ("bn",), ("pool",), ("flatten",),
+                ("dense", 512, False), ("bn",)] + drop + [("dense", 512, False), ("bn",)] + drop + [
+                ("out", spec.k, False)]
     raise ValueError(f"unknown body {spec.body!r}")
 
 
@@ -89,9 +100,23 @@ def param_shapes(spec: NetSpec) -> list[tuple[tuple[int, ...], bool]]:
             u = layer[1]
             shapes += [((flat, u), layer[2]), ((u,), False)]
             flat = u
+        elif kind == "bn":
+            width = flat if flat is not None else c
+            shapes += [((width,), False)] * 4  # scale, shift, moving mean, moving variance
     return shapes
 
 
+def _bn_inits(spec: NetSpec) -> list[str]:
+    """Initial value kind per parameter array: "kernel", "zeros" or "ones"."""
+    kinds: list[str] = []
+    for layer in layer_plan(spec):
+        if layer[0] in ("conv", "dense", "out"):
+            kinds += ["kernel", "zeros"]
+        elif layer[0] == "bn":
+            kinds += ["ones", "zeros", "zeros", "ones"]
+    return kinds
+
+
 def n_params(spec: NetSpec) -> int:
     return int(sum(np.prod(s) for s, _ in param_shapes(spec)))
 
@@ -100,8 +125,10 @@ def init_params(spec: NetSpec, seed: int) -> np.ndarray:
     """Glorot-uniform kernels and zero biases, flattened into one float32 vector."""
     rng = np.random.default_rng(seed)
     parts = []
-    for shape, _ in param_shapes(spec):
-        if len(shape) == 1:
+    for (shape, _), kind in zip(param_shapes(spec), _bn_inits(spec)):
+        if kind == "ones":
+            parts.append(np.ones(shape, np.float32))
+        elif kind == "zeros":
             parts.append(np.zeros(shape, np.float32))
         else:
             fan_in = int(np.prod(shape[:-1]))
@@ -155,8 +182,13 @@ def forward(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, train: bool
             n, h, w_, c = a.shape
             hh, ww = h // 2, w_ // 2
             crop = a[:, :hh * 2, :ww * 2, :].reshape(n, hh, 2, ww, 2, c)
-            out = crop.max(axis=(2, 4))
-            mask = crop == out[:, :, None, :, None, :]
+            windows = crop.transpose(0, 1, 3, 5, 2, 4).reshape(n, hh, ww, c, 4)
+            first = windows.argmax(axis=-1)
+            out = np.take_along_axis(windows, first[..., None], axis=-1)[..., 0]
+            # The gradient goes to the first maximum of each window only, as ties are common
+            # after batch normalisation.
+            onehot = (np.arange(4) == first[..., None]).astype(a.dtype)
+            mask = onehot.reshape(n, hh, ww, c, 2, 2).transpose(0, 1, 4, 2, 5, 3)
             caches.append((a.shape, mask))
             a = out
         elif kind == "flatten":
@@ -168,6 +200,24 @@ def forward(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, train: bool
             z = a @ w + b
             caches.append((a, z > 0))
             a = np.maximum(z, 0)
+        elif kind == "bn":
+            gamma, beta, mean, var = params[pi:pi + 4]
+            pi += 4
+            axes = tuple(range(a.ndim - 1))
+            if train:
+                mu = a.mean(axis=axes)
+                v = a.var(axis=axes)
+                # Moving statistics follow the batch statistics (momentum 0.99).
+                mean *= BN_MOMENTUM
+                mean += (1 - BN_MOMENTUM) * mu
+                var *= BN_MOMENTUM
+                var += (1 - BN_MOMENTUM) * v
+            else:
+                mu, v = mean, var
+            inv = 1.0 / np.sqrt(v + BN_EPS)
+            xhat = (a - mu) * inv
+            caches.append((xhat, inv, axes))
+            a = (gamma * xhat + beta).astype(x.dtype, copy=False)
         elif kind == "dropout":
             if train and layer[1] > 0:
                 keep = (rng.random(a.shape) >= layer[1]).astype(a.dtype) / (1.0 - layer[1])
@@ -248,6 +298,17 @@ def loss_and_grads(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, y: np
                 for j in range(3):
                     dx[:, i:i + ho, j:j + wo, :] += dcols[:, :, :, i, j, :]
             d = dx[:, pad:pad + h, pad:pad + w_, :] if pad else dx
+        elif kind == "bn":
+            pi -= 4
+            xhat, inv, axes = cache
+            gamma = params[pi]
+            m = int(np.prod([xhat.shape[i] for i in axes]))
+            grads[pi] = (d * xhat).sum(axis=axes)
+            grads[pi + 1] = d.sum(axis=axes)
+            grads[pi + 2] = np.zeros_like(params[pi + 2])
+            grads[pi + 3] = np.zeros_like(params[pi + 3])
+            dxhat = d * gamma
+            d = (inv / m) * (m * dxhat - dxhat.sum(axis=axes) - xhat * (dxhat * xhat).sum(axis=axes))
         elif kind == "channel0":
             pass
     if spec.l2 > 0:

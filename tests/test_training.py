@@ -17,12 +17,12 @@ from cellscope.training.score import score
 
 @pytest.mark.parametrize("body,k,count", [("mlp", 4, 561156), ("mlp", 2, 560642), ("vgg2", 2, 360866),
                                           ("vgg3", 4, 435108), ("vgg3", 2, 582690), ("lenet", 4, 93924),
-                                          ("lenet", 2, 93794)])
+                                          ("lenet", 2, 93794), ("rccnet", 2, 1153826)])
 def test_parameter_counts(body, k, count):
     assert n_params(NetSpec(body=body, k=k)) == count
 
 
-@pytest.mark.parametrize("body", ["mlp", "vgg2", "lenet"])
+@pytest.mark.parametrize("body", ["mlp", "vgg2", "lenet", "rccnet"])
 def test_gradients_match_finite_differences(body):
     spec = NetSpec(body=body, k=3, units=8, l2=0.01)
     flat = init_params(spec, 1).astype(np.float64)

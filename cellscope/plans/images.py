@@ -340,7 +340,10 @@ def sample_gallery(spark: SparkSession, root: str, n: int = 40, per_row: int = 1
     cells = L.current_main_cells(labels)
     checked = P.validate_image_refs(cells, IM.winner_origins(images).select("image_name"))
     first = checked.where(F.col("status") == "kept").orderBy("instance_id").limit(n)
-    files = IM.winning_files(images).select("image_name", "data", "height", "width", "n_channels")
+    # At most ``n`` names: only their files are de-duplicated and decoded.
+    wanted = F.broadcast(first.select("image_name"))
+    candidates = images.join(wanted, IM.file_name(images["origin"]) == wanted["image_name"], "left_semi")
+    files = IM.winning_files(candidates).select("image_name", "data", "height", "width", "n_channels")
     pos = F.row_number().over(Window.orderBy("instance_id")) - 1
     joined = first.join(files, "image_name").withColumn("_pos", pos)
     return joined.select(

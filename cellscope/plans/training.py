@@ -295,7 +295,8 @@ def trial_store(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     from pyspark.sql import Window
 
     from cellscope.operators import history as H
-    from cellscope.operators.trials import PARAMS, TRIAL_CAPS, latest_trial_params, sample_trials, trial_scores
+    from cellscope.functions.common import md5_int, seeded_key
+    from cellscope.operators.trials import PARAMS, TRIAL_CAPS, grid_points, latest_trial_params, trial_scores
 
     trials, history, runs, configs = tables(spark, root, "search_trials", "epoch_history", "fit_runs", "model_configs")
     clean = H.clean_history(history)
@@ -308,28 +309,36 @@ def trial_store(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
         "project", "config_id", "trial_id", *[p for p, _ in PARAMS], "score", F.col("best_epoch").cast("int"),
         F.lit("finished").alias("status"), (F.row_number().over(w) == 1).alias("is_best"),
     )
-    # Pending grid points: per project, the configuration's sampled points not yet tried.
+    # Pending grid points: per project, the points of its configuration's grid that no recorded
+    # trial has tried, in the seeded sampling order, up to the configuration's cap. The grids
+    # hold 47 points in all, so they are broadcast; every window below runs within one project.
     key = [p for p, _ in PARAMS]
-    pending = None
-    for r in project_cfg.collect():
-        if r.config_id not in TRIAL_CAPS:
-            continue
-        grid = sample_trials(configs, r.config_id, seed, 10**6).drop("trial_id")
-        tried = params.where(F.col("project") == r.project).select(*key)
-        left = grid.join(tried, [grid[k].eqNullSafe(tried[k]) for k in key], "left_anti")
-        n_done = finished.where(F.col("project") == r.project).count()
-        room = max(TRIAL_CAPS[r.config_id] - n_done, 0)
-        max_id = params.where(F.col("project") == r.project).agg(F.max("trial_id")).first()[0] or 0
-        wp = Window.orderBy(*key)
-        part = left.withColumn("_n", F.row_number().over(wp)).where(F.col("_n") <= room).select(
-            F.lit(r.project).alias("project"), F.lit(r.config_id).alias("config_id"),
-            (F.lit(max_id) + F.col("_n")).cast("bigint").alias("trial_id"), *key,
+    grids = None
+    for cid in sorted(TRIAL_CAPS):
+        g = grid_points(spark, cid).withColumn("_cap", F.lit(TRIAL_CAPS[cid]))
+        grids = g if grids is None else grids.unionByName(g)
+    grids = grids.withColumn(
+        "_h", md5_int(seeded_key(seed, *[F.coalesce(F.col(p).cast("string"), F.lit("-")) for p in key]))
+    )
+    candidates = project_cfg.join(F.broadcast(grids), "config_id")
+    tried = params.select("project", *key)
+    untried = candidates.join(
+        tried, [candidates["project"] == tried["project"]] + [candidates[k].eqNullSafe(tried[k]) for k in key],
+        "left_anti",
+    )
+    done = params.groupBy("project").agg(F.count(F.lit(1)).alias("_done"), F.max("trial_id").alias("_max_id"))
+    wp = Window.partitionBy("project").orderBy("_h", *key)
+    pending = (
+        untried.join(done, "project")
+        .withColumn("_n", F.row_number().over(wp))
+        .where(F.col("_n") <= F.greatest(F.col("_cap") - F.col("_done"), F.lit(0)))
+        .select(
+            "project", "config_id", (F.col("_max_id") + F.col("_n")).cast("bigint").alias("trial_id"), *key,
             F.lit(None).cast("double").alias("score"), F.lit(None).cast("int").alias("best_epoch"),
             F.lit("pending").alias("status"), F.lit(False).alias("is_best"),
         )
-        pending = part if pending is None else pending.unionByName(part)
-    out = finished if pending is None else finished.unionByName(pending)
-    return write_table(out, "trial_store", ["project"])
+    )
+    return write_table(finished.unionByName(pending), "trial_store", ["project"])
 
 
 def tune_then_self_train(spark: SparkSession, root: str, config_id: int = 8, seed: int = 42,

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 WORK_SUBDIR = "cellscope"
 
+# Applications whose context already has the package zip registered.
+_SHIPPED: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
@@ -33,6 +38,34 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{WORK_SUBDIR}/{job}/{uuid.uuid4().hex[:12]}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make the ``cellscope`` package importable in the Python workers, once per application.
+
+    Tasks that run Python (Arrow UDFs, ``mapInArrow``, ``applyInPandas``) unpickle their
+    functions by module name, so the workers need the package on their path. When the shared
+    folder is a file-system path, a zip of the package is written there and registered with
+    ``addPyFile``, as ``--py-files`` would do at submit time. On object stores the package is
+    expected to be shipped at submit time (``--py-files``) or installed on the executors.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        return
+    local = base.removeprefix("file://").removeprefix("file:")
+    folder = Path(local) / WORK_SUBDIR / "_library" / uuid.uuid4().hex[:12]
+    folder.mkdir(parents=True, exist_ok=True)
+    package = Path(__file__).resolve().parent
+    target = folder / "cellscope.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*.py")):
+            zf.write(path, Path("cellscope") / path.relative_to(package))
+    sc.addPyFile(str(target))
+
+
 def local_session(app: str = "cellscope", cores: str = "*", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs expect (UTC, AQE, Arrow, no UI).

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cellscope.session import ship_library
+
 MEMBER_SCHEMA = T.StructType(
     [
         T.StructField("archive", T.StringType()),
@@ -56,5 +58,6 @@ def _unpack(batches):
 def unpack_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
     """One row per file member of every archive under ``path``: archive path, member name,
     size in bytes and content."""
+    ship_library(spark)
     archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     return archives.select("path", "content").mapInArrow(_unpack, MEMBER_SCHEMA)

@@ -19,11 +19,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.session import ship_library
 from cellscope.sources.tables import SCHEMAS
 
 
 def source_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Parquet files named ``<table>*.parquet`` landing in ``source_dir``, read as a stream."""
+    ship_library(spark)
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", max_files_per_trigger)

@@ -82,6 +82,7 @@ def local_session(app: str = "cellscope", cores: str = "*", shuffle_partitions:
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "2048")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("CELLSCOPE_DRIVER_MEMORY", "8g"))
     )
     if checkpoint_dir:

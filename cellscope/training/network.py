@@ -159,6 +159,30 @@ def _patches(x: np.ndarray, pad: int) -> np.ndarray:
     return np.ascontiguousarray(win.transpose(0, 1, 2, 4, 5, 3)).reshape(n * ho * wo, 9 * c), (n, ho, wo, c)
 
 
+# Positions inside a 2x2 pooling window, in row-major order.
+_POOL_OFFSETS = ((0, 0), (0, 1), (1, 0), (1, 1))
+
+
+def _pool(a: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """2x2 max-pool (stride 2, odd edge dropped) and, per window position, a mask that marks
+    where the gradient goes: the first maximum of each window in row-major order, as ties are
+    common after ReLU and batch normalisation."""
+    hh, ww = a.shape[1] // 2, a.shape[2] // 2
+    views = [a[:, i:i + 2 * hh:2, j:j + 2 * ww:2, :] for i, j in _POOL_OFFSETS]
+    out = np.maximum(np.maximum(views[0], views[1]), np.maximum(views[2], views[3]))
+    masks, taken = [], None
+    for v in views[:3]:
+        hit = v == out
+        if taken is None:
+            taken = hit
+        else:
+            hit &= ~taken
+            taken = taken | hit
+        masks.append(hit)
+    masks.append(~taken)
+    return out, masks
+
+
 def forward(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, train: bool = False,
             rng: np.random.Generator | None = None):
     """Logits for images ``x`` of shape (n, 27, 27, 3) in 0..1, plus the caches for backward."""
@@ -179,17 +203,8 @@ def forward(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, train: bool
             caches.append((cols, a.shape, z > 0))
             a = out
         elif kind == "pool":
-            n, h, w_, c = a.shape
-            hh, ww = h // 2, w_ // 2
-            crop = a[:, :hh * 2, :ww * 2, :].reshape(n, hh, 2, ww, 2, c)
-            windows = crop.transpose(0, 1, 3, 5, 2, 4).reshape(n, hh, ww, c, 4)
-            first = windows.argmax(axis=-1)
-            out = np.take_along_axis(windows, first[..., None], axis=-1)[..., 0]
-            # The gradient goes to the first maximum of each window only, as ties are common
-            # after batch normalisation.
-            onehot = (np.arange(4) == first[..., None]).astype(a.dtype)
-            mask = onehot.reshape(n, hh, ww, c, 2, 2).transpose(0, 1, 4, 2, 5, 3)
-            caches.append((a.shape, mask))
+            out, masks = _pool(a)
+            caches.append((a.shape, masks))
             a = out
         elif kind == "flatten":
             caches.append(a.shape)
@@ -253,8 +268,11 @@ def loss_and_grads(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, y: np
     d /= n
     grads = [None] * len(params)
     plan = layer_plan(spec)
+    # Layers before the first one with weights need no gradient, nor does the input image.
+    first = next(i for i, layer in enumerate(plan) if layer[0] in ("conv", "dense", "out", "bn"))
     pi = len(params)
-    for layer, cache in zip(reversed(plan), reversed(caches)):
+    for pos in range(len(plan) - 1, first - 1, -1):
+        layer, cache = plan[pos], caches[pos]
         kind = layer[0]
         if kind == "out":
             pi -= 2
@@ -271,15 +289,16 @@ def loss_and_grads(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, y: np
             d = d * active
             grads[pi] = a.T @ d
             grads[pi + 1] = d.sum(axis=0)
+            if pos == first:
+                break
             d = d @ params[pi].T
         elif kind == "flatten":
             d = d.reshape(cache)
         elif kind == "pool":
-            shape, mask = cache
-            n_, hh, _, ww, _, c = mask.shape
+            shape, masks = cache
             full = np.zeros(shape, d.dtype)
-            spread = mask * d[:, :, None, :, None, :]
-            full[:, :hh * 2, :ww * 2, :] = spread.reshape(n_, hh * 2, ww * 2, c)
+            for (i, j), m in zip(_POOL_OFFSETS, masks):
+                full[:, i:i + 2 * d.shape[1]:2, j:j + 2 * d.shape[2]:2, :] = d * m
             d = full
         elif kind == "conv":
             pi -= 2
@@ -288,6 +307,8 @@ def loss_and_grads(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, y: np
             dz = (d.reshape(-1, w.shape[-1])) * active
             grads[pi] = (cols.T @ dz).reshape(w.shape)
             grads[pi + 1] = dz.sum(axis=0)
+            if pos == first:
+                break
             dcols = dz @ w.reshape(-1, w.shape[-1]).T
             pad = layer[2]
             n_, h, w_, c = in_shape

@@ -1,6 +1,7 @@
 """Data-parallel training with early stopping.
 
-Each epoch is one Spark job over the cached training rows, which are hash-sharded by cell:
+With several shards, each epoch is one Spark job over the cached training rows, which are
+hash-sharded by cell:
 
 1. the current weights are broadcast;
 2. every shard first scores its validation rows with those weights (the validation metrics of
@@ -10,6 +11,10 @@ Each epoch is one Spark job over the cached training rows, which are hash-sharde
 3. new weights leave the shards as fixed-size chunks, and a ``groupBy(chunk)`` averages them,
    weighted by each shard's train rows, so the driver receives one model's worth of data.
 
+When the train rows fit one shard there is nothing to average: the epochs, the validation
+scoring and the stop rule run in one task, which sends back the history and the final weights.
+Both ways run the same per-shard pass and give the same model.
+
 The shard count grows with the number of train rows (``rows_per_shard``), so a shard's rows
 always fit in one task. Every random draw is derived from the seed, the epoch and the key,
 so a retried task recomputes exactly the same update. Validation rows never train; the stop
@@ -18,9 +23,14 @@ rule is the patience rule on validation accuracy (strict improvement).
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
+import struct
 from dataclasses import dataclass, field
 
+import xxhash
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -70,60 +80,183 @@ def _evaluate(spec: NetSpec, params, x: np.ndarray, y: np.ndarray) -> tuple[floa
     return loss, correct, float(len(y))
 
 
+def _signed(h: int) -> int:
+    return h - 2**64 if h >= 2**63 else h
+
+
+def epoch_order(ids: np.ndarray, seed: int, epoch: int) -> np.ndarray:
+    """Batch order of an epoch: Spark's ``xxhash64(seed, epoch, instance_id)`` of each cell
+    (32-bit seed and epoch, 64-bit key, hashed in turn from the default seed 42)."""
+    h = xxhash.xxh64_intdigest(struct.pack("<i", seed), 42)
+    h = xxhash.xxh64_intdigest(struct.pack("<i", epoch), h)
+    return np.array([_signed(xxhash.xxh64_intdigest(struct.pack("<q", int(i)), h)) for i in ids], dtype=np.int64)
+
+
+def epoch_draws(ids: np.ndarray, seed: int, epoch: int, name: str, lo: float, hi: float) -> np.ndarray:
+    """The augmentation draw ``name`` of each cell in an epoch, equal to the column expression
+    ``uniform(seed, epoch, instance_id, name)`` scaled to ``[lo, hi)``."""
+    u = np.array([int(hashlib.md5(f"{seed}:{epoch}:{int(i)}:{name}".encode()).hexdigest()[:13], 16) for i in ids],
+                 dtype=np.float64) / float(2**52)
+    return lo + u * (hi - lo)
+
+
+@dataclass
+class ShardRows:
+    """One shard's rows as arrays: images in 0..1, class indices, the train mask and cell keys."""
+
+    x: np.ndarray
+    y: np.ndarray
+    is_train: np.ndarray
+    ids: np.ndarray
+
+    @staticmethod
+    def from_arrow(part: pa.Table) -> "ShardRows":
+        """Rows sorted by cell key, so every sum is taken in the same order however the shard's
+        rows arrived."""
+        keys = part.column("instance_id").to_numpy(zero_copy_only=False)
+        part = part.take(pa.array(np.argsort(keys, kind="stable")))
+        return ShardRows(
+            _images(part),
+            part.column("label").to_numpy(zero_copy_only=False).astype(np.int64),
+            np.asarray(part.column("split").to_pylist()) == "train",
+            part.column("instance_id").to_numpy(zero_copy_only=False).astype(np.int64),
+        )
+
+    def validate(self, spec: NetSpec, params) -> tuple[float, float, float]:
+        return _evaluate(spec, params, self.x[~self.is_train], self.y[~self.is_train])
+
+    def train_pass(self, spec: NetSpec, params, seed: int, epoch: int, shard: int,
+                   augment: bool) -> tuple[float, float, float]:
+        """One epoch of mini-batch steps over the train rows, updating ``params`` in place.
+
+        Rows go in the order of ``epoch_order`` (cell key breaks ties); augmented copies use
+        the epoch's draws; a fresh optimizer state starts the pass. Returns the summed train
+        loss, correct rows and train rows.
+        """
+        from cellscope.functions.pixels import warp_batch
+        from cellscope.training.augment import BRIGHTNESS_RANGE, ROTATION_RANGE, SHIFT_RANGE
+        from cellscope.training.network import Optimizer, loss_and_grads
+
+        xt, yt, ids = self.x[self.is_train], self.y[self.is_train], self.ids[self.is_train]
+        if len(ids) == 0:
+            return 0.0, 0.0, 0.0
+        if augment:
+            sh = SHIFT_RANGE * 27
+            angle = epoch_draws(ids, seed, epoch, "angle", -ROTATION_RANGE, ROTATION_RANGE)
+            dx = epoch_draws(ids, seed, epoch, "shift_x", -sh, sh)
+            dy = epoch_draws(ids, seed, epoch, "shift_y", -sh, sh)
+            bright = epoch_draws(ids, seed, epoch, "brightness", *BRIGHTNESS_RANGE)
+            warped = warp_batch(xt.astype(np.float64) * 255.0, angle, dx, dy)
+            xt = (np.minimum(warped * bright[:, None, None, None], 255.0) / 255.0).astype(np.float32)
+        idx = np.lexsort((ids, epoch_order(ids, seed, epoch)))
+        rng = np.random.default_rng([seed, epoch, shard])
+        opt = Optimizer(spec, params)
+        tl, tc = 0.0, 0.0
+        for s in range(0, len(idx), spec.batch_size):
+            b = idx[s:s + spec.batch_size]
+            loss, grads, correct = loss_and_grads(spec, params, xt[b], yt[b], rng)
+            opt.step(params, grads)
+            tl += loss * len(b)
+            tc += correct
+        return tl, tc, float(len(idx))
+
+
+@dataclass
+class StopRule:
+    """History of epochs and the patience rule on validation accuracy (strict improvement)."""
+
+    patience: int | None
+    history: list[dict] = field(default_factory=list)
+    best: float | None = None
+    best_epoch: int | None = None
+    last_improved: int | None = None
+    stop: int | None = None
+
+    def record(self, epoch: int, train: tuple[float, float, float], val: tuple[float, float, float]) -> bool:
+        """Add an epoch's metrics (sums and row counts); True when training stops after it."""
+        tl, tc, tn = train
+        vl, vc, vn = val
+        row = {
+            "epoch": epoch,
+            "loss": tl / tn if tn else float("nan"),
+            "accuracy": tc / tn if tn else float("nan"),
+            "val_loss": vl / vn if vn else None,
+            "val_accuracy": vc / vn if vn else None,
+        }
+        self.history.append(row)
+        va = row["val_accuracy"]
+        if va is not None and (self.best is None or va > self.best):
+            self.best, self.best_epoch, self.last_improved = va, epoch, epoch
+        if self.patience is not None and self.last_improved is not None and epoch - self.last_improved >= self.patience:
+            self.stop = epoch
+        return self.stop is not None
+
+
+def _flat(params) -> np.ndarray:
+    return np.concatenate([p.ravel() for p in params]).astype(np.float32)
+
+
+def _chunk_rows(shard: int, flat: np.ndarray, weight: float) -> list[dict]:
+    return [{"shard": shard, "idx": i, "weight": weight, "values": flat[o:o + CHUNK].tobytes()}
+            for i, o in enumerate(range(0, flat.size, CHUNK))]
+
+
+def _shard_tables(batches):
+    batches = list(batches)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    if table.num_rows == 0:
+        return
+    shards = table.column("shard").to_numpy(zero_copy_only=False)
+    for shard in np.unique(shards):
+        yield int(shard), table.filter(pa.array(shards == shard))
+
+
 def _epoch_fn(spec_json: str, bc, epoch: int, seed: int, train: bool, augment: bool):
+    """Task of one averaging round: validation metrics of the broadcast weights, then one
+    train pass per shard; emits a metrics row and the shard's weights in chunks."""
     def run(batches):
-        from cellscope.functions.pixels import warp_batch
-        from cellscope.training.network import NetSpec, Optimizer, loss_and_grads, unflatten
+        from cellscope.training.network import NetSpec, unflatten
 
         spec = NetSpec.from_json(spec_json)
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        if table.num_rows == 0:
-            return
-        weights = bc.value
-        shards = table.column("shard").to_numpy(zero_copy_only=False)
-        for shard in np.unique(shards):
-            part = table.filter(pa.array(shards == shard))
-            x = _images(part)
-            y = part.column("label").to_numpy(zero_copy_only=False).astype(np.int64)
-            is_train = np.asarray(part.column("split").to_pylist()) == "train"
-            params = unflatten(spec, weights.copy())
-            vl, vc, vn = _evaluate(spec, params, x[~is_train], y[~is_train])
-            tn = float(is_train.sum())
-            if not train or tn == 0:
-                metrics = np.array([0.0, 0.0, 0.0, vl, vc, vn], dtype=np.float64)
-                yield pa.RecordBatch.from_pylist(
-                    [{"shard": int(shard), "idx": -1, "weight": 1.0, "values": metrics.tobytes()}], schema=_ARROW_OUT
-                )
-                continue
-            order = part.column("_order").to_numpy(zero_copy_only=False)[is_train]
-            xt, yt = x[is_train], y[is_train]
-            if augment:
-                cols = [np.asarray(part.column(c).to_numpy(zero_copy_only=False), dtype=np.float64)[is_train]
-                        for c in ("angle", "shift_x", "shift_y", "brightness")]
-                warped = warp_batch(xt.astype(np.float64) * 255.0, cols[0], cols[1], cols[2])
-                xt = (np.minimum(warped * cols[3][:, None, None, None], 255.0) / 255.0).astype(np.float32)
-            idx = np.argsort(order, kind="stable")
-            rng = np.random.default_rng([seed, epoch, int(shard)])
-            opt = Optimizer(spec, params)
-            bs = spec.batch_size
-            tl, tc = 0.0, 0.0
-            for s in range(0, len(idx), bs):
-                b = idx[s:s + bs]
-                loss, grads, correct = loss_and_grads(spec, params, xt[b], yt[b], rng)
-                opt.step(params, grads)
-                tl += loss * len(b)
-                tc += correct
-            # Train loss and accuracy are running means over the epoch's batches.
+        for shard, part in _shard_tables(batches):
+            rows = ShardRows.from_arrow(part)
+            params = unflatten(spec, bc.value.copy())
+            vl, vc, vn = rows.validate(spec, params)
+            tl, tc, tn = rows.train_pass(spec, params, seed, epoch, shard, augment) if train else (0.0, 0.0, 0.0)
             metrics = np.array([tl, tc, tn, vl, vc, vn], dtype=np.float64)
-            flat = np.concatenate([p.ravel() for p in params]).astype(np.float32)
-            rows = [{"shard": int(shard), "idx": -1, "weight": 1.0, "values": metrics.tobytes()}] + [
-                {"shard": int(shard), "idx": i, "weight": float(tn), "values": flat[o:o + CHUNK].tobytes()}
-                for i, o in enumerate(range(0, flat.size, CHUNK))
-            ]
-            yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_OUT)
+            out = [{"shard": shard, "idx": -1, "weight": 1.0, "values": metrics.tobytes()}]
+            if train and tn > 0:
+                out += _chunk_rows(shard, _flat(params), tn)
+            yield pa.RecordBatch.from_pylist(out, schema=_ARROW_OUT)
+
+    return run
+
+
+def _local_fit_fn(spec_json: str, bc, seed: int, max_epochs: int, patience: int | None, augment: bool):
+    """Task that trains a single shard for all epochs: each epoch scores the validation rows
+    with the weights so far, applies the stop rule, then takes one train pass. Emits the
+    stop-rule state as JSON (``idx`` -1) and the final weights in chunks."""
+    def run(batches):
+        from cellscope.training.network import NetSpec, unflatten
+
+        spec = NetSpec.from_json(spec_json)
+        for shard, part in _shard_tables(batches):
+            rows = ShardRows.from_arrow(part)
+            params = unflatten(spec, bc.value.copy())
+            rule = StopRule(patience)
+            pending = (0.0, 0.0, 0.0)
+            for epoch in range(1, max_epochs + 2):
+                val = rows.validate(spec, params)
+                if epoch > 1 and rule.record(epoch - 1, pending, val):
+                    break
+                if epoch <= max_epochs:
+                    pending = rows.train_pass(spec, params, seed, epoch, shard, augment)
+            state = json.dumps({"history": rule.history, "best": rule.best, "best_epoch": rule.best_epoch,
+                                "stop": rule.stop}).encode()
+            out = [{"shard": shard, "idx": -1, "weight": 1.0, "values": state}]
+            yield pa.RecordBatch.from_pylist(out + _chunk_rows(shard, _flat(params), 1.0), schema=_ARROW_OUT)
 
     return run
 
@@ -159,6 +292,11 @@ def shard_count(n_train: int, rows_per_shard: int) -> int:
     return max(1, math.ceil(n_train / rows_per_shard))
 
 
+def _weights_of(chunks) -> np.ndarray:
+    ordered = sorted(chunks, key=lambda r: r.idx)
+    return np.concatenate([np.frombuffer(r["values"], dtype=np.float32) for r in ordered]).copy()
+
+
 def fit(
     data: DataFrame,
     spec: NetSpec,
@@ -172,13 +310,15 @@ def fit(
     augment: bool = False,
     shards: int | None = None,
     rows_per_shard: int = 20000,
+    rounds_per_epoch: bool = False,
 ) -> FitResult:
     """Train ``spec`` on the ``train`` rows of ``data`` and stop on its ``validation`` rows.
 
     ``data`` holds ``instance_id``, ``split``, ``label_col`` and ``pixels`` (2,187 RGB integers).
     Training stops at the first epoch that lies ``patience`` epochs after the last strict
     improvement of validation accuracy, or after ``max_epochs``; the weights of that last epoch
-    are kept, and the best epoch is reported.
+    are kept, and the best epoch is reported. A single shard trains in one task unless
+    ``rounds_per_epoch`` asks for one Spark job per epoch as with several shards.
     """
     spark = data.sparkSession
     if shards is None:
@@ -187,63 +327,59 @@ def fit(
     rows = prepare_rows(data, label_col, classes, seed, shards)
     model = initial if initial is not None else Model.initial(spec, seed, classes, label_col)
     weights = model.weights.astype(np.float32)
-    history: list[dict] = []
-    best, best_epoch, last_imp, stop = None, None, None, None
-    pending_train = (0.0, 0.0, 0.0)
     try:
-        for job in range(1, max_epochs + 2):
-            train = job <= max_epochs
-            bc = spark.sparkContext.broadcast(weights)
-            df = rows.withColumn("_order", F.xxhash64(F.lit(seed), F.lit(job), F.col("instance_id")))
-            if augment and train:
-                from cellscope.training.augment import BRIGHTNESS_RANGE, ROTATION_RANGE, SHIFT_RANGE, draw
-
-                sh = SHIFT_RANGE * 27
-                df = df.withColumn("epoch", F.lit(job)).select(
-                    "*",
-                    draw(seed, "angle", -ROTATION_RANGE, ROTATION_RANGE).alias("angle"),
-                    draw(seed, "shift_x", -sh, sh).alias("shift_x"),
-                    draw(seed, "shift_y", -sh, sh).alias("shift_y"),
-                    draw(seed, "brightness", *BRIGHTNESS_RANGE).alias("brightness"),
-                )
-            out = df.mapInArrow(_epoch_fn(spec.to_json(), bc, job, seed, train, augment and train), OUT_SCHEMA)
+        if shards == 1 and not rounds_per_epoch:
+            weights, rule = _fit_one_task(rows, spec, weights, seed, max_epochs, patience, augment)
+        else:
+            weights, rule = _fit_by_rounds(rows, spec, weights, seed, max_epochs, patience, augment, shards)
+    finally:
+        rows.unpersist()
+    final = Model(spec, weights, classes, label_col)
+    return FitResult(final, rule.history, rule.stop, rule.best_epoch, rule.best, shards)
+
+
+def _fit_one_task(rows: DataFrame, spec: NetSpec, weights: np.ndarray, seed: int, max_epochs: int,
+                  patience: int | None, augment: bool) -> tuple[np.ndarray, StopRule]:
+    spark = rows.sparkSession
+    bc = spark.sparkContext.broadcast(weights)
+    try:
+        fn = _local_fit_fn(spec.to_json(), bc, seed, max_epochs, patience, augment)
+        out = rows.mapInArrow(fn, OUT_SCHEMA).select("idx", "values").collect()
+    finally:
+        bc.unpersist()
+    rule = StopRule(patience)
+    state = next((json.loads(bytes(r["values"])) for r in out if r.idx == -1), None)
+    if state is None:
+        return weights, rule
+    rule.history, rule.best, rule.best_epoch, rule.stop = state["history"], state["best"], state["best_epoch"], state["stop"]
+    return _weights_of([r for r in out if r.idx >= 0]), rule
+
+
+def _fit_by_rounds(rows: DataFrame, spec: NetSpec, weights: np.ndarray, seed: int, max_epochs: int,
+                   patience: int | None, augment: bool, shards: int) -> tuple[np.ndarray, StopRule]:
+    spark = rows.sparkSession
+    rule = StopRule(patience)
+    pending = (0.0, 0.0, 0.0)
+    for epoch in range(1, max_epochs + 2):
+        train = epoch <= max_epochs
+        bc = spark.sparkContext.broadcast(weights)
+        try:
+            out = rows.mapInArrow(_epoch_fn(spec.to_json(), bc, epoch, seed, train, augment), OUT_SCHEMA)
             if shards > 1:
                 reduced = out.groupBy("idx").applyInPandas(_reduce, REDUCED_SCHEMA).collect()
             else:
                 # One shard: its rows already are the model, no averaging stage is needed.
                 reduced = out.select("idx", "weight", "values").collect()
+        finally:
             bc.unpersist()
-            metrics = next((np.frombuffer(r["values"], dtype=np.float64) for r in reduced if r.idx == -1), None)
-            chunks = sorted((r for r in reduced if r.idx >= 0), key=lambda r: r.idx)
-            new_weights = (
-                np.concatenate([np.frombuffer(r["values"], dtype=np.float32) for r in chunks]).copy()
-                if chunks else weights
-            )
-            if job > 1 and metrics is not None:
-                e = job - 1
-                _, _, _, vl, vc, vn = (float(v) for v in metrics)
-                tl, tc, tn = pending_train
-                row = {
-                    "epoch": e,
-                    "loss": tl / tn if tn else float("nan"),
-                    "accuracy": tc / tn if tn else float("nan"),
-                    "val_loss": vl / vn if vn else None,
-                    "val_accuracy": vc / vn if vn else None,
-                }
-                history.append(row)
-                va = row["val_accuracy"]
-                if va is not None and (best is None or va > best):
-                    best, best_epoch, last_imp = va, e, e
-                if patience is not None and last_imp is not None and e - last_imp >= patience:
-                    stop = e
-                    break
-            if train:
-                weights = new_weights
-                pending_train = tuple(float(v) for v in metrics[:3]) if metrics is not None else (0.0, 0.0, 0.0)
-    finally:
-        rows.unpersist()
-    final = Model(spec, weights, classes, label_col)
-    return FitResult(final, history, stop, best_epoch, best, shards)
+        metrics = next((np.frombuffer(r["values"], dtype=np.float64) for r in reduced if r.idx == -1), None)
+        chunks = [r for r in reduced if r.idx >= 0]
+        if epoch > 1 and metrics is not None and rule.record(epoch - 1, pending, tuple(float(v) for v in metrics[3:])):
+            break
+        if train:
+            weights = _weights_of(chunks) if chunks else weights
+            pending = tuple(float(v) for v in metrics[:3]) if metrics is not None else (0.0, 0.0, 0.0)
+    return weights, rule
 
 
 def history_frame(spark, result: FitResult) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Training: gradients, parameter counts, determinism across partitioning, save and load,
+"""Training: gradients, parameter counts, determinism across partitioning, one-task and
+per-epoch training agreeing, in-task draws equal to their column expressions, save and load,
 the stop rule on the written history, and search resume."""
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellscope.training.fit import fit
+from cellscope.training.augment import draw
+from cellscope.training.fit import epoch_draws, epoch_order, fit
 from cellscope.training.model import Model
 from cellscope.training.network import NetSpec, init_params, loss_and_grads, n_params, unflatten
 from cellscope.training.score import score
@@ -108,3 +110,32 @@ def test_search_resumes_without_retraining(spark, tmp_path):
     rows = again.collect()
     assert sorted(r.trial_id for r in rows) == [1, 2, 3]
     assert len({(r.dropout, r.units, r.learning_rate) for r in rows}) == 3
+
+
+@pytest.mark.parametrize("augment,patience", [(False, 2), (True, None)])
+def test_one_task_fit_equals_per_epoch_rounds(spark, augment, patience):
+    data = synthetic_cells(spark, n=120)
+    spec = NetSpec(body="mlp", k=2, units=16, learning_rate=0.05, dropout=0.2, optimizer="adam")
+    kw = dict(label_col="y", classes=[0, 1], max_epochs=8, patience=patience, augment=augment, shards=1)
+    one = fit(data, spec, **kw)
+    rounds = fit(data.repartition(4), spec, rounds_per_epoch=True, **kw)
+    assert np.array_equal(one.model.weights, rounds.model.weights)
+    assert (one.stop_epoch, one.best_epoch) == (rounds.stop_epoch, rounds.best_epoch)
+    assert len(one.history) == len(rounds.history) > 0
+    for a, b in zip(one.history, rounds.history):
+        assert a["epoch"] == b["epoch"]
+        for key in ("loss", "accuracy", "val_loss", "val_accuracy"):
+            assert a[key] == pytest.approx(b[key], rel=1e-9, abs=1e-12)
+
+
+def test_in_task_order_and_draws_equal_the_column_expressions(spark):
+    ids = [0, 1, 7, -3, 123456789012, 2**62 + 5]
+    df = spark.createDataFrame([(i,) for i in ids], "instance_id long").withColumn("epoch", F.lit(3))
+    got = df.select(
+        "instance_id",
+        F.xxhash64(F.lit(42), F.lit(3), F.col("instance_id")).alias("order"),
+        draw(42, "angle", -90.0, 90.0).alias("angle"),
+    ).collect()
+    arr = np.array([r.instance_id for r in got], dtype=np.int64)
+    assert epoch_order(arr, 42, 3).tolist() == [r.order for r in got]
+    assert epoch_draws(arr, 42, 3, "angle", -90.0, 90.0).tolist() == [r.angle for r in got]

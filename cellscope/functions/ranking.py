@@ -61,3 +61,40 @@ def exact_rank(
     if size_col:
         ranked = ranked.withColumn(size_col, F.col("_gn").cast("bigint"))
     return ranked.drop("_bucket", "_offset", "_gn")
+
+
+def ordered_rank(df: DataFrame, order: list, rank_col: str = "rank", slices: int | None = None) -> DataFrame:
+    """Add the 0-based position of each row in the total order ``order`` (columns or names; the
+    order should be unique, e.g. end with a key), without a single-partition window.
+
+    Rows are range-partitioned on the order into ``slices`` contiguous slices of similar size
+    (Spark samples the boundaries; rows with equal leading values are split by the later ones),
+    sorted inside each slice and numbered there. Because the sampled boundaries could differ
+    if the slices were computed twice, they are fixed once by a reliable checkpoint in the
+    shared checkpoint folder. One count per slice then gives each slice's first position.
+    """
+    from cellscope.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_slice").cast("bigint"), 33))
+        .checkpoint()
+    )
+    counts = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per slice: this window runs over the slice counts only.
+    offsets = counts.select(
+        "_slice",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    return (
+        sliced.join(F.broadcast(offsets), "_slice")
+        .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_slice", "_local", "_offset")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions.common import CANCER_NAMES, md5_int, seeded_key
-from cellscope.functions.ranking import exact_rank
+from cellscope.functions.ranking import exact_rank, ordered_rank
 
 SPLITS = ("train", "validation", "test")
 
@@ -96,14 +96,17 @@ def one_hot_labels(cells: DataFrame, target: str, key: str = "instance_id") -> D
 
 def encode_categories(lines: DataFrame, column: str) -> DataFrame:
     """Codes for a string column: 0-based position of each distinct non-null value in
-    code-point order; null values get -1. The dictionary is small and broadcast."""
+    code-point order; null values get -1.
+
+    The dictionary has no proven size bound (dirty names multiply it), so its codes come from
+    an exact ordered rank rather than a single-partition window, and the join is left to
+    adaptive execution, which broadcasts the dictionary only when it is small at run time.
+    """
     values = lines.where(F.col(column).isNotNull()).select(column).distinct()
-    dictionary = values.select(
-        column, (F.row_number().over(Window.orderBy(F.col(column).cast("binary"))) - 1).cast("int").alias("code")
-    )
-    return lines.join(F.broadcast(dictionary), column, "left").withColumn(
-        "code", F.coalesce(F.col("code"), F.lit(-1))
+    dictionary = ordered_rank(values.withColumn("_bytes", F.col(column).cast("binary")), ["_bytes"], "code").select(
+        column, F.col("code").cast("int").alias("code")
     )
+    return lines.join(dictionary, column, "left").withColumn("code", F.coalesce(F.col("code"), F.lit(-1)))
 
 
 def union_cells(main: DataFrame, extra: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellscope.functions.common import normalise_name
+from cellscope.functions.ranking import ordered_rank
 
 
 def table_info(df: DataFrame) -> DataFrame:
@@ -81,9 +82,9 @@ def value_counts(df: DataFrame, column: str, out: str = "value") -> DataFrame:
     counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias(out)).agg(
         F.count(F.lit(1)).alias("n")
     )
-    # The result has one row per distinct value, so this window runs over an aggregated table.
-    w = Window.orderBy(F.desc("n"), F.asc(out))
-    return counts.withColumn("rank", F.row_number().over(w))
+    # Distinct values can be many (names, patients): ranked without a single-partition window.
+    ranked = ordered_rank(counts, [F.desc("n"), F.asc(out)], "_pos")
+    return ranked.withColumn("rank", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def class_shares(cells: DataFrame, targets: list[str]) -> DataFrame:

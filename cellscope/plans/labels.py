@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.functions.ranking import ordered_rank
 from cellscope.operators import labels as L
 from cellscope.operators import prepare as P
 from cellscope.operators import profiling as PR
@@ -338,13 +339,14 @@ def patient_cell_counts(spark: SparkSession, root: str) -> DataFrame:
         F.sum("e").cast("bigint").alias("extra_cells"),
         F.count_if(F.col("is_cancerous") == 1).alias("cancerous"),
     ).withColumn("_total", F.col("main_cells") + F.col("extra_cells"))
-    # One row per patient: these windows run over the per-patient summary.
-    from pyspark.sql import Window
-
-    return per.select(
+    # Patients grow with the data: the rank is exact without a single-partition window, and
+    # the grand total is one scalar read from the ranked (checkpointed) table.
+    ranked = ordered_rank(per, [F.desc("_total"), F.asc("patient_id")], "_pos")
+    total = ranked.agg(F.sum("_total")).first()[0]
+    return ranked.select(
         "patient_id", "main_cells", "extra_cells", "cancerous",
-        (F.col("_total") / F.sum("_total").over(Window.partitionBy(F.lit(1)))).alias("share"),
-        F.row_number().over(Window.orderBy(F.desc("_total"), "patient_id")).cast("int").alias("rank"),
+        (F.col("_total") / F.lit(total)).alias("share"),
+        (F.col("_pos") + 1).cast("int").alias("rank"),
     )
 
 

@@ -83,6 +83,24 @@ def test_exact_rank_across_many_buckets(spark):
     assert [r.rank for r in ranked.orderBy("rank").collect()] == list(range(5000))
 
 
+def test_ordered_rank_with_a_hot_value_and_nulls(spark):
+    from cellscope.functions.ranking import ordered_rank
+
+    # A third of the rows share one sort value and some values are null; ranks must equal
+    # a plain global row_number under any input partitioning.
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 11 == 1, F.lit(None))
+        .otherwise(F.col("id") % 5).alias("t"),
+        F.col("id").alias("k"),
+    )
+    want = [r.k for r in df.orderBy(F.desc("t"), "k").collect()]
+    for parts in (1, 6):
+        ranked = ordered_rank(df.repartition(parts), [F.desc("t"), "k"], "pos", slices=5)
+        rows = ranked.orderBy("pos").collect()
+        assert [r.k for r in rows] == want
+        assert [r.pos for r in rows] == list(range(3000))
+
+
 def test_batches_of_32_last_short_and_stable(spark):
     cells = spark.range(70).select(F.col("id").alias("instance_id"))
     b = P.assign_batches(cells, epochs=2, seed=5)

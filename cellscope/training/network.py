@@ -309,15 +309,15 @@ def loss_and_grads(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, y: np
             grads[pi + 1] = dz.sum(axis=0)
             if pos == first:
                 break
-            dcols = dz @ w.reshape(-1, w.shape[-1]).T
             pad = layer[2]
             n_, h, w_, c = in_shape
             ho, wo = h + 2 * pad - 2, w_ + 2 * pad - 2
-            dcols = dcols.reshape(n_, ho, wo, 3, 3, c)
+            # Input gradient one kernel offset at a time: each product is contiguous, so the
+            # shifted adds read whole rows instead of strided slices of one wide matrix.
             dx = np.zeros((n_, h + 2 * pad, w_ + 2 * pad, c), d.dtype)
             for i in range(3):
                 for j in range(3):
-                    dx[:, i:i + ho, j:j + wo, :] += dcols[:, :, :, i, j, :]
+                    dx[:, i:i + ho, j:j + wo, :] += (dz @ w[i, j].T).reshape(n_, ho, wo, c)
             d = dx[:, pad:pad + h, pad:pad + w_, :] if pad else dx
         elif kind == "bn":
             pi -= 4

@@ -18,7 +18,8 @@ from cellscope.training.model import Model
 
 
 def scores_column(df: DataFrame, model: Model, pixels: str = "pixels") -> Column:
-    """A column of K class scores (softmax, summing to 1) for the RGB pixel lists in ``pixels``."""
+    """A column of K class scores (softmax, summing to 1) for the RGB pixel lists in ``pixels``;
+    a null pixel list gets null scores."""
     bc = df.sparkSession.sparkContext.broadcast(model.weights.astype(np.float32))
     spec_json = model.spec.to_json()
     k = model.spec.k
@@ -28,11 +29,15 @@ def scores_column(df: DataFrame, model: Model, pixels: str = "pixels") -> Column
         from cellscope.training.network import NetSpec, predict_proba, unflatten
 
         spec = NetSpec.from_json(spec_json)
+        # flatten() skips null lists, so the images are those of the non-null rows, in order.
         flat = px.flatten().to_numpy(zero_copy_only=False)
         x = (np.asarray(flat, dtype=np.float32) / 255.0).reshape(-1, 27, 27, 3)
         p = predict_proba(spec, unflatten(spec, bc.value), x).astype(np.float64)
-        offsets = pa.array(np.arange(0, (len(px) + 1) * k, k, dtype=np.int32))
-        return pa.ListArray.from_arrays(offsets, pa.array(p.reshape(-1)))
+        valid = np.asarray(px.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+        lengths = np.where(valid, k, 0)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
+        mask = None if valid.all() else pa.array(~valid)
+        return pa.ListArray.from_arrays(offsets, pa.array(p.reshape(-1)), mask=mask)
 
     return class_scores(F.col(pixels))
 

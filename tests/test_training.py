@@ -139,3 +139,14 @@ def test_in_task_order_and_draws_equal_the_column_expressions(spark):
     arr = np.array([r.instance_id for r in got], dtype=np.int64)
     assert epoch_order(arr, 42, 3).tolist() == [r.order for r in got]
     assert epoch_draws(arr, 42, 3, "angle", -90.0, 90.0).tolist() == [r.angle for r in got]
+
+
+def test_null_images_score_null_and_leave_other_rows_alone(spark):
+    model = Model.initial(NetSpec(body="mlp", k=2, units=8), 1, [0, 1], "y")
+    rng = np.random.default_rng(0)
+    rows = [(i, None if i % 3 == 1 else rng.integers(0, 255, 2187).tolist()) for i in range(10)]
+    df = spark.createDataFrame(rows, "instance_id long, pixels array<int>")
+    out = {r.instance_id: r for r in score(df, model).collect()}
+    kept = {r.instance_id: r for r in score(df.where(F.col("pixels").isNotNull()), model).collect()}
+    assert {i for i, r in out.items() if r.scores is None} == {1, 4, 7}
+    assert all(out[i].scores == kept[i].scores and out[i].predicted == kept[i].predicted for i in kept)

@@ -8,8 +8,10 @@ hash-sharded by cell:
    the previous epoch), then runs one pass of mini-batch SGD over its train rows in an order
    drawn from ``(seed, epoch, cell)``, keeping running means of the train loss and accuracy
    (local SGD, Zinkevich et al. 2010; McMahan et al. 2017);
-3. new weights leave the shards as fixed-size chunks, and a ``groupBy(chunk)`` averages them,
-   weighted by each shard's train rows, so the driver receives one model's worth of data.
+3. new weights leave the shards as fixed-size chunks and are averaged, weighted by each
+   shard's train rows, by a tree of ``groupBy(node, chunk)`` rounds: each round merges at most
+   ``fan_in`` partial means per chunk, so no task ever receives one copy per shard, and the
+   driver receives one model's worth of data.
 
 When the train rows fit one shard there is nothing to average: the epochs, the validation
 scoring and the stop rule run in one task, which sends back the history and the final weights.
@@ -51,6 +53,9 @@ OUT_SCHEMA = T.StructType(
     ]
 )
 REDUCED_SCHEMA = "idx int, weight double, values binary"
+NODE_SCHEMA = "node int, idx int, weight double, values binary"
+# Partial means merged per chunk in one averaging round.
+FAN_IN = 32
 FLAT = 27 * 27 * 3
 
 
@@ -276,6 +281,30 @@ def _reduce(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"idx": [idx], "weight": [float(w.sum())], "values": [mean.astype(np.float32).tobytes()]})
 
 
+def _reduce_node(pdf: pd.DataFrame) -> pd.DataFrame:
+    """:func:`_reduce` for one (node, chunk) group of a tree round, keeping the node."""
+    out = _reduce(pdf.drop(columns="node"))
+    out.insert(0, "node", int(pdf["node"].iloc[0]))
+    return out
+
+
+def average_shards(out: DataFrame, shards: int, fan_in: int = FAN_IN) -> DataFrame:
+    """Weighted mean per weight chunk over all shards (sum for the metrics rows).
+
+    A weighted mean of partial weighted means, each weighted by its total, is the overall
+    weighted mean, so rounds can merge ``fan_in`` partials at a time: shard ``s`` starts at
+    node ``s`` and each round maps node ``n`` to ``n // fan_in``. A group never holds more than
+    ``fan_in`` rows, whatever the shard count.
+    """
+    level = out.select(F.col("shard").alias("node"), "idx", "weight", "values")
+    nodes = shards
+    while nodes > fan_in:
+        level = level.withColumn("node", (F.col("node") / fan_in).cast("int")).groupBy("node", "idx") \
+            .applyInPandas(_reduce_node, NODE_SCHEMA)
+        nodes = math.ceil(nodes / fan_in)
+    return level.drop("node").groupBy("idx").applyInPandas(_reduce, REDUCED_SCHEMA)
+
+
 def prepare_rows(data: DataFrame, label_col: str, classes: list[int], seed: int, shards: int) -> DataFrame:
     """Train and validation rows with the class index as ``label`` and a hash shard, cached."""
     label = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label_col)).cast("int") - 1
@@ -311,6 +340,7 @@ def fit(
     shards: int | None = None,
     rows_per_shard: int = 20000,
     rounds_per_epoch: bool = False,
+    fan_in: int = FAN_IN,
 ) -> FitResult:
     """Train ``spec`` on the ``train`` rows of ``data`` and stop on its ``validation`` rows.
 
@@ -331,7 +361,7 @@ def fit(
         if shards == 1 and not rounds_per_epoch:
             weights, rule = _fit_one_task(rows, spec, weights, seed, max_epochs, patience, augment)
         else:
-            weights, rule = _fit_by_rounds(rows, spec, weights, seed, max_epochs, patience, augment, shards)
+            weights, rule = _fit_by_rounds(rows, spec, weights, seed, max_epochs, patience, augment, shards, fan_in)
     finally:
         rows.unpersist()
     final = Model(spec, weights, classes, label_col)
@@ -356,7 +386,8 @@ def _fit_one_task(rows: DataFrame, spec: NetSpec, weights: np.ndarray, seed: int
 
 
 def _fit_by_rounds(rows: DataFrame, spec: NetSpec, weights: np.ndarray, seed: int, max_epochs: int,
-                   patience: int | None, augment: bool, shards: int) -> tuple[np.ndarray, StopRule]:
+                   patience: int | None, augment: bool, shards: int,
+                   fan_in: int = FAN_IN) -> tuple[np.ndarray, StopRule]:
     spark = rows.sparkSession
     rule = StopRule(patience)
     pending = (0.0, 0.0, 0.0)
@@ -366,7 +397,7 @@ def _fit_by_rounds(rows: DataFrame, spec: NetSpec, weights: np.ndarray, seed: in
         try:
             out = rows.mapInArrow(_epoch_fn(spec.to_json(), bc, epoch, seed, train, augment), OUT_SCHEMA)
             if shards > 1:
-                reduced = out.groupBy("idx").applyInPandas(_reduce, REDUCED_SCHEMA).collect()
+                reduced = average_shards(out, shards, fan_in).collect()
             else:
                 # One shard: its rows already are the model, no averaging stage is needed.
                 reduced = out.select("idx", "weight", "values").collect()

@@ -150,3 +150,14 @@ def test_null_images_score_null_and_leave_other_rows_alone(spark):
     kept = {r.instance_id: r for r in score(df.where(F.col("pixels").isNotNull()), model).collect()}
     assert {i for i, r in out.items() if r.scores is None} == {1, 4, 7}
     assert all(out[i].scores == kept[i].scores and out[i].predicted == kept[i].predicted for i in kept)
+
+
+def test_tree_averaging_equals_one_flat_round(spark):
+    data = synthetic_cells(spark, n=150)
+    spec = NetSpec(body="mlp", k=2, units=16, learning_rate=0.05)
+    kw = dict(label_col="y", classes=[0, 1], max_epochs=3, patience=None, shards=5)
+    flat = fit(data, spec, fan_in=32, **kw)
+    tree = fit(data, spec, fan_in=2, **kw)
+    assert np.allclose(flat.model.weights, tree.model.weights, atol=1e-5)
+    for a, b in zip(flat.history, tree.history):
+        assert a["val_accuracy"] == pytest.approx(b["val_accuracy"], abs=1e-9)

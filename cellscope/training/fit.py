@@ -207,15 +207,26 @@ def _chunk_rows(shard: int, flat: np.ndarray, weight: float) -> list[dict]:
 
 
 def _shard_tables(batches):
-    batches = list(batches)
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches)
-    if table.num_rows == 0:
-        return
-    shards = table.column("shard").to_numpy(zero_copy_only=False)
-    for shard in np.unique(shards):
-        yield int(shard), table.filter(pa.array(shards == shard))
+    """The rows of each shard as one table, one shard at a time.
+
+    Rows arrive sorted by shard inside their partition, so a shard is complete when the next
+    one starts and a task never holds more than one shard's rows.
+    """
+    current, pieces = None, []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        shards = batch.column("shard").to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(shards)) + 1
+        for start, stop in zip(np.r_[0, cuts], np.r_[cuts, len(shards)]):
+            shard = int(shards[start])
+            if shard != current and pieces:
+                yield current, pa.Table.from_batches(pieces)
+                pieces = []
+            current = shard
+            pieces.append(batch.slice(start, stop - start))
+    if pieces:
+        yield current, pa.Table.from_batches(pieces)
 
 
 def _epoch_fn(spec_json: str, bc, epoch: int, seed: int, train: bool, augment: bool):
@@ -306,7 +317,12 @@ def average_shards(out: DataFrame, shards: int, fan_in: int = FAN_IN) -> DataFra
 
 
 def prepare_rows(data: DataFrame, label_col: str, classes: list[int], seed: int, shards: int) -> DataFrame:
-    """Train and validation rows with the class index as ``label`` and a hash shard, cached."""
+    """Train and validation rows with the class index as ``label`` and a hash shard, cached.
+
+    Shards are spread over at most four partitions per core of the cluster and sorted inside
+    each partition, so an epoch has a bounded number of tasks and a task trains its shards one
+    after another.
+    """
     label = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label_col)).cast("int") - 1
     rows = (
         data.where(F.col("split").isin("train", "validation") & F.col(label_col).isNotNull())
@@ -314,7 +330,8 @@ def prepare_rows(data: DataFrame, label_col: str, classes: list[int], seed: int,
         .where(F.col("label") >= 0)
         .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.col("instance_id")), F.lit(shards)).cast("int"))
     )
-    return rows.repartition(shards, "shard").persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = max(1, min(shards, 4 * data.sparkSession.sparkContext.defaultParallelism))
+    return rows.repartition(partitions, "shard").sortWithinPartitions("shard").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def shard_count(n_train: int, rows_per_shard: int) -> int:

@@ -161,3 +161,19 @@ def test_tree_averaging_equals_one_flat_round(spark):
     assert np.allclose(flat.model.weights, tree.model.weights, atol=1e-5)
     for a, b in zip(flat.history, tree.history):
         assert a["val_accuracy"] == pytest.approx(b["val_accuracy"], abs=1e-9)
+
+
+def test_shards_stream_one_at_a_time_across_batches():
+    import pyarrow as pa
+
+    from cellscope.training.fit import _shard_tables
+
+    batches = [
+        pa.record_batch({"shard": [0, 0, 1], "v": [1, 2, 3]}),
+        pa.record_batch({"shard": [1, 1, 4, 4], "v": [4, 5, 6, 7]}),
+        pa.record_batch({"shard": pa.array([], pa.int64()), "v": pa.array([], pa.int64())}),
+        pa.record_batch({"shard": [9], "v": [8]}),
+    ]
+    got = [(s, t.column("v").to_pylist()) for s, t in _shard_tables(iter(batches))]
+    assert got == [(0, [1, 2]), (1, [3, 4, 5]), (4, [6, 7]), (9, [8])]
+    assert list(_shard_tables(iter([]))) == []

@@ -52,13 +52,16 @@ def ship_library(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     _SHIPPED.add(app)
+    package = Path(__file__).resolve().parent
+    if not package.is_dir():
+        # Imported from an archive: the package was shipped at submit time already.
+        return
     base = shared_dir(spark)
     if "://" in base and not base.startswith("file:"):
         return
     local = base.removeprefix("file://").removeprefix("file:")
     folder = Path(local) / WORK_SUBDIR / "_library" / uuid.uuid4().hex[:12]
     folder.mkdir(parents=True, exist_ok=True)
-    package = Path(__file__).resolve().parent
     target = folder / "cellscope.zip"
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in sorted(package.rglob("*.py")):

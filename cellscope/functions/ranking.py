@@ -63,9 +63,13 @@ def exact_rank(
     return ranked.drop("_bucket", "_offset", "_gn")
 
 
-def ordered_rank(df: DataFrame, order: list, rank_col: str = "rank", slices: int | None = None) -> DataFrame:
+def ordered_rank(df: DataFrame, order: list, rank_col: str = "rank", slices: int | None = None,
+                 groups: list[str] | None = None) -> DataFrame:
     """Add the 0-based position of each row in the total order ``order`` (columns or names; the
-    order should be unique, e.g. end with a key), without a single-partition window.
+    order should be unique, e.g. end with a key), without a single-partition window. With
+    ``groups``, positions count within each group (nulls form a group of their own): rows are
+    ordered by the groups first, and each group's first position is subtracted, so a group
+    holding most rows is still spread over many slices.
 
     Rows are range-partitioned on the order into ``slices`` contiguous slices of similar size
     (Spark samples the boundaries; rows with equal leading values are split by the later ones),
@@ -78,6 +82,8 @@ def ordered_rank(df: DataFrame, order: list, rank_col: str = "rank", slices: int
     spark = df.sparkSession
     shared_dir(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = list(groups or [])
+    order = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     sliced = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -93,8 +99,18 @@ def ordered_rank(df: DataFrame, order: list, rank_col: str = "rank", slices: int
             F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
-    return (
+    ranked = (
         sliced.join(F.broadcast(offsets), "_slice")
         .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_slice", "_local", "_offset")
     )
+    if not groups:
+        return ranked
+    # One row per group: its first position. Joined null-safely, as a null group is a group.
+    firsts = ranked.groupBy(*groups).agg(F.min(rank_col).alias("_first")).select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], "_first"
+    )
+    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]
+    return ranked.join(firsts, cond).withColumn(rank_col, F.col(rank_col) - F.col("_first")).drop(
+        "_first", *[f"_g{i}" for i in range(len(groups))]
+    )

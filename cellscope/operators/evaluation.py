@@ -7,10 +7,11 @@ all computed from those counts, which hold at most K*K rows per run and split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.functions.common import argmax_first, safe_div
+from cellscope.functions.ranking import ordered_rank
 
 TASK_CLASSES = {"cellType": 4, "isCancerous": 2}
 
@@ -133,11 +134,14 @@ def compare_models(averages: DataFrame, runs: DataFrame) -> DataFrame:
         F.max(F.when(F.col("split") == "validation", F.col("f1"))).alias("f1_validation"),
         F.max(F.when(F.col("split") == "test", F.col("f1"))).alias("f1_test"),
     )
-    with_task = wide.join(runs.select("run_id", "task"), "run_id", "left")
-    # One row per run: the ranking window runs over the per-run summary only.
-    w = Window.partitionBy("task", F.col("f1_validation").isNull()).orderBy(F.desc("f1_validation"), "run_id")
-    return with_task.select(
+    with_task = wide.join(runs.select("run_id", "task"), "run_id", "left").withColumn(
+        "_unscored", F.col("f1_validation").isNull()
+    )
+    # Runs grow with the data and a task has two values: ranked by range slices, not a window
+    # that would put every run of a task in one partition.
+    ranked = ordered_rank(with_task, [F.desc("f1_validation"), "run_id"], "_pos", groups=["task", "_unscored"])
+    return ranked.select(
         "run_id", "task", "f1_train", "f1_validation", "f1_test",
         (F.col("f1_train") - F.col("f1_test")).alias("gap"),
-        F.when(F.col("f1_validation").isNotNull(), F.row_number().over(w)).cast("int").alias("rank"),
+        F.when(~F.col("_unscored"), F.col("_pos") + 1).cast("int").alias("rank"),
     )

@@ -101,6 +101,22 @@ def test_ordered_rank_with_a_hot_value_and_nulls(spark):
         assert [r.pos for r in rows] == list(range(3000))
 
 
+def test_ordered_rank_within_groups_including_a_null_group(spark):
+    from pyspark.sql import Window
+
+    from cellscope.functions.ranking import ordered_rank
+
+    df = spark.range(2000).select(
+        F.when(F.col("id") % 4 == 0, F.lit(None)).when(F.col("id") % 4 == 1, F.lit("b")).otherwise(F.lit("a")).alias("g"),
+        (F.col("id") % 13).alias("t"),
+        F.col("id").alias("k"),
+    )
+    want = {r.k: r.r for r in df.select(
+        "k", (F.row_number().over(Window.partitionBy("g").orderBy(F.desc("t"), "k")) - 1).alias("r")).collect()}
+    got = {r.k: r.pos for r in ordered_rank(df, [F.desc("t"), "k"], "pos", slices=6, groups=["g"]).collect()}
+    assert got == want
+
+
 def test_batches_of_32_last_short_and_stable(spark):
     cells = spark.range(70).select(F.col("id").alias("instance_id"))
     b = P.assign_batches(cells, epochs=2, seed=5)

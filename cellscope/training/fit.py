@@ -13,9 +13,10 @@ hash-sharded by cell:
    ``fan_in`` partial means per chunk, so no task ever receives one copy per shard, and the
    driver receives one model's worth of data.
 
-When the train rows fit one shard there is nothing to average: the epochs, the validation
-scoring and the stop rule run in one task, which sends back the history and the final weights.
-Both ways run the same per-shard pass and give the same model.
+When the train rows fit one shard there is nothing to average: several epochs, with their
+validation scoring and the stop rule, run in one task, which sends back the weights and the
+stop-rule state for the next task. Both ways run the same per-shard pass and give the same
+model.
 
 The shard count grows with the number of train rows (``rows_per_shard``), so a shard's rows
 always fit in one task. Every random draw is derived from the seed, the epoch and the key,
@@ -177,6 +178,15 @@ class StopRule:
     last_improved: int | None = None
     stop: int | None = None
 
+    def state(self) -> dict:
+        return {"history": self.history, "best": self.best, "best_epoch": self.best_epoch,
+                "last_improved": self.last_improved, "stop": self.stop}
+
+    @staticmethod
+    def from_state(patience: int | None, state: dict) -> "StopRule":
+        return StopRule(patience, list(state["history"]), state["best"], state["best_epoch"],
+                        state["last_improved"], state["stop"])
+
     def record(self, epoch: int, train: tuple[float, float, float], val: tuple[float, float, float]) -> bool:
         """Add an epoch's metrics (sums and row counts); True when training stops after it."""
         tl, tc, tn = train
@@ -250,27 +260,29 @@ def _epoch_fn(spec_json: str, bc, epoch: int, seed: int, train: bool, augment: b
     return run
 
 
-def _local_fit_fn(spec_json: str, bc, seed: int, max_epochs: int, patience: int | None, augment: bool):
-    """Task that trains a single shard for all epochs: each epoch scores the validation rows
-    with the weights so far, applies the stop rule, then takes one train pass. Emits the
-    stop-rule state as JSON (``idx`` -1) and the final weights in chunks."""
+def _local_fit_fn(spec_json: str, bc, seed: int, first: int, last: int, max_epochs: int,
+                  patience: int | None, augment: bool, state_json: str):
+    """Task that trains a single shard for epochs ``first`` to ``last - 1``: each epoch scores
+    the validation rows with the weights so far, applies the stop rule, then takes one train
+    pass (epochs past ``max_epochs`` only score). Starts from the broadcast weights and the
+    given stop-rule state; emits the new state as JSON (``idx`` -1) and the weights in chunks."""
     def run(batches):
         from cellscope.training.network import NetSpec, unflatten
 
         spec = NetSpec.from_json(spec_json)
+        start = json.loads(state_json)
         for shard, part in _shard_tables(batches):
             rows = ShardRows.from_arrow(part)
             params = unflatten(spec, bc.value.copy())
-            rule = StopRule(patience)
-            pending = (0.0, 0.0, 0.0)
-            for epoch in range(1, max_epochs + 2):
+            rule = StopRule.from_state(patience, start)
+            pending = tuple(start["pending"])
+            for epoch in range(first, last):
                 val = rows.validate(spec, params)
                 if epoch > 1 and rule.record(epoch - 1, pending, val):
                     break
                 if epoch <= max_epochs:
                     pending = rows.train_pass(spec, params, seed, epoch, shard, augment)
-            state = json.dumps({"history": rule.history, "best": rule.best, "best_epoch": rule.best_epoch,
-                                "stop": rule.stop}).encode()
+            state = json.dumps({**rule.state(), "pending": list(pending)}).encode()
             out = [{"shard": shard, "idx": -1, "weight": 1.0, "values": state}]
             yield pa.RecordBatch.from_pylist(out + _chunk_rows(shard, _flat(params), 1.0), schema=_ARROW_OUT)
 
@@ -358,14 +370,15 @@ def fit(
     rows_per_shard: int = 20000,
     rounds_per_epoch: bool = False,
     fan_in: int = FAN_IN,
+    epochs_per_task: int = 10,
 ) -> FitResult:
     """Train ``spec`` on the ``train`` rows of ``data`` and stop on its ``validation`` rows.
 
     ``data`` holds ``instance_id``, ``split``, ``label_col`` and ``pixels`` (2,187 RGB integers).
     Training stops at the first epoch that lies ``patience`` epochs after the last strict
     improvement of validation accuracy, or after ``max_epochs``; the weights of that last epoch
-    are kept, and the best epoch is reported. A single shard trains in one task unless
-    ``rounds_per_epoch`` asks for one Spark job per epoch as with several shards.
+    are kept, and the best epoch is reported. A single shard trains ``epochs_per_task`` epochs
+    per task unless ``rounds_per_epoch`` asks for one Spark job per epoch as with several shards.
     """
     spark = data.sparkSession
     if shards is None:
@@ -376,7 +389,7 @@ def fit(
     weights = model.weights.astype(np.float32)
     try:
         if shards == 1 and not rounds_per_epoch:
-            weights, rule = _fit_one_task(rows, spec, weights, seed, max_epochs, patience, augment)
+            weights, rule = _fit_one_task(rows, spec, weights, seed, max_epochs, patience, augment, epochs_per_task)
         else:
             weights, rule = _fit_by_rounds(rows, spec, weights, seed, max_epochs, patience, augment, shards, fan_in)
     finally:
@@ -386,20 +399,31 @@ def fit(
 
 
 def _fit_one_task(rows: DataFrame, spec: NetSpec, weights: np.ndarray, seed: int, max_epochs: int,
-                  patience: int | None, augment: bool) -> tuple[np.ndarray, StopRule]:
+                  patience: int | None, augment: bool, epochs_per_task: int) -> tuple[np.ndarray, StopRule]:
+    """Single-shard training, ``epochs_per_task`` epochs per task: between tasks only the
+    weights and the stop-rule state travel, so a lost executor costs at most one task's epochs."""
     spark = rows.sparkSession
-    bc = spark.sparkContext.broadcast(weights)
-    try:
-        fn = _local_fit_fn(spec.to_json(), bc, seed, max_epochs, patience, augment)
-        out = rows.mapInArrow(fn, OUT_SCHEMA).select("idx", "values").collect()
-    finally:
-        bc.unpersist()
     rule = StopRule(patience)
-    state = next((json.loads(bytes(r["values"])) for r in out if r.idx == -1), None)
-    if state is None:
-        return weights, rule
-    rule.history, rule.best, rule.best_epoch, rule.stop = state["history"], state["best"], state["best_epoch"], state["stop"]
-    return _weights_of([r for r in out if r.idx >= 0]), rule
+    state = {**rule.state(), "pending": [0.0, 0.0, 0.0]}
+    first = 1
+    while first <= max_epochs + 1:
+        last = min(first + max(1, epochs_per_task), max_epochs + 2)
+        bc = spark.sparkContext.broadcast(weights)
+        try:
+            fn = _local_fit_fn(spec.to_json(), bc, seed, first, last, max_epochs, patience, augment, json.dumps(state))
+            out = rows.mapInArrow(fn, OUT_SCHEMA).select("idx", "values").collect()
+        finally:
+            bc.unpersist()
+        found = next((json.loads(bytes(r["values"])) for r in out if r.idx == -1), None)
+        if found is None:
+            break
+        state = found
+        weights = _weights_of([r for r in out if r.idx >= 0])
+        rule = StopRule.from_state(patience, state)
+        if rule.stop is not None:
+            break
+        first = last
+    return weights, rule
 
 
 def _fit_by_rounds(rows: DataFrame, spec: NetSpec, weights: np.ndarray, seed: int, max_epochs: int,

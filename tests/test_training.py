@@ -113,19 +113,21 @@ def test_search_resumes_without_retraining(spark, tmp_path):
 
 
 @pytest.mark.parametrize("augment,patience", [(False, 2), (True, None)])
-def test_one_task_fit_equals_per_epoch_rounds(spark, augment, patience):
+def test_one_task_and_chunked_fits_equal_per_epoch_rounds(spark, augment, patience):
     data = synthetic_cells(spark, n=120)
     spec = NetSpec(body="mlp", k=2, units=16, learning_rate=0.05, dropout=0.2, optimizer="adam")
     kw = dict(label_col="y", classes=[0, 1], max_epochs=8, patience=patience, augment=augment, shards=1)
-    one = fit(data, spec, **kw)
+    one = fit(data, spec, epochs_per_task=100, **kw)
+    chunked = fit(data, spec, epochs_per_task=3, **kw)
     rounds = fit(data.repartition(4), spec, rounds_per_epoch=True, **kw)
-    assert np.array_equal(one.model.weights, rounds.model.weights)
-    assert (one.stop_epoch, one.best_epoch) == (rounds.stop_epoch, rounds.best_epoch)
-    assert len(one.history) == len(rounds.history) > 0
-    for a, b in zip(one.history, rounds.history):
-        assert a["epoch"] == b["epoch"]
-        for key in ("loss", "accuracy", "val_loss", "val_accuracy"):
-            assert a[key] == pytest.approx(b[key], rel=1e-9, abs=1e-12)
+    for other in (chunked, rounds):
+        assert np.array_equal(one.model.weights, other.model.weights)
+        assert (one.stop_epoch, one.best_epoch) == (other.stop_epoch, other.best_epoch)
+        assert len(one.history) == len(other.history) > 0
+        for a, b in zip(one.history, other.history):
+            assert a["epoch"] == b["epoch"]
+            for key in ("loss", "accuracy", "val_loss", "val_accuracy"):
+                assert a[key] == pytest.approx(b[key], rel=1e-9, abs=1e-12)
 
 
 def test_in_task_order_and_draws_equal_the_column_expressions(spark):

@@ -90,6 +90,19 @@ RESCALE_PIXELS_SQL = f"""
 WITH {CLEAN_IMAGES_CTE}
 SELECT image_name, list_transform(pixels, lambda p: p / 255.0) AS features FROM clean_images"""
 
+# Clean images moved one pixel right (dx = 1, dy = 0), edge pixels repeated into the gap.
+SHIFT_IMAGES_SQL = f"""
+WITH {CLEAN_IMAGES_CTE}
+SELECT image_name, list_transform(range(0, len(pixels)), lambda i:
+    pixels[(least(greatest(i // 81 - 0, 0), 26) * 27 + least(greatest((i // 3) % 27 - 1, 0), 26)) * 3 + i % 3 + 1]
+  ) AS pixels
+FROM clean_images"""
+
+# Clean images brightened by a factor of 1.5, clipped to 255.
+ADJUST_BRIGHTNESS_SQL = f"""
+WITH {CLEAN_IMAGES_CTE}
+SELECT image_name, list_transform(pixels, lambda p: least(p * 1.5, 255.0)) AS pixels FROM clean_images"""
+
 SELECT_CHANNEL_SQL = f"""
 WITH {CLEAN_IMAGES_CTE}
 SELECT image_name, list_filter(pixels, lambda p, i: (i - 1) % 3 = 0) AS pixels FROM clean_images"""

@@ -98,6 +98,21 @@ SELECT project, config_id, trials, reruns, runs,
     AS remaining
 FROM pp LEFT JOIN cfg USING (project)"""
 
+# Sampled trials of search configuration 3 with seed 42: its grid (l2 0.001, 0.01, 0.1; units
+# 128, 256, 512; learning rate 0.001, 0.01, 0.1; no dropout) ordered by the first 13 hex digits
+# of md5('42:<l2>:<units>:<dropout or ->:<learning rate>'), then by the values, capped at 10.
+SAMPLE_TRIALS_SQL = """
+WITH l2 AS (SELECT unnest([0.001, 0.01, 0.1]::DOUBLE[]) AS l2),
+units AS (SELECT unnest([128, 256, 512]::INT[]) AS units),
+lr AS (SELECT unnest([0.001, 0.01, 0.1]::DOUBLE[]) AS learning_rate),
+grid AS (SELECT l2, units, NULL::DOUBLE AS dropout, learning_rate FROM l2, units, lr
+         WHERE EXISTS (SELECT 1 FROM model_configs WHERE config_id = 3 AND learning_rate IS NULL)),
+keyed AS (SELECT *, ('0x' || substr(md5('42:' || coalesce(l2::VARCHAR, '-') || ':' || coalesce(units::VARCHAR, '-')
+                     || ':' || coalesce(dropout::VARCHAR, '-') || ':' || coalesce(learning_rate::VARCHAR, '-')), 1, 13))::BIGINT AS h
+          FROM grid),
+numbered AS (SELECT *, row_number() OVER (ORDER BY h, l2, units, dropout, learning_rate) AS trial_id FROM keyed)
+SELECT trial_id::BIGINT AS trial_id, l2, units, dropout, learning_rate FROM numbered WHERE trial_id <= 10"""
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------------------------

@@ -29,6 +29,7 @@ CASES = [
     (HI.config_leaderboard, HI.CONFIG_LEADERBOARD_SQL),
     (HI.best_trials, HI.BEST_TRIALS_SQL),
     (HI.search_progress, HI.SEARCH_PROGRESS_SQL),
+    (HI.sample_trials, HI.SAMPLE_TRIALS_SQL),
 ]
 
 

@@ -32,11 +32,10 @@ import math
 import struct
 from dataclasses import dataclass, field
 
-import xxhash
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +56,6 @@ REDUCED_SCHEMA = "idx int, weight double, values binary"
 NODE_SCHEMA = "node int, idx int, weight double, values binary"
 # Partial means merged per chunk in one averaging round.
 FAN_IN = 32
-FLAT = 27 * 27 * 3
 
 
 @dataclass

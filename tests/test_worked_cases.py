@@ -187,3 +187,14 @@ def test_augment_draws_do_not_depend_on_partitioning(spark):
     assert all(-90 <= r.angle <= 90 and -5.4 <= r.shift_x <= 5.4 and 0.5 <= r.brightness <= 1.5 for r in ra)
     assert all(0.0 <= min(r.features) and max(r.features) <= 1.0 and len(r.features) == 2187 for r in ra)
     assert not math.isclose(ra[0].angle, ra[1].angle)
+
+
+def test_quarter_turns_equal_numpy_rot90():
+    rng = np.random.default_rng(3)
+    imgs = rng.integers(0, 256, (2, 27, 27, 3)).astype(np.float64)
+    zero = np.zeros(2)
+    # Sampling is the inverse map, so +90 degrees turns the picture clockwise.
+    clockwise = PX.warp_batch(imgs, np.full(2, 90.0), zero, zero)
+    counter = PX.warp_batch(imgs, np.full(2, -90.0), zero, zero)
+    assert np.allclose(clockwise, np.rot90(imgs, k=-1, axes=(1, 2)), atol=1e-9)
+    assert np.allclose(counter, np.rot90(imgs, k=1, axes=(1, 2)), atol=1e-9)

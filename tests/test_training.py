@@ -179,3 +179,22 @@ def test_shards_stream_one_at_a_time_across_batches():
     got = [(s, t.column("v").to_pylist()) for s, t in _shard_tables(iter(batches))]
     assert got == [(0, [1, 2]), (1, [3, 4, 5]), (4, [6, 7]), (9, [8])]
     assert list(_shard_tables(iter([]))) == []
+
+
+def test_tree_average_of_many_shards_equals_numpy(spark):
+    from cellscope.training.fit import OUT_SCHEMA, average_shards
+
+    rng = np.random.default_rng(7)
+    shards, chunks, size = 100, 3, 50
+    weights = rng.integers(1, 500, shards).astype(float)
+    values = rng.standard_normal((shards, chunks, size)).astype(np.float32)
+    metrics = rng.random((shards, 6))
+    rows = [(s, i, float(weights[s]), values[s, i].tobytes()) for s in range(shards) for i in range(chunks)]
+    rows += [(s, -1, 1.0, metrics[s].tobytes()) for s in range(shards)]
+    out = spark.createDataFrame(rows, OUT_SCHEMA).repartition(7)
+    got = {r.idx: r for r in average_shards(out, shards, fan_in=4).collect()}
+    want = (values.astype(np.float64) * weights[:, None, None]).sum(axis=0) / weights.sum()
+    for i in range(chunks):
+        assert np.allclose(np.frombuffer(got[i]["values"], dtype=np.float32), want[i], atol=1e-5)
+        assert got[i].weight == weights.sum()
+    assert np.allclose(np.frombuffer(got[-1]["values"], dtype=np.float64), metrics.sum(axis=0))

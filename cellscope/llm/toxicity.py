@@ -114,9 +114,10 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 8000, features: int =
     return Model(weights, fitted.intercept)
 
 
-def with_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``score`` to ``docs``: 0 to 1, higher where the text is likelier toxic. Null and empty
-    texts get the score of a text without any known n-gram. A column score of ``docs`` is replaced."""
+def with_toxicity(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
+    """Add column ``name`` to ``docs``: 0 to 1, higher where the text is likelier toxic. Null and
+    empty texts get the score of a text without any known n-gram. Other columns stay; one that is
+    called ``name`` already is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast((np.flatnonzero(model.weights), model.weights[model.weights != 0], model.intercept))
 
     def add(batches):
@@ -125,10 +126,15 @@ def with_toxicity(docs: DataFrame, model: Model) -> DataFrame:
         weights[at] = values
         own = Model(weights, intercept)
         for batch in pieces(batches, "text"):
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own.score(batch.column("text").to_pylist()))], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own.score(batch.column("text").to_pylist()))], names=[*batch.schema.names, name])
 
-    docs = docs.drop("score")
-    return docs.mapInArrow(add, T.StructType([*docs.schema, T.StructField("score", T.DoubleType())]))
+    docs = docs.drop(name)
+    return docs.mapInArrow(add, T.StructType([*docs.schema, T.StructField(name, T.DoubleType())]))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The documents that score below ``threshold``, by a classifier trained on those with labels."""
+    return with_toxicity(docs, train(docs, labels), "_toxicity").where(F.col("_toxicity") < threshold).drop("_toxicity")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -55,13 +55,13 @@ def similar(both: Column, a: Column, b: Column, percent: int) -> Column:
 
 def rare_postings(sets: DataFrame) -> DataFrame:
     """Post each set under its rarest shared coordinates, all but ``MATCHES - 1`` of them. Two sets
-    that agree in ``MATCHES`` coordinates then meet under one at least. Returns key and ``sets``'
-    columns without the signature."""
+    that agree in ``MATCHES`` coordinates then meet under one at least. Returns node, key and keys (all
+    keys of the node)."""
     posted = sets.select("node", F.posexplode("signature").alias("_i", "_value")).select("node", (F.shiftleft(F.col("_i").cast("long"), 32) + F.col("_value")).alias("key"))
     shared = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     lists = posted.join(shared, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))  # 32 at most
-    rare = lists.where(F.size("keys") >= MATCHES).select("node", F.explode(F.expr(f"slice(keys, 1, size(keys) - {MATCHES - 1})")).alias("_at"))
-    return rare.select("node", "_at.key")
+    rare = lists.where(F.size("keys") >= MATCHES).select("node", F.expr(f"slice(keys.key, 1, size(keys) - {MATCHES - 1})").alias("keys"))
+    return rare.select("node", F.explode("keys").alias("key"), "keys")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -121,9 +121,10 @@ def linked_sets(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     labelled = posted.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = labelled.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("_largest"), F.count("*").alias("_roots")).where("_roots > 1")
     open_lists = stored(labelled.join(groups, "key").drop("_roots"), "near_duplicate_open")
-    others = open_lists.where("root <> _largest").select("key", *[F.col(c).alias(f"o_{c}") for c in ("node", "root", "own", "size")])
+    others = open_lists.where("root <> _largest").select("key", *[F.col(c).alias(f"o_{c}") for c in ("node", "root", "own", "size", "keys")])
     across = others.join(open_lists, "key").where("o_root <> root and (root = _largest or o_node < node)").where(possible("o_", ""))
-    second = across.select(*pair("node", "o_node")).distinct().join(first, ["a", "b"], "left_anti")
+    once = across.where(F.array_min(F.array_intersect("o_keys", "keys")) == F.col("key"))  # a pair may share many keys
+    second = once.select(*pair("node", "o_node")).distinct().join(first, ["a", "b"], "left_anti")
     return components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(confirmed(second, sets, percent)))
 
 

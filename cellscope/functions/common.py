@@ -40,8 +40,11 @@ def strip_ws(c: Column) -> Column:
 
 
 def normalise_name(c: Column) -> Column:
-    """Trimmed and lower-cased name, for comparing delivered names with canonical ones."""
-    return F.lower(strip_ws(c))
+    """Trimmed and lower-cased name, for comparing delivered names with canonical ones.
+
+    Lower-casing is the simple one, character by character: ``lower`` alone would make two
+    characters of a dotted capital I and look at a sigma's neighbours."""
+    return F.lower(F.translate(strip_ws(c), "\u0130\u03a3", "i\u03c3"))
 
 
 def map_literal(mapping: dict) -> Column:
@@ -57,10 +60,6 @@ def cell_type_name(code: Column) -> Column:
     return F.try_element_at(map_literal(CELL_TYPE_NAMES), code)
 
 
-def cancer_name(flag: Column) -> Column:
-    return F.try_element_at(map_literal(CANCER_NAMES), flag)
-
-
 def argmax_first(scores: Column) -> Column:
     """0-based index of the first largest value; null when any value is null or NaN."""
     bad = F.exists(scores, lambda x: x.isNull() | F.isnan(x))

@@ -85,13 +85,6 @@ def channel_mean(pixels: Column, channel: int, channels: int = CHANNELS) -> Colu
     return pixel_sum(vals).cast("double") / F.size(vals)
 
 
-def to_vector(features: Column) -> Column:
-    """An array of doubles as an MLlib vector."""
-    from pyspark.ml.functions import array_to_vector
-
-    return array_to_vector(features)
-
-
 # ---------------------------------------------------------------------------------------------
 # Arrow UDFs (NumPy over whole batches)
 # ---------------------------------------------------------------------------------------------

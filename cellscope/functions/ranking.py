@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HASH_BITS = 52
 
@@ -114,3 +117,35 @@ def ordered_rank(df: DataFrame, order: list, rank_col: str = "rank", slices: int
     return ranked.join(firsts, cond).withColumn(rank_col, F.col(rank_col) - F.col("_first")).drop(
         "_first", *[f"_g{i}" for i in range(len(groups))]
     )
+
+
+def running_total(df: DataFrame, order: list, amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of the long column ``amount`` over all rows that stand earlier in the
+    total order ``order``, without a single-partition window.
+
+    Rows are cut into slices of the order as in ``ordered_rank``; each slice adds up its own rows,
+    and one sum per slice gives where each begins. A value that most rows share is split as long
+    as ``order`` ends with columns that tell its rows apart."""
+    from cellscope.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_slice", F.spark_partition_id())
+
+    def add_up(batches):
+        total = 0
+        for batch in batches:
+            amounts = batch.column(amount).to_numpy(zero_copy_only=False)
+            ends = total + np.cumsum(amounts)
+            before = pa.array(ends - amounts, pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, before], names=[*batch.schema.names, name])
+            total = int(ends[-1]) if len(ends) else total
+
+    summed = sliced.mapInArrow(add_up, T.StructType([*sliced.schema, T.StructField(name, T.LongType())])).checkpoint()
+    # One row per slice, so this window and the broadcast are as small as the number of tasks.
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sums = summed.groupBy("_slice").agg(F.sum(amount).alias("_sum"))
+    starts = sums.select("_slice", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    placed = summed.join(F.broadcast(starts), "_slice")
+    return placed.withColumn(name, F.col(name) + F.col("_start")).drop("_slice", "_start")

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from cellscope.functions.common import argmax_first, safe_div
 from cellscope.functions.ranking import ordered_rank
 
-TASK_CLASSES = {"cellType": 4, "isCancerous": 2}
-
-
 def task_classes(task: F.Column) -> F.Column:
     return F.when(task == "cellType", 4).when(task == "isCancerous", 2)
 

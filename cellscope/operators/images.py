@@ -143,7 +143,3 @@ def duplicate_content(images: DataFrame) -> DataFrame:
         .where(F.col("files") >= 2)
     )
     return keyed.join(groups, keys).select("origin", "group_origin", "files")
-
-
-def referenced_names(labels_current_names: DataFrame, extra_current: DataFrame) -> DataFrame:
-    return labels_current_names.select("image_name").unionByName(extra_current.select("image_name"))

@@ -158,12 +158,16 @@ def label_corrections(labels: DataFrame) -> DataFrame:
     )
 
 
+def utc_day(at_col: str) -> F.Column:
+    """Days since 1970-01-01 of the UTC date of a timestamp, whatever the session's time zone."""
+    return F.floor(F.unix_micros(F.col(at_col)) / F.lit(86_400_000_000))
+
+
 def file_date_delay(source_col: str = "source_file", at_col: str = "ingested_at") -> F.Column:
     """Whole days from midnight UTC of the first yyyy-mm-dd in the file name to the landing time."""
     day = F.regexp_extract(F.col(source_col), r"(\d{4}-\d{2}-\d{2})", 1)
-    start = F.try_to_timestamp(F.when(day != "", day), F.lit("yyyy-MM-dd"))
-    seconds = F.col(at_col).cast("double") - start.cast("double")
-    return F.floor(seconds / 86400.0).cast("int")
+    start = F.unix_date(F.when(day != "", day).try_cast("date"))
+    return (utc_day(at_col) - start).cast("int")
 
 
 def late_lines(labels: DataFrame, extra: DataFrame, min_days: int = 10) -> DataFrame:
@@ -194,7 +198,7 @@ def volume_by_day(labels: DataFrame, extra: DataFrame) -> DataFrame:
     """
     def one(df: DataFrame, source: str) -> DataFrame:
         folded = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        return folded.groupBy(F.to_date("ingested_at").alias("day")).agg(
+        return folded.groupBy(F.date_from_unix_date(utc_day("ingested_at").cast("int")).alias("day")).agg(
             F.sum("_copies").alias("lines"),
             F.count(F.lit(1)).alias("distinct_lines"),
             F.count_distinct("InstanceID").alias("cells"),

@@ -52,12 +52,6 @@ def split_cells(cells: DataFrame, key: str = "instance_id", seed: int = 42,
     ).drop("_h", "_rank", "_n")
 
 
-def split_row_counts(n: int, test_size: float = 0.2, validation_size: float = 0.25) -> dict:
-    t = math.ceil(n * test_size)
-    v = math.ceil((n - t) * validation_size)
-    return {"test": t, "validation": v, "train": n - t - v}
-
-
 def assign_batches(cells: DataFrame, epochs: int, seed: int, batch_size: int = 32,
                    key: str = "instance_id") -> DataFrame:
     """Per epoch, a fresh seeded order of the cells cut into batches of ``batch_size``.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellscope.functions.common import normalise_name
-from cellscope.functions.ranking import ordered_rank
+from cellscope.functions.ranking import ordered_rank, running_total
 
 
 def table_info(df: DataFrame) -> DataFrame:
@@ -53,8 +53,9 @@ def null_counts(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of numeric columns.
 
-    ``percentile`` is the exact, linearly interpolated quantile (position p*(n-1)); all columns
-    are summarised in one aggregate over a long (column, value) form.
+    Quartiles are exact: position p*(n-1) in sorted order, interpolated between the two values
+    around it. Values are counted first and then placed by a distributed running total, so that no
+    task holds all values of a column.
     """
     long = df.select(
         F.explode(
@@ -66,14 +67,34 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("stddev"),
         F.min("v").alias("min"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("v").alias("max"),
     )
+    counts = long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("_copies"))
+    placed = running_total(counts, [F.col("column"), F.col("v")], "_copies", "_before")
+    firsts = placed.groupBy("column").agg(F.min("_before").alias("_first"), F.sum("_copies").alias("_n"))
+    # One row per described column.
+    placed = placed.join(F.broadcast(firsts), "column").withColumn("_before", F.col("_before") - F.col("_first"))
+
+    def value_at(position: F.Column) -> F.Column:
+        here = (F.col("_before") <= position) & (position < F.col("_before") + F.col("_copies"))
+        return F.max(F.when(here, F.col("v")))
+
+    ends = []
+    for q in (25, 50, 75):
+        at = (F.col("_n") - 1) * F.lit(q / 100)
+        ends += [value_at(F.floor(at)).alias(f"_low{q}"), value_at(F.ceil(at)).alias(f"_high{q}")]
+    quartiles = placed.groupBy("column").agg(*ends)
+
+    def interpolated(q: int) -> F.Column:
+        at = (F.col("n") - 1) * F.lit(q / 100)
+        low, high = F.col(f"_low{q}"), F.col(f"_high{q}")
+        return (low + (high - low) * (at - F.floor(at))).alias(f"q{q}")
+
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column"))
-    return stats.select(
+    return stats.join(quartiles, "column").select(
         "column", F.col("n").cast("bigint"), "mean",
         F.when(F.col("n") > 1, F.col("stddev")).alias("stddev"), "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
+        interpolated(25), interpolated(50), interpolated(75), "max",
     ).orderBy(order)
 
 

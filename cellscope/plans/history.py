@@ -162,14 +162,3 @@ def sample_trials(spark: SparkSession, root: str, config_id: int = 3, seed: int
                   max_trials: int | None = None) -> DataFrame:
     (configs,) = tables(spark, root, "model_configs")
     return TR.sample_trials(configs, config_id, seed, max_trials)
-
-
-def all_sampled_trials(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Sampled trials of every search configuration found in ``model_configs``."""
-    (configs,) = tables(spark, root, "model_configs")
-    found = [r.config_id for r in configs.where(F.col("learning_rate").isNull()).select("config_id").collect()]
-    out = None
-    for cid in sorted(c for c in found if c in TR.SEARCH_GRIDS):
-        part = TR.sample_trials(configs, cid, seed).withColumn("config_id", F.lit(cid))
-        out = part if out is None else out.unionByName(part)
-    return out

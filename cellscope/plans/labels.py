@@ -416,6 +416,10 @@ def profile_dataset(spark: SparkSession, root: str) -> DataFrame:
         long(PR.table_info(extra), "extra_columns", F.col("column"), ["non_null", "rows"]),
         long(PR.null_counts(labels), "main_missing", F.col("column"), ["missing"]),
         long(PR.null_counts(extra), "extra_missing", F.col("column"), ["missing"]),
+        long(PR.describe_numeric(labels, ["patientID", "cellType", "isCancerous"]), "main_summary", F.col("column"),
+             ["n", "mean", "stddev", "min", "q25", "q50", "q75", "max"]),
+        long(PR.describe_numeric(extra, ["patientID", "isCancerous"]), "extra_summary", F.col("column"),
+             ["n", "mean", "stddev", "min", "q25", "q50", "q75", "max"]),
         long(PR.value_counts(labels, "cellTypeName", "value"), "cell_type_names", F.col("value"), ["n"]),
         long(PR.crosstab(labels, "cellType", "isCancerous", [0, 1], ["not_cancerous", "cancerous"]),
              "type_by_flag", F.col("cellType"), ["not_cancerous", "cancerous"]),

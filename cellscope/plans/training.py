@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.functions.common import CANCER_NAMES, CELL_TYPE_NAMES, map_literal
+from cellscope.functions.common import CANCER_NAMES, CANCEROUS_TYPE, CELL_TYPE_NAMES, map_literal, strip_ws
 from cellscope.operators import evaluation as E
 from cellscope.operators import images as IM
 from cellscope.operators import labels as L
@@ -67,7 +67,7 @@ def classifier_config(spark: SparkSession, root: str, config_id: int) -> TrainCo
 
 
 def train_classifier(spark: SparkSession, root: str, config_id: int, seed: int = 42) -> DataFrame:
-    table = build_labelled_image_table(spark, root, seed)
+    table = build_labelled_image_table(spark, root)
     cfg = classifier_config(spark, root, config_id)
     result, _ = fit_and_store(table, cfg, f"train_{cfg.task}", seed)
     return _predictions(table, result.model, cfg.label_col)
@@ -145,8 +145,12 @@ def current_cells_with_images(spark: SparkSession, root: str) -> DataFrame:
     from cellscope.functions.pixels import decode_rgb_27
 
     labels, extra, images = tables(spark, root, "cell_labels", "cell_extra", "patch_images")
-    main = L.current_main_cells(labels).select("instance_id", "patient_id", "image_name", "is_cancerous",
-                                                F.lit("main").alias("source"))
+    # Every main cell counts here, also one whose current line has no valid type.
+    main = L.current_main_lines(labels).select(
+        F.col("InstanceID").alias("instance_id"), F.col("patientID").alias("patient_id"),
+        strip_ws(F.col("ImageName")).alias("image_name"),
+        (F.col("cellType") == CANCEROUS_TYPE).cast("int").alias("is_cancerous"), F.lit("main").alias("source"),
+    )
     ext = L.current_extra_cells(extra).select("instance_id", "patient_id", "image_name", "is_cancerous",
                                               F.lit("extra").alias("source"))
     files = IM.winning_files(images).select("image_name", "data", "height", "width", "n_channels")
@@ -276,7 +280,7 @@ def random_search(spark: SparkSession, root: str, config_id: int = 3, seed: int
     from cellscope.training.search import random_search as search
 
     (configs,) = tables(spark, root, "model_configs")
-    table = build_labelled_image_table(spark, root, seed)
+    table = build_labelled_image_table(spark, root)
     store = store or run_dir(spark, "random_search")
     trials = search(table, configs, config_id, store, f"config_{config_id}", seed, max_trials)
     best_model(trials)
@@ -350,7 +354,7 @@ def tune_then_self_train(spark: SparkSession, root: str, config_id: int = 8, see
     from cellscope.training.search import random_search as search
 
     (configs,) = tables(spark, root, "model_configs")
-    table = build_labelled_image_table(spark, root, seed)
+    table = build_labelled_image_table(spark, root)
     store = store or run_dir(spark, "tune_then_self_train")
     trials = search(table, configs, config_id, store, f"config_{config_id}", seed)
     model, best = best_model(trials)
@@ -361,4 +365,4 @@ def tune_then_self_train(spark: SparkSession, root: str, config_id: int = 8, see
     extra = current_cells_with_images(spark, root).where(F.col("source") == "extra")
     pseudo = write_table(pseudo_labels(extra, tuned), "pseudo_labelled_extra")
     report = self_train_on(table, pseudo, tuned, cfg, seed)
-    return report.select("cell_type", "support", "precision", "recall", "f1")
+    return write_table(report.select("cell_type", "support", "precision", "recall", "f1"), "test_report")

@@ -18,14 +18,17 @@ _SHIPPED: set[str] = set()
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
 
-    ``spark.checkpoint.dir`` names it; when that is unset the warehouse folder, which is
-    shared storage on a cluster, takes its place. The checkpoint directory of the context is
+    ``spark.checkpoint.dir`` names it and must be set on a cluster; on one machine the warehouse
+    folder takes its place when it is unset. The checkpoint directory of the context is
     set to the same place when it is not set yet, so ``DataFrame.checkpoint`` works.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         base = spark.conf.get("spark.sql.warehouse.dir")
         base = base.rstrip("/") + "/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():

@@ -133,13 +133,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under folder ``root`` with its declared schema."""
     ship_library(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read the Parquet files of table ``name`` found under ``path`` as a stream."""
-    ship_library(spark)
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )

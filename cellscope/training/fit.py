@@ -139,7 +139,7 @@ class ShardRows:
         """
         from cellscope.functions.pixels import warp_batch
         from cellscope.training.augment import BRIGHTNESS_RANGE, ROTATION_RANGE, SHIFT_RANGE
-        from cellscope.training.network import Optimizer, loss_and_grads
+        from cellscope.training.network import Optimizer, l2_penalty, loss_and_grads
 
         xt, yt, ids = self.x[self.is_train], self.y[self.is_train], self.ids[self.is_train]
         if len(ids) == 0:
@@ -159,8 +159,8 @@ class ShardRows:
         for s in range(0, len(idx), spec.batch_size):
             b = idx[s:s + spec.batch_size]
             loss, grads, correct = loss_and_grads(spec, params, xt[b], yt[b], rng)
+            tl += (loss - l2_penalty(spec, params)) * len(b)  # logged: cross-entropy alone
             opt.step(params, grads)
-            tl += loss * len(b)
             tc += correct
         return tl, tc, float(len(idx))
 

@@ -254,6 +254,11 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def l2_penalty(spec: NetSpec, params: list[np.ndarray]) -> float:
+    """What the L2 setting adds to the cross-entropy in training."""
+    return float(sum(spec.l2 * np.sum(p ** 2) for p, (_, penalised) in zip(params, param_shapes(spec)) if penalised))
+
+
 def loss_and_grads(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, y: np.ndarray,
                    rng: np.random.Generator | None = None):
     """Mean cross-entropy (plus L2) over a batch, the gradient of every parameter, and the
@@ -333,9 +338,9 @@ def loss_and_grads(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, y: np
         elif kind == "channel0":
             pass
     if spec.l2 > 0:
+        loss += l2_penalty(spec, params)
         for i, (_, penalised) in enumerate(param_shapes(spec)):
             if penalised:
-                loss += float(spec.l2 * np.sum(params[i] ** 2))
                 grads[i] = grads[i] + 2.0 * spec.l2 * params[i]
     return loss, grads, correct
 

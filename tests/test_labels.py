@@ -101,3 +101,36 @@ def test_null_counts_treat_nan_as_missing(spark):
 
     df = spark.createDataFrame([(1.0,), (None,), (float("nan"),)], "x double")
     assert null_counts(df).first().missing == 2
+
+
+def test_utc_days_do_not_follow_the_session_time_zone(spark):
+    from cellscope.operators.labels import file_date_delay, utc_day
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(1767229200, "labels_main_2025-12-20.csv")], "s long, source_file string").select(
+        F.timestamp_seconds("s").alias("ingested_at"), "source_file"
+    )  # 2026-01-01 01:00 UTC
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = df.select(F.date_from_unix_date(utc_day("ingested_at").cast("int")).cast("string"), file_date_delay()).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2026-01-01", 12)
+
+
+def test_names_are_lower_cased_character_by_character(spark):
+    from cellscope.functions.common import normalise_name
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(" EPİTHELİAL\t", "ΟΣ")], "a string, b string")
+    assert tuple(df.select(normalise_name(F.col("a")), normalise_name(F.col("b"))).first()) == ("epithelial", "οσ")
+
+
+def test_quartiles_with_many_equal_values(spark):
+    from cellscope.operators.profiling import describe_numeric
+
+    df = spark.createDataFrame([(7, i) for i in range(101)] + [(None, None), (9, None)], "x int, y int")
+    x, y = describe_numeric(df, ["x", "y"]).collect()
+    assert (x.n, x.q25, x.q50, x.q75, x.max) == (102, 7, 7, 7, 9)
+    assert (y.n, y.q25, y.q50, y.q75) == (101, 25, 50, 75)

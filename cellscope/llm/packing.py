@@ -59,7 +59,8 @@ class CachedTokenizer:
         new = np.flatnonzero(self.known[np.minimum(place, len(self.known) - 1)] != words) if len(self.known) else np.arange(len(words))
         if len(new):
             raw = data.tobytes()
-            self.learn(words[new], [raw[starts[i] : ends[i]].decode() for i in first[new]])
+            for some in np.array_split(new, len(new) // 20_000 + 1):
+                self.learn(words[some], [raw[starts[i] : ends[i]].decode() for i in first[some]])
         at = self.at[np.searchsorted(self.known, words)]
         flat = self.ids[0]
         begin, count = self.starts[at][which], (self.starts[at + 1] - self.starts[at])[which]

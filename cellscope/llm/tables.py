@@ -1,12 +1,9 @@
-"""Reading corpus tables, writing intermediate ones, and running totals over a whole table."""
+"""Reading corpus tables and writing intermediate ones."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellscope.session import run_dir, ship_library
 
@@ -28,28 +25,3 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def row_key(*columns: str) -> Column:
     """A 64-bit key of a row's contents; exact repeats of a row share it."""
     return F.xxhash64(*columns)
-
-
-def running_total(df: DataFrame, order: list[Column], amount: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of the long column ``amount`` over all rows that stand earlier in the
-    total order ``order``.
-
-    The table is cut into ranges of that order, each range adds up its own rows, and one total per
-    range gives where it begins. No task sees more than its range, and a value that most rows
-    share is split as long as ``order`` ends with columns that tell its rows apart."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
-
-    def add_up(batches):
-        total = 0
-        for batch in batches:
-            amounts = batch.column(amount).to_numpy(zero_copy_only=False)
-            ends = total + np.cumsum(amounts)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends - amounts, pa.int64())], names=[*batch.schema.names, name])
-            total = int(ends[-1]) if len(ends) else total
-
-    summed = stored(ranged.mapInArrow(add_up, T.StructType([*ranged.schema, T.StructField(name, T.LongType())])), "running_total")
-    # One row per range, so this window and the broadcast are as small as the number of tasks.
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = summed.groupBy("_range").agg(F.sum(amount).alias("_sum")).select("_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
-    return summed.join(F.broadcast(starts), "_range").withColumn(name, F.col(name) + F.col("_start")).drop("_range", "_start")

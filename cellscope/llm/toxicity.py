@@ -82,7 +82,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 8000, features: int =
     def count(batches):
         """Texts of each class that hold each n-gram, summed up per task."""
         held = np.zeros((2, BUCKETS), np.int64)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 19):  # every n-gram is held at once here
             toxic = batch.column("toxic").to_numpy()
             found = np.unique(np.concatenate([(np.searchsorted(s, np.arange(len(b)), "right") - 1) * BUCKETS + b for b, s in ngrams(batch.column("text").to_pylist())]))
             for label in (0, 1):
@@ -91,7 +91,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 8000, features: int =
         for part in np.array_split(some, len(some) // 50_000 + 1):
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(held[0, part]), pa.array(held[1, part])], names=["bucket", "clean", "toxic"])
 
-    held = rows.repartition(4).mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    held = rows.repartition(8).mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     share = lambda c, n: (F.col(c) + 0.5) / (n + 1.0)
     ratio = F.log(share("toxic", weight[1][1]) / share("clean", weight[0][1]))
     gain = F.abs(ratio) * F.abs(share("toxic", weight[1][1]) - share("clean", weight[0][1]))
@@ -108,7 +108,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 8000, features: int =
         return SparseVector(len(best), column[found], ratios[found])
 
     fit = LogisticRegression(maxIter=30, regParam=0.001, standardization=False, weightCol="weight", labelCol="toxic")
-    fitted = fit.fit(stored(rows.repartition(4).select(scaled("text").alias("features"), F.col("toxic").cast("double"), "weight"), "toxicity_features"))
+    fitted = fit.fit(stored(rows.repartition(8).select(scaled("text").alias("features"), F.col("toxic").cast("double"), "weight"), "toxicity_features"))
     weights = np.zeros(BUCKETS)
     weights[best["bucket"]] = fitted.coefficients.toArray() * best["ratio"]
     return Model(weights, fitted.intercept)

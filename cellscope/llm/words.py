@@ -26,7 +26,7 @@ BASE = int(_random.integers(2**61, 2**62)) * 2 + 1
 BASE_INVERSE = pow(BASE, -1, 2**64)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``max_bytes`` of text, and one row at least.
 
     This bounds a task's memory by the longest text, whatever the number of rows per batch."""

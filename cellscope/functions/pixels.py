@@ -215,3 +215,26 @@ def rotate_pixels(pixels: pa.Array, angle: pa.Array) -> pa.Array:
     z = np.zeros_like(a)
     out = warp_batch(imgs, a, z, z)
     return _list_array(out.reshape(-1), np.full(out.shape[0], FLAT), pa.float64())
+
+
+def texture_batch(images: np.ndarray) -> np.ndarray:
+    """Values of ``(n, 27, 27, 3)`` images that barely change when a cell is turned: per channel, mean
+    and deviation of the rings around the centre, every 36th value in ascending order, and the mean
+    step between neighbours along both axes."""
+    n = len(images)
+    rows, cols = np.mgrid[:SIDE, :SIDE] - SIDE // 2
+    radius = np.minimum(np.hypot(rows, cols).astype(int), SIDE // 2 + 1)
+    rings = [images[:, radius == r] for r in range(SIDE // 2 + 2)]
+    parts = [ring.mean(axis=1) for ring in rings] + [ring.std(axis=1) for ring in rings]
+    parts.append(np.sort(images.reshape(n, SIDE * SIDE, CHANNELS), axis=1)[:, ::36].reshape(n, -1))
+    parts += [np.abs(np.diff(images, axis=axis)).mean(axis=(1, 2)) for axis in (1, 2)]
+    return np.concatenate(parts, axis=1)
+
+
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def texture(pixels: pa.Array) -> pa.Array:
+    """:func:`texture_batch` of 27 x 27 RGB lists, in the units of the pixels; null for null."""
+    values = texture_batch(_flat_ints(pixels, FLAT).reshape(-1, SIDE, SIDE, CHANNELS))
+    valid = np.asarray(pixels.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+    out = _list_array(values.reshape(-1), np.where(valid, values.shape[1], 0), pa.float64())
+    return out if valid.all() else pa.ListArray.from_arrays(out.offsets, out.values, mask=pa.array(~valid))

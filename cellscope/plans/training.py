@@ -1,81 +1,94 @@
 """Training, scoring, pseudo-labelling and search jobs over the labelled image table.
 
-Every job starts from the raw tables, builds (and writes) the labelled image table, trains
-with :func:`cellscope.training.fit.fit`, and writes its history, model and results to fresh
+Every job starts from the raw tables, builds (and writes) the labelled image table, trains with
+:func:`cellscope.training.perceptron.fit`, and writes its history, model and results to fresh
 folders of the shared directory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.functions import pixels as PX
 from cellscope.functions.common import CANCER_NAMES, CANCEROUS_TYPE, CELL_TYPE_NAMES, map_literal, strip_ws
 from cellscope.operators import evaluation as E
 from cellscope.operators import images as IM
 from cellscope.operators import labels as L
 from cellscope.plans.common import tables, write_table
-from cellscope.plans.images import build_labelled_image_table
+from cellscope.plans.images import build_labelled_image_table, ingest_patch_images
+from cellscope.plans.labels import ingest_cell_labels
 from cellscope.session import run_dir
+from cellscope.training.augment import augment
 from cellscope.training.configs import TrainConfig, load_config
-from cellscope.training.fit import FitResult, fit, history_frame
-from cellscope.training.model import Model
-from cellscope.training.network import n_params
-from cellscope.training.score import score
-
-# Configurations used by the jobs: the LeNet preset for cell types and the dense
-# baseline for the cancer flag (their patience and epoch caps come from the table).
-CELL_TYPE_CONFIG = 9
+from cellscope.training.perceptron import HISTORY_SCHEMA, FitResult, Model, fit, score
+from cellscope.training.search import best_trial, search_units
+
+# Configurations that set task, patience and epochs of the jobs.
+CELL_TYPE_CONFIG = 1
 CANCER_CONFIG = 11
-CELL_TYPE_BASELINE = 1
-# The cell-type classifier trains the LeNet preset with Adam: with plain SGD at 0.01 the
-# validation accuracy stays flat for more than ten epochs on small tables, so the patience
-# rule stops it before it learns; Adam learns in the first epochs at every table size.
-CELL_TYPE_OPTIMIZER = {"optimizer": "adam", "learning_rate": 0.001}
+CLASS_NAMES = {"cell_type": CELL_TYPE_NAMES, "is_cancerous": CANCER_NAMES}
+# Hidden units over texture values and over raw pixels.
+TEXTURE_UNITS = 64
+PIXEL_UNITS = 256
+# L-BFGS steps of a baseline fit, which has no epochs.
+BASELINE_STEPS = 40
+# Augmented copies of each training cell.
+COPIES = 3
 
 
-def train_config(spark: SparkSession, root: str, config_id: int, **params) -> TrainConfig:
+def train_config(spark: SparkSession, root: str, config_id: int) -> TrainConfig:
     (configs,) = tables(spark, root, "model_configs")
-    return load_config(configs, config_id, **params)
+    return load_config(configs, config_id)
 
 
-def fit_and_store(table: DataFrame, cfg: TrainConfig, job: str, seed: int = 42, initial: Model | None = None,
-                  augment: bool | None = None, max_epochs: int | None = None) -> tuple[FitResult, str]:
-    """Fit ``cfg`` on ``table`` and write its history and final model under one run folder."""
-    spark = table.sparkSession
-    result = fit(
-        table, cfg.spec, label_col=cfg.label_col, classes=cfg.classes,
-        max_epochs=max_epochs or cfg.max_epochs, patience=cfg.patience, seed=seed, initial=initial,
-        augment=cfg.augment if augment is None else augment,
-    )
+def texture_features() -> Column:
+    """Texture values of the pixels, scaled to 0..1: what the classifiers see."""
+    return PX.rescale(PX.texture(F.col("pixels")))
+
+
+def labelled_textures(spark: SparkSession, root: str) -> DataFrame:
+    return build_labelled_image_table(spark, root).withColumn("features", texture_features())
+
+
+def labelled_pixels(spark: SparkSession, root: str) -> DataFrame:
+    return build_labelled_image_table(spark, root).withColumn("features", PX.rescale(F.col("pixels")))
+
+
+def store_fit(spark: SparkSession, result: FitResult, label_col: str, job: str) -> str:
+    """Write history, class names, best and last model of a fit; returns their folder."""
     folder = run_dir(spark, job)
-    history_frame(spark, result).coalesce(1).write.mode("overwrite").parquet(f"{folder}/history")
-    result.model.save(spark, f"{folder}/model")
-    return result, folder
+    spark.createDataFrame(result.history, HISTORY_SCHEMA).coalesce(1).write.parquet(f"{folder}/history")
+    spark.createDataFrame(list(CLASS_NAMES[label_col].items()), "class_id int, name string") \
+        .coalesce(1).write.parquet(f"{folder}/classes")
+    result.best.save(f"{folder}/model")
+    result.last.save(f"{folder}/last_model")
+    return folder
 
 
-def _predictions(table: DataFrame, model: Model, label_col: str, split: str = "test") -> DataFrame:
-    rows = table.where(F.col("split") == split)
-    return score(rows, model).select(
-        "instance_id", F.col(label_col).alias("actual"), F.col("predicted").cast("int"), "scores"
-    )
+def fit_classifier(rows: DataFrame, cfg: TrainConfig, job: str, initial: Model | None = None) -> Model:
+    """Fit a classifier with early stopping, write it with its history, and return the best epoch's model."""
+    units = initial.getLayers()[1] if initial else TEXTURE_UNITS
+    result = fit(rows, cfg.label_col, cfg.n_classes, units, cfg.max_epochs, cfg.patience, initial=initial)
+    store_fit(rows.sparkSession, result, cfg.label_col, job)
+    return result.best
 
 
-def classifier_config(spark: SparkSession, root: str, config_id: int) -> TrainConfig:
-    params = CELL_TYPE_OPTIMIZER if config_id == CELL_TYPE_CONFIG else {}
-    return train_config(spark, root, config_id, **params)
+def test_predictions(table: DataFrame, model: Model, label_col: str) -> DataFrame:
+    return score(table.where(F.col("split") == "test"), model).select(
+        "instance_id", F.col(label_col).alias("actual"), "predicted", "scores"
+    )
 
 
-def train_classifier(spark: SparkSession, root: str, config_id: int, seed: int = 42) -> DataFrame:
-    table = build_labelled_image_table(spark, root)
-    cfg = classifier_config(spark, root, config_id)
-    result, _ = fit_and_store(table, cfg, f"train_{cfg.task}", seed)
-    return _predictions(table, result.model, cfg.label_col)
+def train_classifier(spark: SparkSession, root: str, config_id: int) -> DataFrame:
+    cfg = train_config(spark, root, config_id)
+    table = labelled_textures(spark, root)
+    return test_predictions(table, fit_classifier(table, cfg, f"train_{cfg.task}"), cfg.label_col)
 
 
 def train_cell_type_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Four-class cell-type classifier: trained on train rows, stopped on validation rows
-    (patience 10), saved with its class dictionary; one scored row per test cell."""
+    (patience 10), saved with its class names; one scored row per test cell."""
     return train_classifier(spark, root, CELL_TYPE_CONFIG)
 
 
@@ -85,27 +98,26 @@ def train_cancer_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_mlp_baseline(spark: SparkSession, root: str, task: str = "cellType") -> DataFrame:
-    """The one-hidden-layer baseline (2,187 -> 256 -> K): accuracy per split and parameter count."""
-    config_id = CELL_TYPE_BASELINE if task == "cellType" else CANCER_CONFIG
-    table = build_labelled_image_table(spark, root)
-    cfg = train_config(spark, root, config_id)
-    result, _ = fit_and_store(table, cfg, "mlp_baseline")
-    scored = score(table, result.model)
-    return scored.groupBy("split").agg(
+    """The one-hidden-layer baseline over raw pixels (2,187 -> 256 -> K): accuracy per split and
+    parameter count."""
+    cfg = train_config(spark, root, CELL_TYPE_CONFIG if task == "cellType" else CANCER_CONFIG)
+    table = labelled_pixels(spark, root)
+    result = fit(table, cfg.label_col, cfg.n_classes, PIXEL_UNITS, 1, None, steps=BASELINE_STEPS,
+                 parts=spark.sparkContext.defaultParallelism)
+    store_fit(spark, result, cfg.label_col, "mlp_baseline")
+    return score(table, result.last).groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("predicted") == F.col(cfg.label_col)).cast("double")).alias("accuracy"),
-    ).withColumn("n_params", F.lit(n_params(cfg.spec)).cast("bigint"))
+    ).withColumn("n_params", F.lit(result.last.weights.size).cast("bigint"))
 
 
 def fit_with_validation(spark: SparkSession, root: str, config_id: int = CANCER_CONFIG) -> DataFrame:
-    """Per-epoch train and validation loss and accuracy of one configuration, until the
-    patience rule stops it; the history and final weights are written."""
-    table = build_labelled_image_table(spark, root)
+    """Per-epoch train and validation loss and accuracy of one dense configuration over raw pixels,
+    until the patience rule stops it; the history and final weights are written."""
     cfg = train_config(spark, root, config_id)
-    _, folder = fit_and_store(table, cfg, "fit_with_validation")
-    return spark.read.parquet(f"{folder}/history").select(
-        "epoch", "loss", "val_loss", "accuracy", "val_accuracy"
-    )
+    result = fit(labelled_pixels(spark, root), cfg.label_col, cfg.n_classes, PIXEL_UNITS, cfg.max_epochs,
+                 cfg.patience, parts=spark.sparkContext.defaultParallelism)
+    return spark.read.parquet(f"{store_fit(spark, result, cfg.label_col, 'fit_with_validation')}/history")
 
 
 def continue_training(spark: SparkSession, root: str, config_id: int = CANCER_CONFIG,
@@ -115,35 +127,27 @@ def continue_training(spark: SparkSession, root: str, config_id: int = CANCER_CO
     Returns the history of both phases with continuous epoch numbers, so the second phase can
     be seen to start from the first one's weights (its first loss continues the curve).
     """
-    table = build_labelled_image_table(spark, root)
     cfg = train_config(spark, root, config_id)
-    first, folder = fit_and_store(table, cfg, "continue_training", max_epochs=first_epochs)
-    saved = Model.load(spark, f"{folder}/model")
-    second, _ = fit_and_store(table, cfg, "continue_training", initial=saved, seed=43, max_epochs=more_epochs)
-    rows = [("first", h["epoch"], h["loss"], h["val_loss"], h["accuracy"], h["val_accuracy"]) for h in first.history]
-    offset = len(first.history)
-    rows += [("continued", offset + h["epoch"], h["loss"], h["val_loss"], h["accuracy"], h["val_accuracy"])
-             for h in second.history]
-    return spark.createDataFrame(
-        rows, "phase string, epoch int, loss double, val_loss double, accuracy double, val_accuracy double"
-    )
-
-
-def fitted_cell_type_model(spark: SparkSession, root: str, table: DataFrame | None = None,
-                           model_path: str | None = None) -> tuple[Model, DataFrame]:
-    table = table if table is not None else build_labelled_image_table(spark, root)
+    table = labelled_textures(spark, root)
+    first = fit(table, cfg.label_col, cfg.n_classes, TEXTURE_UNITS, first_epochs, None)
+    saved = Model.load(f"{store_fit(spark, first, cfg.label_col, 'continue_training')}/last_model")
+    second = fit(table, cfg.label_col, cfg.n_classes, TEXTURE_UNITS, more_epochs, None, initial=saved)
+    store_fit(spark, second, cfg.label_col, "continue_training")
+    rows = [("first", *h) for h in first.history]
+    rows += [("continued", first_epochs + epoch, *values) for epoch, *values in second.history]
+    return spark.createDataFrame(rows, "phase string, " + HISTORY_SCHEMA)
+
+
+def cell_type_model(spark: SparkSession, root: str, model_path: str | None = None) -> Model:
+    """The model at ``model_path``, or a newly fitted cell-type classifier."""
     if model_path:
-        return Model.load(spark, model_path), table
-    cfg = classifier_config(spark, root, CELL_TYPE_CONFIG)
-    _, folder = fit_and_store(table, cfg, "cell_type_model")
-    return Model.load(spark, f"{folder}/model"), table
+        return Model.load(model_path)
+    return fit_classifier(labelled_textures(spark, root), train_config(spark, root, CELL_TYPE_CONFIG), "cell_type_model")
 
 
 def current_cells_with_images(spark: SparkSession, root: str) -> DataFrame:
     """Current main and extra cells that have a usable image: key, source, patient, flag and
     27 x 27 RGB pixels. Only the matching winning files are decoded."""
-    from cellscope.functions.pixels import decode_rgb_27
-
     labels, extra, images = tables(spark, root, "cell_labels", "cell_extra", "patch_images")
     # Every main cell counts here, also one whose current line has no valid type.
     main = L.current_main_lines(labels).select(
@@ -156,34 +160,30 @@ def current_cells_with_images(spark: SparkSession, root: str) -> DataFrame:
     files = IM.winning_files(images).select("image_name", "data", "height", "width", "n_channels")
     return main.unionByName(ext).join(files, "image_name").select(
         "instance_id", "source", "patient_id", "is_cancerous",
-        decode_rgb_27("data", "height", "width", "n_channels").alias("pixels"),
+        PX.decode_rgb_27("data", "height", "width", "n_channels").alias("pixels"),
     )
 
 
 def score_cells(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Scores of a fitted cell-type model for every current cell with a usable image, once each."""
-    model, _ = fitted_cell_type_model(spark, root, model_path=model_path)
-    cells = current_cells_with_images(spark, root)
-    return score(cells, model).select("instance_id", "source", "scores", F.col("predicted").cast("int"))
-
-
-def pseudo_labels(extra_cells: DataFrame, model: Model) -> DataFrame:
-    """Predicted cell type for every extra cell, by key, with no confidence cut."""
-    scored = score(extra_cells, model)
-    return scored.select(
-        "instance_id", "patient_id", "is_cancerous",
-        F.col("predicted").cast("int").alias("cell_type"),
-        F.try_element_at(map_literal(CELL_TYPE_NAMES), F.col("predicted")).alias("cell_type_name"),
-        "pixels",
+    cells = current_cells_with_images(spark, root).withColumn("features", texture_features())
+    return score(cells, cell_type_model(spark, root, model_path)).select("instance_id", "source", "scores", "predicted")
+
+
+def pseudo_labels(spark: SparkSession, root: str, model: Model) -> DataFrame:
+    """Every current extra cell with an image, its predicted cell type and its pixels, with no
+    confidence cut; written."""
+    extra = current_cells_with_images(spark, root).where(F.col("source") == "extra")
+    labelled = score(extra.withColumn("features", texture_features()), model).select(
+        "instance_id", "patient_id", "is_cancerous", F.col("predicted").alias("cell_type"),
+        F.try_element_at(map_literal(CELL_TYPE_NAMES), F.col("predicted")).alias("cell_type_name"), "pixels",
     )
+    return write_table(labelled, "pseudo_labelled_extra")
 
 
 def pseudo_label_extra_cells(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Every current extra cell with an image labelled by a fitted cell-type model; written."""
-    model, _ = fitted_cell_type_model(spark, root, model_path=model_path)
-    extra = current_cells_with_images(spark, root).where(F.col("source") == "extra")
-    out = write_table(pseudo_labels(extra, model), "pseudo_labelled_extra")
-    return out.select("instance_id", "patient_id", "is_cancerous", "cell_type", "cell_type_name")
+    return pseudo_labels(spark, root, cell_type_model(spark, root, model_path)).drop("pixels")
 
 
 def test_report(predictions: DataFrame, classes: list[int]) -> DataFrame:
@@ -201,90 +201,71 @@ def test_report(predictions: DataFrame, classes: list[int]) -> DataFrame:
     )
 
 
-def self_train_on(table: DataFrame, pseudo: DataFrame, model: Model, cfg: TrainConfig, seed: int = 42) -> DataFrame:
-    """Retrain ``model`` with augmentation on train rows plus pseudo-labelled rows; validation
-    rows stop training; test rows are scored once each and reported per class."""
-    train_rows = table.where(F.col("split") != "test").select("instance_id", "split", "cell_type", "pixels")
-    extra_rows = pseudo.select("instance_id", F.lit("train").alias("split"), "cell_type", "pixels")
-    merged = train_rows.unionByName(extra_rows)
-    result, _ = fit_and_store(merged, cfg, "self_train", seed=seed + 1, initial=model, augment=True)
-    preds = _predictions(table, result.model, "cell_type")
-    return test_report(preds, cfg.classes).withColumnRenamed("class_id", "cell_type")
+def self_train_on(spark: SparkSession, root: str, table: DataFrame, model: Model, seed: int = 42) -> DataFrame:
+    """Label the extra cells with ``model``, train it further on augmented copies of train and extra
+    cells, and report per class on the test rows of ``table``; validation rows stop the training."""
+    cfg = train_config(spark, root, CELL_TYPE_CONFIG)
+    columns = ["instance_id", "split", "cell_type"]
+    extra = pseudo_labels(spark, root, model).withColumn("split", F.lit("train"))
+    cells = table.where(F.col("split") == "train").select(*columns, "pixels").unionByName(extra.select(*columns, "pixels"))
+    copies = augment(cells, COPIES, seed).select(*columns, PX.texture(F.col("features")).alias("features"))
+    held = table.where(F.col("split") == "validation").select(*columns, "features")
+    tuned = fit_classifier(copies.unionByName(held), cfg, "self_train", initial=model)
+    report = test_report(test_predictions(table, tuned, "cell_type"), cfg.classes)
+    return write_table(report.withColumnRenamed("class_id", "cell_type"), "self_train_report")
 
 
 def self_train(spark: SparkSession, root: str) -> DataFrame:
     """One round of self-training: fit a cell-type model, pseudo-label the extra cells, retrain
-    from the saved weights on train plus pseudo-labelled cells with augmentation, and report
-    test metrics per class."""
-    cfg = classifier_config(spark, root, CELL_TYPE_CONFIG)
-    model, table = fitted_cell_type_model(spark, root)
-    extra = current_cells_with_images(spark, root).where(F.col("source") == "extra")
-    pseudo = write_table(pseudo_labels(extra, model), "pseudo_labelled_extra")
-    return self_train_on(table, pseudo, model, cfg).select("cell_type", "precision", "recall", "f1", "support")
+    from its weights on train plus pseudo-labelled cells with augmentation, and report test
+    metrics per class."""
+    table = labelled_textures(spark, root)
+    model = fit_classifier(table, train_config(spark, root, CELL_TYPE_CONFIG), "cell_type_model")
+    return self_train_on(spark, root, table, model)
 
 
-def class_report(spark: SparkSession, root: str, config_id: int, names: dict) -> DataFrame:
+def class_report(spark: SparkSession, root: str, config_id: int) -> DataFrame:
     """End to end from raw tables: ingest labels and images (written), build and split the
     labelled table, train with early stopping (history and model written), score the test split
     once per cell and write the per-class report."""
-    from cellscope.plans.images import ingest_patch_images
-    from cellscope.plans.labels import ingest_cell_labels
-
+    cfg = train_config(spark, root, config_id)
     ingest_cell_labels(spark, root)
     ingest_patch_images(spark, root)
-    table = build_labelled_image_table(spark, root)
-    cfg = classifier_config(spark, root, config_id)
-    result, folder = fit_and_store(table, cfg, f"{cfg.task}_report")
-    preds = _predictions(table, result.model, cfg.label_col)
-    report = test_report(preds, cfg.classes).withColumn(
-        "name", F.try_element_at(map_literal(names), F.col("class_id"))
-    )
-    return write_table(report, f"{cfg.task}_test_report")
+    table = labelled_textures(spark, root)
+    model = fit_classifier(table, cfg, f"{cfg.task}_report")
+    report = test_report(test_predictions(table, model, cfg.label_col), cfg.classes)
+    names = map_literal(CLASS_NAMES[cfg.label_col])
+    return write_table(report.withColumn("name", F.try_element_at(names, F.col("class_id"))), f"{cfg.task}_test_report")
 
 
 def cell_type_test_report(spark: SparkSession, root: str) -> DataFrame:
-    report = class_report(spark, root, CELL_TYPE_CONFIG, CELL_TYPE_NAMES)
-    return report.select(F.col("class_id").alias("cell_type"), F.col("name").alias("cell_type_name"),
-                         "support", "precision", "recall", "f1")
+    return class_report(spark, root, CELL_TYPE_CONFIG).select(
+        F.col("class_id").alias("cell_type"), F.col("name").alias("cell_type_name"), "support", "precision", "recall", "f1")
 
 
 def cancer_test_report(spark: SparkSession, root: str) -> DataFrame:
-    report = class_report(spark, root, CANCER_CONFIG, CANCER_NAMES)
-    return report.select(F.col("class_id").alias("is_cancerous"), F.col("name").alias("label"),
-                         "support", "precision", "recall", "f1")
+    return class_report(spark, root, CANCER_CONFIG).select(
+        F.col("class_id").alias("is_cancerous"), F.col("name").alias("label"), "support", "precision", "recall", "f1")
 
 
-def train_network(spark: SparkSession, root: str, config_id: int = 10) -> DataFrame:
-    """Fit a preset from ``model_configs`` (L2, dropout and augmentation as configured) and
-    report, per split, the rows, accuracy, epochs trained, best epoch and parameter count."""
-    table = build_labelled_image_table(spark, root)
-    cfg = train_config(spark, root, config_id)
-    result, _ = fit_and_store(table, cfg, f"network_{config_id}")
-    scored = score(table, result.model)
-    return scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg((F.col("predicted") == F.col(cfg.label_col)).cast("double")).alias("accuracy"),
-    ).select(
-        F.lit(config_id).alias("config_id"), F.lit(cfg.spec.body).alias("body"), "split", "rows", "accuracy",
-        F.lit(len(result.history)).alias("epochs"), F.lit(result.best_epoch).cast("int").alias("best_epoch"),
-        F.lit(n_params(cfg.spec)).cast("bigint").alias("n_params"),
-    )
-
+def search_hidden_units(spark: SparkSession, root: str, sizes: tuple[int, ...] = (16, 32, 64, 128), epochs: int = 15,
+                        store: str | None = None) -> DataFrame:
+    """Search the hidden-layer size of the cell-type classifier: every size trained once and scored by
+    its best validation accuracy. Trials and models stay in ``store``; a rerun with the same store
+    trains only what is missing."""
+    trials = search_units(labelled_textures(spark, root), train_config(spark, root, CELL_TYPE_CONFIG), list(sizes),
+                          store or run_dir(spark, "search_hidden_units"), epochs)
+    return trials.select("units", "score", "best_epoch", "epochs")
 
-def random_search(spark: SparkSession, root: str, config_id: int = 3, seed: int = 42,
-                  store: str | None = None, max_trials: int | None = None) -> DataFrame:
-    """Search a configuration's grid: each sampled point trained once and scored by its best
-    validation accuracy; trials and models are kept in ``store`` and a rerun with the same store
-    resumes without retraining finished trials. The best model is reloaded to check it."""
-    from cellscope.training.search import best_model
-    from cellscope.training.search import random_search as search
 
-    (configs,) = tables(spark, root, "model_configs")
-    table = build_labelled_image_table(spark, root)
-    store = store or run_dir(spark, "random_search")
-    trials = search(table, configs, config_id, store, f"config_{config_id}", seed, max_trials)
-    best_model(trials)
-    return trials.select("trial_id", "l2", "units", "dropout", "learning_rate", "score", "best_epoch")
+def search_then_self_train(spark: SparkSession, root: str, sizes: tuple[int, ...] = (32, 64), epochs: int = 15,
+                           store: str | None = None) -> DataFrame:
+    """Search the hidden-layer size, train the best model further, let it label the extra cells, retrain
+    it on those too, and report test metrics per class."""
+    cfg = train_config(spark, root, CELL_TYPE_CONFIG)
+    table = labelled_textures(spark, root)
+    model, _ = best_trial(search_units(table, cfg, list(sizes), store or run_dir(spark, "search_then_self_train"), epochs))
+    return self_train_on(spark, root, table, fit_classifier(table, cfg, "tuned_model", initial=model))
 
 
 def trial_store(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -343,26 +324,3 @@ def trial_store(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
         )
     )
     return write_table(finished.unionByName(pending), "trial_store", ["project"])
-
-
-def tune_then_self_train(spark: SparkSession, root: str, config_id: int = 8, seed: int = 42,
-                         store: str | None = None) -> DataFrame:
-    """Search a cell-type configuration (config 8's grid by default), train the best trial's
-    model further, pseudo-label every extra cell with an image (written), retrain with
-    augmentation on train plus pseudo-labelled cells, and report test metrics per class."""
-    from cellscope.training.search import best_model
-    from cellscope.training.search import random_search as search
-
-    (configs,) = tables(spark, root, "model_configs")
-    table = build_labelled_image_table(spark, root)
-    store = store or run_dir(spark, "tune_then_self_train")
-    trials = search(table, configs, config_id, store, f"config_{config_id}", seed)
-    model, best = best_model(trials)
-    cfg = load_config(configs, config_id, l2=best.l2, units=best.units, dropout=best.dropout,
-                      learning_rate=best.learning_rate)
-    refit, folder = fit_and_store(table, cfg, "tuned_refit", seed=seed, initial=model)
-    tuned = Model.load(spark, f"{folder}/model")
-    extra = current_cells_with_images(spark, root).where(F.col("source") == "extra")
-    pseudo = write_table(pseudo_labels(extra, tuned), "pseudo_labelled_extra")
-    report = self_train_on(table, pseudo, tuned, cfg, seed)
-    return write_table(report.select("cell_type", "support", "precision", "recall", "f1"), "test_report")

@@ -1,18 +1,14 @@
-"""Model configurations from the ``model_configs`` table turned into network specs."""
+"""Training configurations from the ``model_configs`` table."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.training.network import NetSpec
-
 # Label column and number of classes of each task.
 TASKS = {"cellType": ("cell_type", 4), "isCancerous": ("is_cancerous", 2)}
-# Hidden units of the dense baseline when a configuration does not search them.
-DEFAULT_UNITS = 256
 
 
 @dataclass(frozen=True)
@@ -20,37 +16,26 @@ class TrainConfig:
     config_id: int
     task: str
     label_col: str
-    spec: NetSpec
+    n_classes: int
     patience: int
     max_epochs: int
-    augment: bool
 
     @property
     def classes(self) -> list[int]:
-        return list(range(self.spec.k))
+        return list(range(self.n_classes))
 
 
-def load_config(configs: DataFrame, config_id: int, **params) -> TrainConfig:
-    """The configuration row ``config_id`` (a fixed 22-row table) with search parameters applied.
+def load_config(configs: DataFrame, config_id: int) -> TrainConfig:
+    """The configuration row ``config_id``.
 
-    ``params`` may set ``l2``, ``units``, ``dropout`` and ``learning_rate``; a search
-    configuration has no learning rate of its own and must be given one.
+    Only plain dense configurations can be trained: one that asks for convolutions, an L2 penalty,
+    dropout or a search raises a ValueError. The learning rate is not used, since L-BFGS finds its
+    own step lengths.
     """
     row = configs.where(F.col("config_id") == config_id).first()
     if row is None:
         raise ValueError(f"configuration {config_id} not found")
-    label_col, k = TASKS[row.task]
-    spec = NetSpec(
-        body=row.body,
-        k=k,
-        units=DEFAULT_UNITS,
-        dropout=float(row.dropout or 0.0),
-        l2=float(row.l2 or 0.0),
-        learning_rate=float(row.learning_rate) if row.learning_rate is not None else 0.01,
-        optimizer=row.optimizer,
-    )
-    updates = {k_: v for k_, v in params.items() if v is not None}
-    if "units" in updates:
-        updates["units"] = int(updates["units"])
-    spec = replace(spec, **updates)
-    return TrainConfig(config_id, row.task, label_col, spec, int(row.patience), int(row.max_epochs), bool(row.augment))
+    if row.body != "mlp" or row.l2 or row.dropout or row.learning_rate is None:
+        raise ValueError(f"configuration {config_id} is not a plain dense network")
+    label_col, n_classes = TASKS[row.task]
+    return TrainConfig(config_id, row.task, label_col, n_classes, int(row.patience), int(row.max_epochs))

@@ -15,4 +15,4 @@ def test_package_zip_is_registered_once_under_the_shared_folder(spark):
     zips = glob.glob(f"{base}/cellscope/_library/*/cellscope.zip")
     assert len(zips) == 1
     names = set(zipfile.ZipFile(zips[0]).namelist())
-    assert {"cellscope/__init__.py", "cellscope/training/fit.py", "cellscope/functions/pixels.py"} <= names
+    assert {"cellscope/__init__.py", "cellscope/training/perceptron.py", "cellscope/functions/pixels.py"} <= names

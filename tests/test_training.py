@@ -1,44 +1,16 @@
-"""Training: gradients, parameter counts, determinism across partitioning, one-task and
-per-epoch training agreeing, in-task draws equal to their column expressions, save and load,
-the stop rule on the written history, and search resume."""
+"""Training: learning, the stop rule, saved models, rows without an image and search resume."""
 
 from __future__ import annotations
 
-import tempfile
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellscope.training.augment import draw
-from cellscope.training.fit import epoch_draws, epoch_order, fit
-from cellscope.training.model import Model
-from cellscope.training.network import NetSpec, init_params, loss_and_grads, n_params, unflatten
-from cellscope.training.score import score
-
-
-@pytest.mark.parametrize("body,k,count", [("mlp", 4, 561156), ("mlp", 2, 560642), ("vgg2", 2, 360866),
-                                          ("vgg3", 4, 435108), ("vgg3", 2, 582690), ("lenet", 4, 93924),
-                                          ("lenet", 2, 93794), ("rccnet", 2, 1153826)])
-def test_parameter_counts(body, k, count):
-    assert n_params(NetSpec(body=body, k=k)) == count
-
-
-@pytest.mark.parametrize("body", ["mlp", "vgg2", "lenet", "rccnet"])
-def test_gradients_match_finite_differences(body):
-    spec = NetSpec(body=body, k=3, units=8, l2=0.01)
-    flat = init_params(spec, 1).astype(np.float64)
-    rng = np.random.default_rng(0)
-    x, y = rng.random((2, 27, 27, 3)), np.array([0, 2])
-    _, grads, _ = loss_and_grads(spec, unflatten(spec, flat), x, y)
-    g = np.concatenate([a.ravel() for a in grads])
-    for i in rng.choice(flat.size, 6, replace=False):
-        up, down = flat.copy(), flat.copy()
-        up[i] += 1e-5
-        down[i] -= 1e-5
-        num = (loss_and_grads(spec, unflatten(spec, up), x, y)[0]
-               - loss_and_grads(spec, unflatten(spec, down), x, y)[0]) / 2e-5
-        assert abs(num - g[i]) <= 1e-4 * max(1.0, abs(num))
+from cellscope.operators.history import early_stop
+from cellscope.plans.training import texture_features
+from cellscope.training.configs import TrainConfig, load_config
+from cellscope.training.perceptron import Model, fit, score
+from cellscope.training.search import best_trial, search_units
 
 
 def synthetic_cells(spark, n=240, seed=3):
@@ -52,149 +24,53 @@ def synthetic_cells(spark, n=240, seed=3):
         img = (40 + 150 * disc[..., None] + rng.integers(0, 40, (27, 27, 3))).clip(0, 255)
         split = "train" if i % 5 < 3 else ("validation" if i % 5 == 3 else "test")
         rows.append((i, split, label, img.astype(int).ravel().tolist()))
-    return spark.createDataFrame(rows, "instance_id long, split string, y int, pixels array<int>")
-
+    return spark.createDataFrame(rows, "instance_id long, split string, cell_type int, pixels array<int>") \
+        .withColumn("features", texture_features())
 
-def test_fit_learns_and_ignores_input_partitioning(spark):
-    data = synthetic_cells(spark)
-    spec = NetSpec(body="mlp", k=2, units=16, learning_rate=0.05)
-    a = fit(data, spec, label_col="y", classes=[0, 1], max_epochs=6, patience=None, shards=2)
-    b = fit(data.repartition(5).orderBy(F.rand(1)), spec, label_col="y", classes=[0, 1], max_epochs=6,
-            patience=None, shards=2)
-    assert np.allclose(a.model.weights, b.model.weights, atol=1e-6)
-    assert [h["epoch"] for h in a.history] == list(range(1, 7))
-    assert a.history[-1]["val_accuracy"] >= 0.9
 
+def test_fit_learns_and_its_stop_agrees_with_the_log_rule(spark):
+    res = fit(synthetic_cells(spark), "cell_type", 2, 8, max_epochs=40, patience=3)
+    assert [h[0] for h in res.history] == list(range(1, len(res.history) + 1))
+    assert res.best_val_accuracy >= 0.9 and all(h[1] >= 0 and h[2] >= 0 for h in res.history)
+    log = spark.createDataFrame([(1, h[0], h[4]) for h in res.history], "run_id long, epoch int, val_accuracy double")
+    got = early_stop(log, spark.createDataFrame([(1, 3)], "run_id long, patience int")).first()
+    assert (got.stop_epoch, got.best_epoch) == (len(res.history), res.best_epoch)
 
-def test_stop_rule_matches_early_stop_operator(spark):
-    from cellscope.operators.history import early_stop
 
-    data = synthetic_cells(spark)
-    spec = NetSpec(body="mlp", k=2, units=16, learning_rate=0.05)
-    res = fit(data, spec, label_col="y", classes=[0, 1], max_epochs=40, patience=3)
-    rows = [(1, h["epoch"], h["val_accuracy"]) for h in res.history]
-    hist = spark.createDataFrame(rows, "run_id long, epoch int, val_accuracy double")
-    got = early_stop(hist, spark.createDataFrame([(1, 3)], "run_id long, patience int")).first()
-    assert got.stop_epoch == res.stop_epoch
-    assert got.best_epoch == res.best_epoch
+def test_saved_model_scores_the_same_and_null_images_score_null(spark, tmp_path):
+    data = synthetic_cells(spark, n=60)
+    model = fit(data, "cell_type", 2, 8, max_epochs=1, patience=None).last
+    model.save(str(tmp_path / "model"))
+    odd = data.withColumn("features", F.when(F.col("instance_id") != 7, F.col("features")))
+    a = {r.instance_id: r for r in score(data, model).collect()}
+    b = {r.instance_id: r for r in score(odd.repartition(3), Model.load(str(tmp_path / "model"))).collect()}
+    assert b[7].scores is None and b[7].predicted is None
+    assert all(np.allclose(a[i].scores, b[i].scores) and abs(sum(a[i].scores) - 1) < 1e-6 for i in a if i != 7)
 
 
-def test_saved_model_scores_the_same(spark):
-    data = synthetic_cells(spark, n=60)
-    spec = NetSpec(body="lenet", k=2, learning_rate=0.05)
-    res = fit(data, spec, label_col="y", classes=[0, 1], max_epochs=2, patience=None)
-    path = tempfile.mkdtemp(prefix="model-") + "/m"
-    res.model.save(spark, path)
-    loaded = Model.load(spark, path)
-    assert loaded.spec == res.model.spec and loaded.classes == [0, 1]
-    a = sorted(score(data, res.model).select("instance_id", "scores").collect())
-    b = sorted(score(data.repartition(3), loaded).select("instance_id", "scores").collect())
-    assert [r.instance_id for r in a] == [r.instance_id for r in b]
-    assert np.allclose([r.scores for r in a], [r.scores for r in b])
-    assert all(abs(sum(r.scores) - 1) < 1e-6 for r in a)
+def test_no_train_rows_is_an_error(spark):
+    with pytest.raises(ValueError):
+        fit(synthetic_cells(spark, n=10).where("split = 'test'"), "cell_type", 2, 8, 1, None)
 
 
 def test_search_resumes_without_retraining(spark, tmp_path):
-    from cellscope.training.search import random_search
+    data, store = synthetic_cells(spark, n=60), str(tmp_path / "store")
+    cfg = TrainConfig(1, "cellType", "cell_type", 2, 10, 10)
+    first = {r.units: r.model_path for r in search_units(data, cfg, [4, 8], store, epochs=1).collect()}
+    trials = search_units(data, cfg, [4, 8, 12], store, epochs=1)
+    again = {r.units: r.model_path for r in trials.collect()}
+    assert set(again) == {4, 8, 12} and first.items() <= again.items()
+    model, units = best_trial(trials)
+    assert model.getLayers()[1] == units
+
 
+def test_only_plain_dense_configurations_load(spark):
     configs = spark.createDataFrame(
-        [(14, "isCancerous", "mlp", None, None, "sgd", None, False, 2, 2)],
-        "config_id int, task string, body string, dropout double, l2 double, optimizer string, "
-        "learning_rate double, augment boolean, patience int, max_epochs int",
+        [(1, "cellType", "mlp", None, None, 0.01, 10, 50), (2, "cellType", "mlp", None, 0.1, 0.01, 10, 50),
+         (3, "cellType", "lenet", None, None, 0.01, 10, 50)],
+        "config_id int, task string, body string, dropout double, l2 double, learning_rate double, patience int, max_epochs int",
     )
-    data = synthetic_cells(spark, n=60).withColumnRenamed("y", "is_cancerous")
-    store = str(tmp_path / "store")
-    first = random_search(data, configs, 14, store, "p", max_trials=2)
-    assert first.count() == 2
-    again = random_search(data, configs, 14, store, "p", max_trials=3)
-    rows = again.collect()
-    assert sorted(r.trial_id for r in rows) == [1, 2, 3]
-    assert len({(r.dropout, r.units, r.learning_rate) for r in rows}) == 3
-
-
-@pytest.mark.parametrize("augment,patience", [(False, 2), (True, None)])
-def test_one_task_and_chunked_fits_equal_per_epoch_rounds(spark, augment, patience):
-    data = synthetic_cells(spark, n=120)
-    spec = NetSpec(body="mlp", k=2, units=16, learning_rate=0.05, dropout=0.2, optimizer="adam")
-    kw = dict(label_col="y", classes=[0, 1], max_epochs=8, patience=patience, augment=augment, shards=1)
-    one = fit(data, spec, epochs_per_task=100, **kw)
-    chunked = fit(data, spec, epochs_per_task=3, **kw)
-    rounds = fit(data.repartition(4), spec, rounds_per_epoch=True, **kw)
-    for other in (chunked, rounds):
-        assert np.array_equal(one.model.weights, other.model.weights)
-        assert (one.stop_epoch, one.best_epoch) == (other.stop_epoch, other.best_epoch)
-        assert len(one.history) == len(other.history) > 0
-        for a, b in zip(one.history, other.history):
-            assert a["epoch"] == b["epoch"]
-            for key in ("loss", "accuracy", "val_loss", "val_accuracy"):
-                assert a[key] == pytest.approx(b[key], rel=1e-9, abs=1e-12)
-
-
-def test_in_task_order_and_draws_equal_the_column_expressions(spark):
-    ids = [0, 1, 7, -3, 123456789012, 2**62 + 5]
-    df = spark.createDataFrame([(i,) for i in ids], "instance_id long").withColumn("epoch", F.lit(3))
-    got = df.select(
-        "instance_id",
-        F.xxhash64(F.lit(42), F.lit(3), F.col("instance_id")).alias("order"),
-        draw(42, "angle", -90.0, 90.0).alias("angle"),
-    ).collect()
-    arr = np.array([r.instance_id for r in got], dtype=np.int64)
-    assert epoch_order(arr, 42, 3).tolist() == [r.order for r in got]
-    assert epoch_draws(arr, 42, 3, "angle", -90.0, 90.0).tolist() == [r.angle for r in got]
-
-
-def test_null_images_score_null_and_leave_other_rows_alone(spark):
-    model = Model.initial(NetSpec(body="mlp", k=2, units=8), 1, [0, 1], "y")
-    rng = np.random.default_rng(0)
-    rows = [(i, None if i % 3 == 1 else rng.integers(0, 255, 2187).tolist()) for i in range(10)]
-    df = spark.createDataFrame(rows, "instance_id long, pixels array<int>")
-    out = {r.instance_id: r for r in score(df, model).collect()}
-    kept = {r.instance_id: r for r in score(df.where(F.col("pixels").isNotNull()), model).collect()}
-    assert {i for i, r in out.items() if r.scores is None} == {1, 4, 7}
-    assert all(out[i].scores == kept[i].scores and out[i].predicted == kept[i].predicted for i in kept)
-
-
-def test_tree_averaging_equals_one_flat_round(spark):
-    data = synthetic_cells(spark, n=150)
-    spec = NetSpec(body="mlp", k=2, units=16, learning_rate=0.05)
-    kw = dict(label_col="y", classes=[0, 1], max_epochs=3, patience=None, shards=5)
-    flat = fit(data, spec, fan_in=32, **kw)
-    tree = fit(data, spec, fan_in=2, **kw)
-    assert np.allclose(flat.model.weights, tree.model.weights, atol=1e-5)
-    for a, b in zip(flat.history, tree.history):
-        assert a["val_accuracy"] == pytest.approx(b["val_accuracy"], abs=1e-9)
-
-
-def test_shards_stream_one_at_a_time_across_batches():
-    import pyarrow as pa
-
-    from cellscope.training.fit import _shard_tables
-
-    batches = [
-        pa.record_batch({"shard": [0, 0, 1], "v": [1, 2, 3]}),
-        pa.record_batch({"shard": [1, 1, 4, 4], "v": [4, 5, 6, 7]}),
-        pa.record_batch({"shard": pa.array([], pa.int64()), "v": pa.array([], pa.int64())}),
-        pa.record_batch({"shard": [9], "v": [8]}),
-    ]
-    got = [(s, t.column("v").to_pylist()) for s, t in _shard_tables(iter(batches))]
-    assert got == [(0, [1, 2]), (1, [3, 4, 5]), (4, [6, 7]), (9, [8])]
-    assert list(_shard_tables(iter([]))) == []
-
-
-def test_tree_average_of_many_shards_equals_numpy(spark):
-    from cellscope.training.fit import OUT_SCHEMA, average_shards
-
-    rng = np.random.default_rng(7)
-    shards, chunks, size = 100, 3, 50
-    weights = rng.integers(1, 500, shards).astype(float)
-    values = rng.standard_normal((shards, chunks, size)).astype(np.float32)
-    metrics = rng.random((shards, 6))
-    rows = [(s, i, float(weights[s]), values[s, i].tobytes()) for s in range(shards) for i in range(chunks)]
-    rows += [(s, -1, 1.0, metrics[s].tobytes()) for s in range(shards)]
-    out = spark.createDataFrame(rows, OUT_SCHEMA).repartition(7)
-    got = {r.idx: r for r in average_shards(out, shards, fan_in=4).collect()}
-    want = (values.astype(np.float64) * weights[:, None, None]).sum(axis=0) / weights.sum()
-    for i in range(chunks):
-        assert np.allclose(np.frombuffer(got[i]["values"], dtype=np.float32), want[i], atol=1e-5)
-        assert got[i].weight == weights.sum()
-    assert np.allclose(np.frombuffer(got[-1]["values"], dtype=np.float64), metrics.sum(axis=0))
+    assert load_config(configs, 1).classes == [0, 1, 2, 3]
+    for config_id in (2, 3, 9):
+        with pytest.raises(ValueError):
+            load_config(configs, config_id)

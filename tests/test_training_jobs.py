@@ -33,3 +33,23 @@ def test_profile_has_numeric_summaries(spark):
     rows = LB.profile_dataset(spark, data_dir("sf0.001")).where("section = 'main_summary' and item = 'cellType'").collect()
     found = {r.measure: r.value for r in rows}
     assert found["min"] == 0 and found["max"] == 3 and found["min"] <= found["q25"] <= found["q50"] <= found["q75"]
+
+
+def test_classifier_scores_each_test_cell_once(spark):
+    root = data_dir("sf0.001")
+    want = {r.instance_id: r.cell_type for r in build_labelled_image_table(spark, root).where("split = 'test'").collect()}
+    got = TR.train_cell_type_classifier(spark, root).collect()
+    assert len(got) == len(want) and {r.instance_id: r.actual for r in got} == want
+    assert all(r.predicted == r.scores.index(max(r.scores)) for r in got)
+
+
+def test_self_training_reports_all_test_cells(spark):
+    root = data_dir("sf0.001")
+    report = TR.self_train(spark, root).collect()
+    tested = build_labelled_image_table(spark, root).where("split = 'test'").count()
+    assert sorted(r.cell_type for r in report) == [0, 1, 2, 3] and sum(r.support for r in report) == tested
+
+
+def test_baseline_has_a_weight_per_connection(spark):
+    rows = TR.train_mlp_baseline(spark, data_dir("sf0.001")).collect()
+    assert {r.n_params for r in rows} == {561156} and all(0 <= r.accuracy <= 1 for r in rows)

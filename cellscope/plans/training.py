@@ -112,11 +112,11 @@ def train_mlp_baseline(spark: SparkSession, root: str, task: str = "cellType") -
 
 
 def fit_with_validation(spark: SparkSession, root: str, config_id: int = CANCER_CONFIG) -> DataFrame:
-    """Per-epoch train and validation loss and accuracy of one dense configuration over raw pixels,
-    until the patience rule stops it; the history and final weights are written."""
+    """Per-epoch train and validation loss and accuracy of one dense configuration over image
+    textures, until the patience rule stops it; the history and final weights are written."""
     cfg = train_config(spark, root, config_id)
-    result = fit(labelled_pixels(spark, root), cfg.label_col, cfg.n_classes, PIXEL_UNITS, cfg.max_epochs,
-                 cfg.patience, parts=spark.sparkContext.defaultParallelism)
+    result = fit(labelled_textures(spark, root), cfg.label_col, cfg.n_classes, TEXTURE_UNITS, cfg.max_epochs,
+                 cfg.patience)
     return spark.read.parquet(f"{store_fit(spark, result, cfg.label_col, 'fit_with_validation')}/history")
 
 

@@ -18,6 +18,7 @@ from cellscope.functions.common import (
     normalise_name,
     strip_ws,
 )
+from cellscope.functions.ranking import ordered_rank, running_total
 
 MAIN_COLUMNS = ["InstanceID", "patientID", "ImageName", "cellTypeName", "cellType", "isCancerous",
                 "ingested_at", "source_file"]
@@ -205,3 +206,66 @@ def volume_by_day(labels: DataFrame, extra: DataFrame) -> DataFrame:
         ).select(F.lit(source).alias("source"), "day", "lines", "distinct_lines", "cells")
 
     return one(labels, "main").unionByName(one(extra, "extra"))
+
+
+def changes_since(labels: DataFrame, runs: DataFrame) -> DataFrame:
+    """How the clean label table changed since each training run started.
+
+    Returns run_id, task, cells_then, cells_now, added, withdrawn and relabelled (by the run's own
+    target: the cancer flag or the cell type). A cell's lines cut time into spans with one type each.
+    Every span raises the counts where it begins and lowers them where it ends, so one running total
+    over time answers all runs at once and no run looks at the lines again.
+    """
+    line = F.max(F.struct("source_file", "cellType")).alias("_line")
+    code = F.col("_line.cellType")
+    steps = labels.groupBy("InstanceID", "ingested_at").agg(line).select(
+        "InstanceID", "ingested_at", F.when(valid_type(code), code).alias("type")
+    )
+    placed = ordered_rank(steps, ["InstanceID", "ingested_at"], "_at")
+    following = placed.select(
+        (F.col("_at") - 1).alias("_at"), F.col("InstanceID").alias("_next"), F.col("ingested_at").alias("_until")
+    )
+    current = placed.groupBy("InstanceID").agg(F.max(F.struct("ingested_at", "type")).alias("_cur")).select(
+        "InstanceID", F.col("_cur.type").alias("now")
+    )
+    spans = placed.join(following, "_at", "left").join(current, "InstanceID")
+
+    then, now = F.col("type"), F.col("now")
+    both = then.isNotNull() & now.isNotNull()
+    counts = {
+        "then": then.isNotNull(),
+        "withdrawn": then.isNotNull() & now.isNull(),
+        "kept": both,
+        "type_changed": both & (then != now),
+        "flag_changed": both & ((then == CANCEROUS_TYPE) != (now == CANCEROUS_TYPE)),
+    }
+    measures = F.array_compact(F.array(*[F.when(counted, F.lit(name)) for name, counted in counts.items()]))
+    edges = F.array(
+        F.struct(F.col("ingested_at").alias("at"), F.lit(1).cast("bigint").alias("amount")),
+        F.struct(F.when(F.col("_next") == F.col("InstanceID"), F.col("_until")).alias("at"), F.lit(-1).cast("bigint").alias("amount")),
+    )
+    moves = spans.select(F.explode(measures).alias("measure"), edges.alias("edges")).select("measure", F.inline("edges"))
+    moves = moves.where(F.col("at").isNotNull())
+    # Cells of today's table count from the beginning of time.
+    today = current.where(now.isNotNull()).select(
+        F.lit("now").alias("measure"), F.lit(None).cast("timestamp").alias("at"), F.lit(1).cast("bigint").alias("amount")
+    )
+    moves = moves.unionByName(today).groupBy("measure", "at").agg(F.sum("amount").alias("amount"))
+    asked = runs.select(
+        F.explode(F.array(*map(F.lit, [*counts, "now"]))).alias("measure"), F.col("started_at").alias("at"),
+        F.lit(0).cast("bigint").alias("amount"), "run_id", "task",
+    )
+    # At equal times moves stand before runs, whose ids are not null.
+    order = ["measure", "at", "run_id"]
+    totals = running_total(moves.unionByName(asked, allowMissingColumns=True), order, "amount", "total")
+    # One row per measure: where its total begins.
+    bases = totals.groupBy("measure").agg(F.min_by("total", F.struct("at", "run_id")).alias("_base"))
+    answers = totals.where(F.col("run_id").isNotNull()).join(F.broadcast(bases), "measure")
+    value = {m: F.sum(F.when(F.col("measure") == m, F.col("total") - F.col("_base")).otherwise(0)) for m in [*counts, "now"]}
+    return answers.groupBy("run_id", "task").agg(
+        value["then"].alias("cells_then"),
+        value["now"].alias("cells_now"),
+        (value["now"] - value["kept"]).alias("added"),
+        value["withdrawn"].alias("withdrawn"),
+        F.when(F.col("task") == "isCancerous", value["flag_changed"]).otherwise(value["type_changed"]).alias("relabelled"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions.common import CANCER_NAMES, md5_int, seeded_key
-from cellscope.functions.ranking import exact_rank, ordered_rank
+from cellscope.functions.ranking import exact_rank, ordered_rank, running_total
 
 SPLITS = ("train", "validation", "test")
 
@@ -52,6 +52,22 @@ def split_cells(cells: DataFrame, key: str = "instance_id", seed: int = 42,
     ).drop("_h", "_rank", "_n")
 
 
+def split_patients(cells: DataFrame, seed: int = 42, shares: int = 5) -> DataFrame:
+    """The split of each patient, so that no patient has cells in two of them.
+
+    ``cells`` has patient_id, once per cell. Patients are taken in the order of ``H(seed:patient)``: for
+    the test split until it holds one in ``shares`` of all cells, then as many for validation.
+    """
+    patients = cells.groupBy("patient_id").agg(F.count(F.lit(1)).alias("cells"))
+    hashed = patients.withColumn("_h", md5_int(seeded_key(seed, F.col("patient_id"))))
+    placed = running_total(hashed, ["_h", "patient_id"], "cells", "_before")
+    total = placed.agg(F.sum("cells")).first()[0] or 0
+    is_test = F.col("_before") * shares < total
+    tested = placed.agg(F.sum(F.when(is_test, F.col("cells")))).first()[0] or 0
+    split = F.when(is_test, "test").when((F.col("_before") - tested) * shares < total, "validation").otherwise("train")
+    return placed.select("patient_id", split.alias("split"))
+
+
 def assign_batches(cells: DataFrame, epochs: int, seed: int, batch_size: int = 32,
                    key: str = "instance_id") -> DataFrame:
     """Per epoch, a fresh seeded order of the cells cut into batches of ``batch_size``.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions import pixels as PX
@@ -259,6 +259,11 @@ def rotate_images(spark: SparkSession, root: str, seed: int = 42, max_angle: flo
     )
 
 
+def rotate_images_by_angle(spark: SparkSession, root: str, angle: float = 30.0) -> DataFrame:
+    """Every clean image rotated clockwise about its centre by ``angle`` degrees."""
+    return clean_images(spark, root).select("image_name", PX.rotate_pixels(F.col("pixels"), F.lit(angle)).alias("pixels"))
+
+
 def image_dimensions(spark: SparkSession, root: str) -> DataFrame:
     (images,) = tables(spark, root, "patch_images")
     return IM.image_dimensions(images)
@@ -290,18 +295,28 @@ def validate_image_refs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def kept_cells(cells: DataFrame, image_names: DataFrame, seed: int = 42) -> DataFrame:
+    """Clean cells that have a usable image, with their split; no pixels."""
+    checked = P.validate_image_refs(cells, image_names)
+    kept = checked.where(F.col("status") == "kept").select(
+        "instance_id", "patient_id", "image_name", "cell_type", "is_cancerous"
+    )
+    return P.split_cells(kept, seed=seed)
+
+
+def split_table(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """The cells of the labelled image table with their split, for jobs that need no pixels."""
+    labels, images = tables(spark, root, "cell_labels", "patch_images")
+    return kept_cells(L.current_main_cells(labels), IM.winner_origins(images).select("image_name"), seed)
+
+
 def labelled_images(labels: DataFrame, images: DataFrame, seed: int = 42) -> DataFrame:
     """Kept current cells with their split and 27 x 27 RGB pixels (not written).
 
     Cells are split on their narrow columns first; the join then attaches the winning file's
     bytes, and only the joined files are decoded.
     """
-    cells = L.current_main_cells(labels)
-    checked = P.validate_image_refs(cells, IM.winner_origins(images).select("image_name"))
-    kept = checked.where(F.col("status") == "kept").select(
-        "instance_id", "patient_id", "image_name", "cell_type", "is_cancerous"
-    )
-    split = P.split_cells(kept, seed=seed)
+    split = kept_cells(L.current_main_cells(labels), IM.winner_origins(images).select("image_name"), seed)
     files = IM.winning_files(images).select("image_name", "data", "height", "width", "n_channels")
     return split.join(files, "image_name").select(
         "instance_id", "patient_id", "cell_type", "is_cancerous", "split",
@@ -309,6 +324,13 @@ def labelled_images(labels: DataFrame, images: DataFrame, seed: int = 42) -> Dat
     )
 
 
+def join_clean_tables(cells: DataFrame, images: DataFrame, seed: int = 42) -> DataFrame:
+    """The labelled image table made from the written clean label and image tables, and written."""
+    split = kept_cells(cells, images.select("image_name"), seed)
+    joined = split.join(images.select("image_name", "pixels"), "image_name").drop("image_name")
+    return write_table(joined, "labelled_images", ["split"])
+
+
 def build_labelled_image_table(spark: SparkSession, root: str, seed: int = 42, path: str | None = None) -> DataFrame:
     """The labelled image table, written partitioned by split and read back."""
     labels, images = tables(spark, root, "cell_labels", "patch_images")
@@ -316,14 +338,13 @@ def build_labelled_image_table(spark: SparkSession, root: str, seed: int = 42, p
 
 
 def split_sizes(spark: SparkSession, root: str) -> DataFrame:
-    table = build_labelled_image_table(spark, root)
-    per = table.groupBy("split", "cell_type").agg(F.count(F.lit(1)).alias("n"))
-    sizes = table.groupBy("split").agg(F.count(F.lit(1)).alias("split_rows"))
-    return per.join(sizes, "split")
+    per = split_table(spark, root).groupBy("split", "cell_type").agg(F.count(F.lit(1)).alias("n"))
+    # Twelve rows at most: three splits of four types.
+    return per.withColumn("split_rows", F.sum("n").over(Window.partitionBy("split")))
 
 
 def patient_leakage(spark: SparkSession, root: str) -> DataFrame:
-    table = build_labelled_image_table(spark, root)
+    table = split_table(spark, root)
     per = table.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
         *[F.count_if(F.col("split") == s).alias(s) for s in ("train", "validation", "test")]
     )
@@ -338,7 +359,7 @@ def to_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_batches(spark: SparkSession, root: str, epochs: int = 3, seed: int = 42, batch_size: int = 32) -> DataFrame:
-    table = build_labelled_image_table(spark, root)
+    table = write_table(split_table(spark, root).select("instance_id", "split"), "split_cells")
     return P.assign_batches(table.where(F.col("split") == "train"), epochs, seed, batch_size)
 
 
@@ -347,8 +368,6 @@ def sample_gallery(spark: SparkSession, root: str, n: int = 40, per_row: int = 1
 
     ``orderBy(...).limit(n)`` picks the cells as a top-k before any pixels are decoded.
     """
-    from pyspark.sql import Window
-
     labels, images = tables(spark, root, "cell_labels", "patch_images")
     cells = L.current_main_cells(labels)
     checked = P.validate_image_refs(cells, IM.winner_origins(images).select("image_name"))

@@ -109,6 +109,24 @@ SELECT source, day, lines, distinct_lines, cells FROM a JOIN ad USING (source, d
 UNION ALL
 SELECT source, day, lines, distinct_lines, cells FROM b JOIN bd USING (source, day)"""
 
+# Every run looks at the lines delivered before it started, and at today's table.
+LABEL_CHANGES_SINCE_RUN_SQL = f"""
+WITH {CURRENT_CELLS_CTE},
+delivered AS (
+  SELECT run_id, InstanceID, cellType, row_number() OVER (
+      PARTITION BY run_id, InstanceID ORDER BY ingested_at DESC, source_file DESC, cellType DESC NULLS LAST) AS rn
+  FROM fit_runs JOIN cell_labels ON ingested_at <= started_at),
+compared AS (
+  SELECT run_id, count(*) AS cells_then, count(c.instance_id) AS kept,
+    count(*) FILTER (WHERE c.cell_type <> cellType) AS type_changed,
+    count(*) FILTER (WHERE (c.cell_type = 2) <> (cellType = 2)) AS flag_changed
+  FROM delivered LEFT JOIN current_cells c ON c.instance_id = InstanceID
+  WHERE rn = 1 AND cellType BETWEEN 0 AND 3 GROUP BY run_id)
+SELECT run_id, task, coalesce(cells_then, 0) AS cells_then, (SELECT count(*) FROM current_cells) AS cells_now,
+  (SELECT count(*) FROM current_cells) - coalesce(kept, 0) AS added, coalesce(cells_then - kept, 0) AS withdrawn,
+  coalesce(CASE WHEN task = 'isCancerous' THEN flag_changed ELSE type_changed END, 0) AS relabelled
+FROM fit_runs LEFT JOIN compared USING (run_id)"""
+
 TABLE_INFO_SQL = """
 WITH c AS (SELECT count(*) AS n, count(InstanceID) AS c1, count(patientID) AS c2, count(ImageName) AS c3,
                   count(cellTypeName) AS c4, count(cellType) AS c5, count(isCancerous) AS c6,
@@ -278,6 +296,13 @@ def ingest_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
     return L.volume_by_day(labels, extra)
 
 
+def label_changes_since_run(spark: SparkSession, root: str) -> DataFrame:
+    """Cells labelled, relabelled or withdrawn since each training run started: which models to
+    train again."""
+    labels, runs = tables(spark, root, "cell_labels", "fit_runs")
+    return L.changes_since(labels, runs)
+
+
 def table_info(spark: SparkSession, root: str) -> DataFrame:
     (labels,) = tables(spark, root, "cell_labels")
     return PR.table_info(labels)

@@ -15,8 +15,9 @@ from cellscope.functions.common import CANCER_NAMES, CANCEROUS_TYPE, CELL_TYPE_N
 from cellscope.operators import evaluation as E
 from cellscope.operators import images as IM
 from cellscope.operators import labels as L
+from cellscope.operators.prepare import split_patients
 from cellscope.plans.common import tables, write_table
-from cellscope.plans.images import build_labelled_image_table, ingest_patch_images
+from cellscope.plans.images import build_labelled_image_table, ingest_patch_images, join_clean_tables
 from cellscope.plans.labels import ingest_cell_labels
 from cellscope.session import run_dir
 from cellscope.training.augment import augment
@@ -229,9 +230,8 @@ def class_report(spark: SparkSession, root: str, config_id: int) -> DataFrame:
     labelled table, train with early stopping (history and model written), score the test split
     once per cell and write the per-class report."""
     cfg = train_config(spark, root, config_id)
-    ingest_cell_labels(spark, root)
-    ingest_patch_images(spark, root)
-    table = labelled_textures(spark, root)
+    table = join_clean_tables(ingest_cell_labels(spark, root), ingest_patch_images(spark, root))
+    table = table.withColumn("features", texture_features())
     model = fit_classifier(table, cfg, f"{cfg.task}_report")
     report = test_report(test_predictions(table, model, cfg.label_col), cfg.classes)
     names = map_literal(CLASS_NAMES[cfg.label_col])
@@ -248,6 +248,37 @@ def cancer_test_report(spark: SparkSession, root: str) -> DataFrame:
         F.col("class_id").alias("is_cancerous"), F.col("name").alias("label"), "support", "precision", "recall", "f1")
 
 
+def unseen_patient_report(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of a cell-type classifier on patients none of whose cells it was trained on: cells are
+    split by whole patients, and each test patient gets a row."""
+    table = join_clean_tables(ingest_cell_labels(spark, root), ingest_patch_images(spark, root)).drop("split")
+    patients = split_patients(table.where(F.col("patient_id").isNotNull()).select("patient_id"))
+    table = write_table(table.join(patients, "patient_id").withColumn("features", texture_features()).drop("pixels"),
+                        "cells_by_patient", ["split"])
+    model = fit_classifier(table, train_config(spark, root, CELL_TYPE_CONFIG), "unseen_patients")
+    scored = score(table.where(F.col("split") == "test"), model)
+    right = F.count_if(F.col("predicted") == F.col("cell_type"))
+    return scored.groupBy("patient_id").agg(F.count(F.lit(1)).alias("cells"), right.alias("correct")).withColumn(
+        "accuracy", F.col("correct") / F.col("cells"))
+
+
+def patient_composition_report(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Each patient's mix of cell types, over labelled main cells and extra cells labelled by a
+    model; where an extra cell came with a cancer flag, whether the model agrees with it."""
+    main = ingest_cell_labels(spark, root).select("patient_id", "cell_type", F.lit(False).alias("extra"))
+    extra = pseudo_label_extra_cells(spark, root, model_path).select(
+        "patient_id", "cell_type", F.lit(True).alias("extra"), F.col("is_cancerous").alias("flag"))
+    cells = main.unionByName(extra, allowMissingColumns=True).where(F.col("patient_id").isNotNull())
+    agrees = (F.col("cell_type") == CANCEROUS_TYPE) == (F.col("flag") == 1)
+    return cells.groupBy("patient_id").agg(
+        F.count_if(~F.col("extra")).alias("labelled"),
+        F.count_if("extra").alias("predicted"),
+        *[F.count_if(F.col("cell_type") == code).alias(name) for code, name in CELL_TYPE_NAMES.items()],
+        F.count("flag").alias("flagged"),
+        F.count_if(agrees).alias("agreeing"),
+    )
+
+
 def search_hidden_units(spark: SparkSession, root: str, sizes: tuple[int, ...] = (16, 32, 64, 128), epochs: int = 15,
                         store: str | None = None) -> DataFrame:
     """Search the hidden-layer size of the cell-type classifier: every size trained once and scored by

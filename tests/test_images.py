@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from cellscope.plans import images as J
@@ -35,3 +36,14 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     root = data_dir(scale)
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_a_quarter_turn_moves_whole_pixels(spark):
+    root = data_dir("sf0.001")
+    image = lambda row: np.array(row.pixels).reshape(27, 27, 3)
+    before = {r.image_name: image(r) for r in J.clean_images(spark, root).collect()}
+    for angle, turns in ((0.0, 0), (90.0, -1), (-90.0, 1)):
+        turned = J.rotate_images_by_angle(spark, root, angle).collect()
+        assert len(turned) == len(before)
+        for r in turned:
+            np.testing.assert_allclose(image(r), np.rot90(before[r.image_name], turns), atol=1e-6)

@@ -15,6 +15,7 @@ CASES = [
     (J.label_corrections, J.LABEL_CORRECTIONS_SQL),
     (J.late_label_lines, J.LATE_LABEL_LINES_SQL),
     (J.ingest_volume_by_day, J.INGEST_VOLUME_BY_DAY_SQL),
+    (J.label_changes_since_run, J.LABEL_CHANGES_SINCE_RUN_SQL),
     (J.table_info, J.TABLE_INFO_SQL),
     (J.null_counts, J.NULL_COUNTS_SQL),
     (J.cell_type_counts, J.CELL_TYPE_COUNTS_SQL),

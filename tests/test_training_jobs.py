@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import functions as F
 
 from cellscope.operators import images as IM
@@ -53,3 +55,27 @@ def test_self_training_reports_all_test_cells(spark):
 def test_baseline_has_a_weight_per_connection(spark):
     rows = TR.train_mlp_baseline(spark, data_dir("sf0.001")).collect()
     assert {r.n_params for r in rows} == {561156} and all(0 <= r.accuracy <= 1 for r in rows)
+
+
+def test_no_patient_is_both_trained_on_and_tested(spark):
+    root = data_dir("sf0.001")
+    cells = build_labelled_image_table(spark, root).where("patient_id is not null")
+    counts = {r[0]: r[1] for r in cells.groupBy("patient_id").count().collect()}
+    total, before, want = sum(counts.values()), 0, {}
+    for patient in sorted(counts, key=lambda p: (int(hashlib.md5(f"42:{p}".encode()).hexdigest()[:13], 16), p)):
+        if before * 5 < total:
+            want[patient] = counts[patient]
+        before += counts[patient]
+    report = TR.unseen_patient_report(spark, root).collect()
+    assert {r.patient_id: r.cells for r in report} == want
+    assert all(r.accuracy == r.correct / r.cells for r in report)
+
+
+def test_patient_composition_counts_every_cell_once(spark):
+    root = data_dir("sf0.001")
+    report = TR.patient_composition_report(spark, root).collect()
+    main = LB.current_cells(spark, root).where("patient_id is not null").groupBy("patient_id").count().collect()
+    assert {r.patient_id: r.labelled for r in report if r.labelled} == {r[0]: r[1] for r in main}
+    for r in report:
+        assert r.fibroblast + r.inflammatory + r.epithelial + r.others == r.labelled + r.predicted
+        assert r.agreeing <= r.flagged <= r.predicted

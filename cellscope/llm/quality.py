@@ -83,9 +83,15 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def at_most(rejected: int, n: int, risk: float) -> float:
-    """Chance of ``rejected`` or fewer rejections among ``n`` if each had probability ``risk``."""
-    terms = (math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(risk) + (n - i) * math.log1p(-risk) for i in range(rejected + 1))
-    return min(1.0, math.fsum(map(math.exp, terms)))
+    """Chance of ``rejected`` or fewer rejections among ``n`` if each had probability ``risk``. Terms
+    are added from the largest count down, until they are too small to matter."""
+    total = 0.0
+    for i in range(rejected, -1, -1):
+        term = math.exp(math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(risk) + (n - i) * math.log1p(-risk))
+        total += term
+        if i < n * risk and term <= total * 1e-17:
+            break
+    return min(1.0, total)
 
 
 def failed_base() -> Column:
@@ -110,8 +116,10 @@ def cutoffs(labelled: DataFrame, risk: float, error: float) -> DataFrame:
         good[rows["step"]], bad[rows["step"]] = rows["good"], rows["bad"]
         above = lambda x: x[::-1].cumsum()[::-1]  # documents whose measure is above (step - 1) / STEPS
         rejected, caught, best = above(good), above(bad), (0, None)
+        n, allowed = int(good.sum()), risk / len(RULES)
         for step in range(STEPS, 0, -1):
-            if at_most(int(rejected[step]), int(good.sum()), risk / len(RULES)) > error / series:
+            # More rejections than expected at the allowed share never pass.
+            if rejected[step] > n * allowed or at_most(int(rejected[step]), n, allowed) > error / series:
                 break
             if caught[step] > best[0]:
                 best = (int(caught[step]), (step - 1) / STEPS)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cellscope.llm.tables import read, row_key, stored
 from cellscope.llm.words import mix, pieces, shingle_sets
 
-COORDINATES, MATCHES = 32, 16  # sets of similarity 0.85 agree in fewer than 16 of 32 once in ten million
+COORDINATES, MATCHES = 32, 16  # sets of similarity 0.8 agree in fewer than 16 of 32 three times in 100,000
 _random = np.random.default_rng(5)
 FACTORS = _random.integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MASKS = _random.integers(0, 2**63, COORDINATES, dtype=np.uint64)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cellscope.llm import likelihood, mixing, near_duplicates, nearest, packing, personal_data, quality, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, key string, score double"
@@ -122,6 +123,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.where("text <> ''").collect()) == sorted({g for g, s in zip(group, sets) if s})
 
 
+def test_pipeline_drops_copies_of_similarity_080(spark):
+    text = [f"w{i}" for i in range(54)]
+    docs = table(spark, [words(1, 50), words(2, 50), " ".join(text), " ".join([*text[:27], "other", *text[28:]])])  # 45 of 55 shingles in common
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.where("text is not null").collect()) == [0, 1, 2]
+
+
 def near(text: str | None) -> set:
     w = re.findall("[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()

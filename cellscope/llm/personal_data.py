@@ -1,8 +1,9 @@
 """Personal data in texts: known formats, and more found by bootstrapping from their contexts.
 
 Addresses, card and phone numbers have formats of their own. They, and long strings of mixed
-letters and digits, are the seeds. What stands before a seed and an assignment sign (``password=``,
-``token = "``) is a lexical pattern. Patterns and the values that follow them form a graph: a
+letters and digits, are the seeds. The one to three words before a seed, those after it, and what
+stands before an assigned value (``password=``, ``token = "``) are lexical patterns. Other values in
+the same places are words with a digit, and whatever is assigned. Patterns and values form a graph: a
 pattern is as good as the values it holds, a value as good as its best pattern. After a few rounds,
 patterns that hold hardly anything but identifiers show which other values are identifiers too.
 Everything here is built from Spark's own functions.
@@ -10,6 +11,9 @@ Everything here is built from Spark's own functions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,26 +30,29 @@ FORMATS = {
 }
 SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+"
 VALUE = r"[=:]\x20?[\"']?[^\s\"',;<>=:]{4,}+"
+WORD = r"(?<![^\s\"'(),;<>=:\[\]])(?=[^\s\"'(),;<>=:\[\]0-9]*+[0-9])[^\s\"'(),;<>=:\[\]]{3,}[\p{L}\p{N}]"
 KINDS = [*FORMATS, "secret"]
+NEAR = 3  # words on either side of a value that make a context
 
 # What a text must hold for a search to be worth it; most texts hold none of these.
-HINTS = {FORMATS["email"]: "@", FORMATS["phone"]: r"\+[0-9]", FORMATS["ip"]: r"[0-9]\.[0-9]", FORMATS["card"]: r"[0-9][\x20-]?[0-9]", SECRET: "[0-9]", VALUE: "[=:]"}
+HINTS = {FORMATS["email"]: "@", FORMATS["phone"]: r"\+[0-9]", FORMATS["ip"]: r"[0-9]\.[0-9]", FORMATS["card"]: r"[0-9][\x20-]?[0-9]", SECRET: "[0-9]", VALUE: "[=:]", WORD: "[0-9]"}
 
 
 def matches(pattern: str) -> Column:
     """All matches of a pattern in ``text``, left to right: start, end (code points), value, and the
-    text between the last match and this one."""
+    text between this match and the ones before and after it."""
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
     between = F.split("text", pattern, -1)
-    none = F.expr("cast(array() as array<struct<start:int, end:int, value:string, before:string>>)")
+    none = F.expr("cast(array() as array<struct<start:int, end:int, value:string, before:string, after:string>>)")
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), pair["gap"].alias("before"))
+        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), pair["gap"].alias("before"), pair["after"].alias("after"))
         return F.struct(F.concat(state["spans"], F.array(span)).alias("spans"), end.alias("at"))
 
-    pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
+    gaps = F.zip_with(F.slice(between, 1, F.size(found)), F.slice(between, 2, F.size(found)), lambda g, a: F.struct(g.alias("gap"), a.alias("after")))
+    pairs = F.zip_with(gaps, found, lambda g, v: F.struct(g["gap"].alias("gap"), g["after"].alias("after"), v.alias("value")))
     spans = F.aggregate(pairs, F.struct(none.alias("spans"), F.lit(0).alias("at")), add, lambda s: s["spans"])
     return F.when(F.regexp_like("text", F.lit(HINTS[pattern])), spans).otherwise(none)
 
@@ -72,22 +79,43 @@ def holds(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def contexts(s: Column) -> Column:
+    """The last one to ``NEAR`` words before a match, and the first ones after it."""
+    words = lambda text: F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    before, after = words(F.right(s["before"], F.lit(100))), words(F.left(s["after"], F.lit(100)))
+    sides = [F.when(F.size(before) >= n, F.concat(F.array_join(F.slice(before, -n, n), " "), F.lit(" _"))) for n in range(1, NEAR + 1)]
+    sides += [F.when(F.size(after) >= n, F.concat(F.lit("_ "), F.array_join(F.slice(after, 1, n), " "))) for n in range(1, NEAR + 1)]
+    return F.array_compact(F.array(*sides))
+
+
+def overlaps(spans: Column | str, s: Column) -> Column:
+    return F.exists(spans, lambda o: (o["start"] < s["end"]) & (o["end"] > s["start"]))
+
+
 def known_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, key, the spans of known formats (``base``), of mixed strings (``secrets``) and of
-    assigned values (``values``, with the ``context`` before each)."""
-    named = lambda kind: lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(KINDS.index(kind)).alias("kind"))
+    """doc_id, key, the spans of known formats (``base``), of mixed strings (``secrets``) and of all
+    ``values``: these two, assigned values and words with a digit, with the ``contexts`` of each."""
     rows = docs.select("doc_id", row_key("doc_id", "text").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumns({f"_all_{k}": matches(p) for k, p in FORMATS.items()} | {"_secret": matches(SECRET), "_assigned": matches(VALUE), "_word": matches(WORD)})
     real = lambda kind: lambda s: holds(kind, s["value"])
-    base = [F.transform(F.filter(matches(p), real(k)), named(k)) for k, p in FORMATS.items()]
+    # Numbers with the form of a card or an address that fail its check are none, wherever they stand.
+    failed = F.concat(F.filter("_all_ip", lambda s: ~real("ip")(s)), F.filter("_all_card", lambda s: F.length(digits(s["value"])).between(14, 19) & ~real("card")(s)))
+    rows = rows.withColumns({f"_{k}": F.filter(f"_all_{k}", real(k)) for k in FORMATS} | {"_failed": failed})
+    named = lambda kind: F.transform(f"_{kind}", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(KINDS.index(kind)).alias("kind")))
+    value = lambda start, end, near, text, failed=F.lit(False): F.struct(start.alias("start"), end.alias("end"), near.alias("contexts"), F.xxhash64(text).alias("value"), failed.alias("failed"))
 
     def assigned(s: Column) -> Column:
         sign = F.regexp_extract(s["value"], r"^[=:]\x20?[\"']?", 0)
         word = F.regexp_extract(F.right(s["before"], F.lit(60)), r"([^\s\"',;<>=:]+\x20?)$", 1)
-        value = F.substr(s["value"], F.length(sign) + 1)
-        return F.struct((s["start"] + F.length(sign)).alias("start"), s["end"].alias("end"), F.concat(F.lower(word), sign).alias("context"), F.xxhash64(value).alias("value"))
+        near = F.when(word != "", F.array(F.concat(F.lower(word), sign))).otherwise(F.expr("cast(array() as array<string>)"))
+        return value(s["start"] + F.length(sign), s["end"], near, F.substr(s["value"], F.length(sign) + 1))
 
-    values = F.filter(F.transform(matches(VALUE), assigned), lambda s: F.length(s["context"]) > 2)
-    return rows.select("doc_id", "key", F.array_sort(F.flatten(F.array(*base))).alias("base"), F.transform(matches(SECRET), named("secret")).alias("secrets"), values.alias("values"))
+    plain = lambda spans: F.transform(spans, lambda s: value(s["start"], s["end"], contexts(s), s["value"], overlaps("_failed", s)))
+    taken = [f"_{k}" for k in [*KINDS, "assigned"]]
+    free = F.filter("_word", lambda s: ~reduce(or_, [overlaps(t, s) for t in taken]))
+    values = F.concat(*[plain(F.col(f"_{k}")) for k in KINDS], F.transform("_assigned", assigned), plain(free))
+    base = F.array_sort(F.flatten(F.array(*map(named, FORMATS))))
+    return rows.select("doc_id", "key", base.alias("base"), named("secret").alias("secrets"), F.filter(values, lambda s: F.size(s["contexts"]) > 0).alias("values"))
 
 
 def trusted_contexts(values: DataFrame, rounds: int, least: int, trust: float) -> DataFrame:
@@ -114,12 +142,12 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least: int = 5, trust:
     gives an empty result."""
     rows = stored(known_spans(docs), "personal_data")
     each = rows.where(F.size("values") > 0).select("key", "base", "secrets", F.explode("values").alias("v"))
-    inside = lambda spans: F.exists(spans, lambda s: (s["start"] < F.col("v.end")) & (s["end"] > F.col("v.start")))
-    each = each.select("key", "v.*", (inside("base") | inside("secrets")).cast("int").alias("seed"))
+    seed = overlaps("base", F.col("v")) | overlaps("secrets", F.col("v"))
+    each = each.select("key", "v.start", "v.end", "v.value", "v.failed", seed.cast("int").alias("seed"), F.explode("v.contexts").alias("context"))
     trusted = trusted_contexts(each, rounds, least, trust)
     span = F.struct("start", "end", F.lit(KINDS.index("secret")).alias("kind"))
-    added = each.where("seed = 0").join(trusted, "context").groupBy("key").agg(F.collect_set(span).alias("added"))
-    clear = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
+    added = each.where("seed = 0 and not failed").join(trusted, "context").groupBy("key").agg(F.collect_set(span).alias("added"))
+    clear = lambda s: ~overlaps("base", s)
     more = F.filter(F.concat("secrets", F.coalesce("added", F.expr("cast(array() as array<struct<start:int, end:int, kind:int>>)"))), clear)
     return rows.drop("values").join(added, "key", "left").select("doc_id", "key", "base", F.concat("base", more).alias("spans"))
 

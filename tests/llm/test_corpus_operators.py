@@ -197,6 +197,15 @@ def test_contexts_of_known_secrets_reveal_others(spark):
     assert clean[3] == "some words password=[SECRET] and note: word3"
 
 
+def test_words_around_known_data_reveal_others(spark):
+    # Made up: mail addresses in running text, and a member number in the same place.
+    texts = [f"Zu item{i}: please write to user{i}@mail.example.org before noon" for i in range(40)] + ["Just write to member-4471 today, not in 2024.", "write to 4111 1111 1111 1112"]
+    clean = {r.doc_id: r.text for r in personal_data.without_personal_data(table(spark, texts)).collect()}
+    assert clean[40] == "Just write to [SECRET] today, not in 2024."
+    assert clean[41] == "write to 4111 1111 1111 1112"  # no card: its check digit is wrong
+    assert clean[3] == "Zu item3: please write to [EMAIL] before noon"
+
+
 def test_toxicity_is_learnt_from_parts_of_words(spark):
     texts = [words(i, 60) + (f" vequ{chr(97 + i % 20)}{chr(97 + i % 7)} " + words(i + 999, 9) if i % 4 == 0 else "") for i in range(400)]
     docs = table(spark, texts)

@@ -3,7 +3,8 @@
 Text nodes of a page are grouped by the path of tags that leads to them. Content paths carry long
 texts with punctuation, menus and notices short ones without. Each path's mean text length and
 mean punctuation are fused into one score, smoothed over the page, and held against a threshold
-from the page itself. The part of the page that holds the nodes above it is its main text.
+from the page itself. The part of the page that holds the nodes above it is its main text. Forms and
+elements named like a sidebar or an advertisement score low, and are left out unless they hold content.
 """
 
 from __future__ import annotations
@@ -21,20 +22,23 @@ from cellscope.llm.words import pieces
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
-NEVER = set("script style noscript template head title nav aside footer form button select textarea option iframe object svg canvas dialog menu".split())
+NEVER = set("script style noscript template head title nav aside footer button select textarea option iframe object svg canvas dialog menu".split())
 SECTIONS = set("html body main article section div td center".split())
-# Words in class, id or role that mark what surrounds an article.
+# Words in class, id or role that mark what often surrounds an article, and how much less it scores.
+PENALTY = 0.01
 AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
 
 
 class Page(HTMLParser):
-    """Collects a page's text blocks: each with its text, its path and the open sections around it."""
+    """Collects a page's text blocks: each with its text, its path, the open sections around it and the
+    open elements that look like surroundings."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, whether its text counts
-        self.blocks: list[tuple[str, str, tuple[int, ...]]] = []
+        self.open: list[tuple[str, int, bool, bool]] = []  # tag, number, whether its text counts, whether it looks like surroundings
+        self.blocks: list[tuple[str, str, tuple[int, ...], tuple[int, ...]]] = []
+        self.articles: set[int] = set()
         self.text: list[str] = []
         self.count = 0
 
@@ -42,8 +46,9 @@ class Page(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            path = "/".join(tag for tag, _, _ in self.open if tag not in INLINE)
-            self.blocks.append((text, path, tuple(n for tag, n, _ in self.open if tag in SECTIONS)))
+            path = "/".join(tag for tag, *_ in self.open if tag not in INLINE)
+            sections = tuple(n for tag, n, *_ in self.open if tag in SECTIONS)
+            self.blocks.append((text, path, sections, tuple(n for _, n, _, around in self.open if around)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -55,10 +60,13 @@ class Page(HTMLParser):
             return
         # A header inside an article holds its title; one outside belongs to the site.
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        hidden = any(k == "hidden" for k, _ in attrs) or tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
-        shown = (not self.open or self.open[-1][2]) and tag not in NEVER and not hidden and (tag in ("html", "body", "article", "main") or not AROUND.search(names))
+        hidden = any(k == "hidden" for k, _ in attrs) or tag == "header" and not any(t in ("article", "main") for t, *_ in self.open)
+        shown = (not self.open or self.open[-1][2]) and tag not in NEVER and not hidden
+        around = tag == "form" or tag not in ("html", "body", "article", "main") and bool(AROUND.search(names))
         self.count += 1
-        self.open.append((tag, self.count, shown))
+        if tag in ("article", "main"):
+            self.articles.add(self.count)
+        self.open.append((tag, self.count, shown, around))
 
     def close_implied(self, tag: str) -> None:
         """A new block ends an open paragraph, and a list item, cell or row the one before it."""
@@ -84,17 +92,21 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
-def path_scores(blocks: list[tuple[str, str, tuple[int, ...]]]) -> np.ndarray:
+def path_scores(blocks: list[tuple[str, str, tuple[int, ...], tuple[int, ...]]]) -> np.ndarray:
     """Score of each block: its path's mean length times its mean punctuation, smoothed over the
     neighbouring blocks."""
     paths = defaultdict(list)
-    for text, path, _ in blocks:
+    for text, path, *_ in blocks:
         paths[path].append((len(text), 1 + len(PUNCTUATION.findall(text))))
     fused = {path: np.mean(values, 0).prod() for path, values in paths.items()}
-    score = np.array([fused[path] for _, path, _ in blocks])
+    score = np.array([fused[path] for _, path, *_ in blocks])
     return np.convolve(np.pad(score, 1, "edge"), [0.25, 0.5, 0.25], "valid")
 
 
+def above_threshold(score: np.ndarray) -> np.ndarray:
+    return score >= min(score.mean(), score.max() / 2)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     page = Page()
@@ -104,15 +116,29 @@ def main_text(html: str | None) -> str:
     if not page.blocks:
         return ""
     score = path_scores(page.blocks)
-    content = score >= min(score.mean(), score.max() / 2)
-    # The innermost section that still holds nearly all of the content.
+    # What holds an article, or most of the page's text, does not surround it. Text inside an article
+    # counts tenfold, so that a notice longer than a short article stays outside.
     weight: dict[int, int] = defaultdict(int)
-    for (text, _, sections), chosen in zip(page.blocks, content):
+    total, wraps = 0, set()
+    for text, _, sections, around in page.blocks:
+        article = min(page.articles.intersection(sections), default=0)
+        size = len(text) * (10 if article else 1)
+        total += size
+        for n in around:
+            weight[n] += size
+        wraps.update(n for n in around if n < article)
+    wraps.update(n for n, w in weight.items() if 2 * w > total)
+    around = [set(marks) - wraps for *_, marks in page.blocks]
+    content = above_threshold(score * PENALTY ** np.array([len(marks) for marks in around]))
+    kept = set().union(*(marks for marks, chosen in zip(around, content) if chosen))
+    # The innermost section that still holds nearly all of the content.
+    size: dict[int, int] = defaultdict(int)
+    for (text, _, sections, _), chosen in zip(page.blocks, content):
         for n in sections if chosen else ():
-            weight[n] += len(text)
-    total = sum(len(text) for (text, _, _), chosen in zip(page.blocks, content) if chosen)
-    inner = max((n for n, w in weight.items() if w >= 0.9 * total), default=None)
-    return "\n".join(text for text, _, sections in page.blocks if inner is None or inner in sections)
+            size[n] += len(text)
+    most = 0.9 * sum(len(text) for (text, *_), chosen in zip(page.blocks, content) if chosen)
+    inner = max((n for n, w in size.items() if w >= most), default=None)
+    return "\n".join(text for (text, _, sections, _), marks in zip(page.blocks, around) if marks <= kept and (inner is None or inner in sections))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def step(weights: list[np.ndarray], squares: list[np.ndarray], window: np.ndarra
     dz[np.arange(len(target)), target] -= 1
     dz /= len(target)
     dh = (dz @ w2.T) * (1 - h * h)
-    de = np.zeros_like(embeddings)
-    np.add.at(de, window, (dh @ w1.T).reshape(*window.shape, WIDTH))
+    at, dx = window.ravel(), (dh @ w1.T).reshape(-1, WIDTH)
+    de = np.stack([np.bincount(at, column, len(embeddings)) for column in dx.T], 1).astype(np.float32)
     for w, s, g in zip(weights, squares, (de, x.T @ dh, dh.sum(0), h.T @ dz, dz.sum(0))):
         s += g * g
         w -= rate * g / (np.sqrt(s) + 1e-6)
@@ -109,9 +109,14 @@ def word_shares(rows: DataFrame) -> np.ndarray:
     return np.log(counts / np.bincount(of, counts)[of])
 
 
-def fit(rows: DataFrame, rounds: int = 3, every: int = 32, batch_size: int = 256, rate: float = 0.05) -> np.ndarray:
-    """Train the network: in each round every task learns from one in ``every`` words of its
-    documents, another one each time, and the copies are averaged by the words they have seen."""
+def targets(n: int, turn: int, rounds: int) -> np.ndarray:
+    """Which of ``n`` words are predicted in a round; over all rounds, each is once."""
+    return np.arange(turn, n, rounds)
+
+
+def fit(rows: DataFrame, rounds: int = 3, batch_size: int = 256, rate: float = 0.05) -> np.ndarray:
+    """Train the network: in each round every task learns from another share of the words of its
+    documents, all of them by the last round, and the copies are averaged by the words they have seen."""
     flat = starting_weights()
     for turn in range(rounds):
         shared = rows.sparkSession.sparkContext.broadcast(flat)
@@ -120,7 +125,7 @@ def fit(rows: DataFrame, rounds: int = 3, every: int = 32, batch_size: int = 256
             own = shared.value.copy()
             weights, squares, seen = parts(own), [np.full(s, 1e-4, np.float32) for s in SHAPES], 0
             for _, words, ends in groups(batches):
-                at = np.random.default_rng([turn, len(words)]).permutation(np.arange(turn, len(words), every))
+                at = np.random.default_rng([turn, len(words)]).permutation(targets(len(words), turn, rounds))
                 window = windows(words, ends)[at]
                 for i in range(0, len(at), batch_size):
                     step(weights, squares, window[i : i + batch_size], words[at[i : i + batch_size]] % CLASSES, rate)

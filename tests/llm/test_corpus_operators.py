@@ -230,9 +230,24 @@ def test_binomial_test_is_exact():
     assert quality.at_most(10, 10, 0.1) == pytest.approx(1)
 
 
+def test_training_covers_every_word(spark, monkeypatch):
+    rows = likelihood.bucketed(table(spark, [words(i, 50 + i) for i in range(20)])).toArrow().to_batches()
+    seen = []
+    monkeypatch.setattr(likelihood, "step", lambda weights, squares, window, target, rate: seen.append(len(target)))
+
+    class Local:  # runs the training function here, where its steps can be counted
+        sparkSession = spark
+
+        def mapInArrow(self, learn, schema):
+            return spark.createDataFrame([tuple(r.values()) for b in learn(iter(rows)) for r in b.slice(0, 5).to_pylist()], schema)
+
+    likelihood.fit(Local())
+    assert sum(seen) == sum(len(w) // 2 for b in rows for w in b.column("words").to_pylist())
+
+
 def test_predictable_documents_score_higher(spark):
     docs = table(spark, [words(i, 300, 5000) for i in range(60)] + ["again and again " * 100] * 20)
-    rows = {r.doc_id: r for r in likelihood.pseudo_likelihood(docs, every=2).collect()}
+    rows = {r.doc_id: r for r in likelihood.pseudo_likelihood(docs).collect()}
     assert rows[None].log_likelihood == 0 and rows[None].mean_log_likelihood is None
     assert min(rows[i].mean_log_likelihood for i in range(60, 80)) > max(rows[i].mean_log_likelihood for i in range(60))
 

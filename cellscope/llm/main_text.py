@@ -131,13 +131,9 @@ def main_text(html: str | None) -> str:
     around = [set(marks) - wraps for *_, marks in page.blocks]
     content = above_threshold(score * PENALTY ** np.array([len(marks) for marks in around]))
     kept = set().union(*(marks for marks, chosen in zip(around, content) if chosen))
-    # The innermost section that still holds nearly all of the content.
-    size: dict[int, int] = defaultdict(int)
-    for (text, _, sections, _), chosen in zip(page.blocks, content):
-        for n in sections if chosen else ():
-            size[n] += len(text)
-    most = 0.9 * sum(len(text) for (text, *_), chosen in zip(page.blocks, content) if chosen)
-    inner = max((n for n, w in size.items() if w >= most), default=None)
+    # The innermost section with all of the content, or the article around it with its title.
+    shared = set.intersection(*(set(sections) for (_, _, sections, _), chosen in zip(page.blocks, content) if chosen))
+    inner = max(shared & page.articles or shared, default=None)
     return "\n".join(text for (text, _, sections, _), marks in zip(page.blocks, around) if marks <= kept and (inner is None or inner in sections))
 
 

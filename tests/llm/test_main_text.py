@@ -19,3 +19,14 @@ AD = '<div class="ad">Buy this now.</div>'
 def test_wrappers_keep_their_article(start, end):
     lines = main_text(f"<body><nav>Home</nav>{start}{BODY}{AD}{end}<footer>Imprint.</footer></body>").split("\n")
     assert lines == [f"{i} {LONG}".strip() for i in range(6)]
+
+
+def test_title_and_short_sections_stay():
+    page = f"<body>{AD}<article><h1>Title</h1><p>Intro</p><div>{BODY * 4}</div><div><p>End. {LONG}</p></div></article></body>"
+    lines = main_text(page).split("\n")
+    assert lines[:2] == ["Title", "Intro"] and lines[-1] == f"End. {LONG}".strip() and len(lines) == 27
+
+
+def test_sections_without_an_article_all_stay():
+    lines = main_text(f"<body><div><div>{BODY * 4}</div><div><p>End. {LONG}</p></div></div></body>").split("\n")
+    assert len(lines) == 25

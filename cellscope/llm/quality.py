@@ -2,7 +2,8 @@
 
 Each rule rejects documents where a measure lies above a cutoff. Labelled documents show how many
 good ones a cutoff would reject; an exact binomial test says whether that share is small for good
-documents at large. Only cutoffs that pass may be used, one per stratum and rule.
+documents at large. Only cutoffs that pass may be used, one per stratum and rule. Each language is
+a stratum, and so are the documents without one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from cellscope.llm.words import SPACE, mix, pieces, span_hashes, text_bytes, win
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 SHOUTING = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ!"))
-STRATA = 64  # languages are hashed into so many groups, which bounds the table of cutoffs
 STEPS = 40
 
 # What is measured, as a share of 0 to 1; every rule rejects large values.
@@ -78,8 +78,7 @@ def measured(docs: DataFrame) -> DataFrame:
             found = [pa.array(x.astype(np.int64)) for x in measure(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("stratum"), *found], names=["doc_id", "stratum", *MEASURES])
 
-    stratum = F.pmod(F.xxhash64("lang"), F.lit(STRATA)).cast("int")
-    return docs.select("doc_id", "text", stratum.alias("stratum")).mapInArrow(run, "doc_id long, stratum int, " + ", ".join(f"{m} long" for m in MEASURES))
+    return docs.select("doc_id", "text", F.col("lang").alias("stratum")).mapInArrow(run, "doc_id long, stratum string, " + ", ".join(f"{m} long" for m in MEASURES))
 
 
 def at_most(rejected: int, n: int, risk: float) -> float:
@@ -125,7 +124,7 @@ def cutoffs(labelled: DataFrame, risk: float, error: float) -> DataFrame:
                 best = (int(caught[step]), (step - 1) / STEPS)
         return rows.iloc[: int(best[1] is not None)][["stratum", "rule"]].assign(cutoff=best[1])
 
-    return counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum int, rule string, cutoff double")
+    return counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff double")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
@@ -138,11 +137,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error:
     rows = stored(measured(docs), "quality")
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     found = cutoffs(rows.where(~failed_base()).join(known, "doc_id"), risk, error)
-    # A row for each of the 64 strata at most.
     limits = stored(found.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff")), "quality_cutoffs")
-    limits = limits.select("stratum", *[F.col(r).alias(f"{r}_cutoff") for r in RULES])
+    limits = limits.select(F.col("stratum").alias("_stratum"), *[F.col(r).alias(f"{r}_cutoff") for r in RULES])
     rejected = F.exists(F.array(*[share(r) > F.col(f"{r}_cutoff") for r in RULES]), lambda x: F.coalesce(x, F.lit(False)))
-    judged = rows.join(F.broadcast(limits), "stratum", "left").withColumn("base_failed", failed_base())
+    judged = rows.join(limits, F.col("stratum").eqNullSafe(F.col("_stratum")), "left").drop("_stratum").withColumn("base_failed", failed_base())
     return judged.withColumn("kept", ~F.col("base_failed") & ~rejected)
 
 

@@ -225,6 +225,15 @@ def test_quality_rules_keep_good_documents(spark):
     assert few.where("doc_id is not null and not kept").count() == 0
 
 
+def test_each_language_has_its_own_cutoffs(spark):
+    marked = lambda i: " ".join(f"{w}###" for w in words(i, 80, 9000).split())
+    docs = table(spark, [words(i, 80, 9000) if i % 5 and i < 3000 else marked(i) for i in range(3003)])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < 2000, "de").when(F.col("doc_id") >= 3000, "pl"))  # and some without
+    labels = spark.createDataFrame([(i, int(i % 5 > 0 or i >= 3000)) for i in range(3003)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(docs, labels, risk=0.04).collect()}
+    assert all(kept[i] == (i % 5 > 0 or i >= 3000) for i in range(3003))
+
+
 def test_binomial_test_is_exact():
     assert quality.at_most(0, 10, 0.1) == pytest.approx(0.9**10)
     assert quality.at_most(10, 10, 0.1) == pytest.approx(1)

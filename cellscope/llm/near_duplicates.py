@@ -1,20 +1,21 @@
 """Near-duplicate documents by an inverted join on MinHash coordinates.
 
 Every different set of shingles is posted under each coordinate of its MinHash signature. Sets
-that agree in enough coordinates are compared in full. Three things keep this linear where
+that agree in enough coordinates are compared in full. Two things keep this linear where
 thousands of documents share a passage or are copies of each other: a set is posted only under
 its rarest coordinates, as long as any partner must still share one of them (prefix and skip
-merging); each posting list links its members to one hub first; and other pairs are looked at
-only where they could still join two groups.
+merging); and the members of a posting list are compared with one hub, and with each other only
+where that hub leaves it open whether they are similar (see ``similar_sets``).
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.llm.similar_sets import grouped_documents, linked_components, set_classes, shared_elements
 from cellscope.llm.tables import read, row_key, stored
 from cellscope.llm.words import mix, pieces, shingle_sets
 
@@ -45,87 +46,27 @@ def signatures(batches):
 def shingles(batches):
     for batch in pieces(batches, "text"):
         sets = [s.astype(np.int64) for s in shingle_sets(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
-
-
-def similar(both: Column, a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of sizes ``a`` and ``b`` with ``both`` shingles in common are similar enough."""
-    return 100 * both >= percent * (a + b - both)
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "elements"])
 
 
 def rare_postings(sets: DataFrame) -> DataFrame:
     """Post each set under its rarest shared coordinates, all but ``MATCHES - 1`` of them. Two sets
-    that agree in ``MATCHES`` coordinates then meet under one at least. Returns node, key and keys (all
-    keys of the node)."""
+    that agree in ``MATCHES`` coordinates then meet under one at least. Returns key and node."""
     posted = sets.select("node", F.posexplode("signature").alias("_i", "_value")).select("node", (F.shiftleft(F.col("_i").cast("long"), 32) + F.col("_value")).alias("key"))
     shared = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     lists = posted.join(shared, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))  # 32 at most
     rare = lists.where(F.size("keys") >= MATCHES).select("node", F.expr(f"slice(keys.key, 1, size(keys) - {MATCHES - 1})").alias("keys"))
-    return rare.select("node", F.explode("keys").alias("key"), "keys")
-
-
-def components(links: DataFrame) -> DataFrame:
-    """The connected component of every node with a link: columns node and root, its smallest node.
-
-    ``links`` has columns a and b. Each round ties a node's larger neighbours and then its smaller
-    ones to the smallest, which halves distances; it ends when only stars are left."""
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
-    mark = lambda e: e.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-    before = mark(edges)
-    while before[0]:
-        ways = edges.union(edges.select("b", "a"))
-        low = ways.groupBy("a").agg(F.min("b").alias("_low")).withColumn("_low", F.least("a", "_low"))
-        large = ways.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("_low").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("_low"))
-        small = large.join(low, "a").where("b <> _low").select(F.col("b").alias("a"), F.col("_low").alias("b"))
-        edges = stored(small.union(low.select("a", "_low")).distinct(), "components")
-        now = mark(edges)
-        if now == before:
-            break
-        before = now
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose signatures agree and whose full sets are similar enough."""
-    side = lambda n: sets.select(F.col("node").alias(n), F.col("signature").alias(f"_s{n}"), F.col("shingles").alias(f"_x{n}"))
-    agree = F.aggregate(F.zip_with("_sa", "_sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    both = F.size(F.array_intersect("_xa", "_xb"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(agree >= MATCHES).where(similar(both, F.size("_xa"), F.size("_xb"), percent)).select("a", "b")
+    return rare.select(F.explode("keys").alias("key"), "node")
 
 
 def linked_sets(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Components (node, root) of the different shingle sets under similarity ``percent``."""
     candidates = rare_postings(classes.select("node", "signature")).select("node").distinct().join(classes, "node")
-    texts = docs.select(row_key("doc_id", "text").alias("key"), "text").join(candidates.select("first.key", "node"), "key").select("node", "text")
-    sets = texts.mapInArrow(shingles, "node long, shingles array<long>").join(candidates.select("node", "signature"), "node")
-    sets = stored(sets, "near_duplicate_sets")
-    # Shingles that no other candidate has can't be in common with one.
-    single = sets.select("node", F.explode("shingles").alias("_x")).groupBy("_x").agg(F.min("node").alias("node"), F.max("node").alias("_last")).where("node = _last")
-    own = single.groupBy("node").agg(F.count("*").alias("own"))
-    bound = sets.select("node", "signature", F.size("shingles").alias("size")).join(own, "node", "left").fillna(0, ["own"])
-    bound = bound.where(similar(F.col("size") - F.col("own"), F.col("size"), F.lit(0) + F.col("size") - F.col("own"), percent))
-    posted = stored(rare_postings(bound).join(bound.drop("signature"), "node"), "near_duplicate_postings")
-
-    def possible(a: str, b: str) -> Column:
-        rest = F.least(F.col(f"{a}size") - F.col(f"{a}own"), F.col(f"{b}size") - F.col(f"{b}own"))
-        return similar(rest, F.col(f"{a}size"), F.col(f"{b}size"), percent)
-
-    hubs = posted.groupBy("key").agg(F.min(F.struct("own", "node", "size")).alias("hub")).select("key", F.col("hub.node").alias("h_node"), F.col("hub.own").alias("h_own"), F.col("hub.size").alias("h_size"))
-    pair = lambda x, y: (F.greatest(x, y).alias("a"), F.least(x, y).alias("b"))
-    first = stored(posted.join(hubs, "key").where("node <> h_node").where(possible("", "h_")).select(*pair("node", "h_node")).distinct(), "near_duplicate_pairs")
-    links = stored(confirmed(first, sets, percent), "near_duplicate_links")
-    found = components(links)
-
-    # Pairs that could still join two components: under each key, from all but its largest one.
-    labelled = posted.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = labelled.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("_largest"), F.count("*").alias("_roots")).where("_roots > 1")
-    open_lists = stored(labelled.join(groups, "key").drop("_roots"), "near_duplicate_open")
-    others = open_lists.where("root <> _largest").select("key", *[F.col(c).alias(f"o_{c}") for c in ("node", "root", "own", "size", "keys")])
-    across = others.join(open_lists, "key").where("o_root <> root and (root = _largest or o_node < node)").where(possible("o_", ""))
-    once = across.where(F.array_min(F.array_intersect("o_keys", "keys")) == F.col("key"))  # a pair may share many keys
-    second = once.select(*pair("node", "o_node")).distinct().join(first, ["a", "b"], "left_anti")
-    return components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(confirmed(second, sets, percent)))
+    texts = docs.select(row_key("doc_id", "text").alias("key"), "text").join(candidates.select("first.key", "node"), "key").dropDuplicates(["key"]).select("node", "text")
+    sets = stored(texts.mapInArrow(shingles, "node long, elements array<long>"), "near_duplicate_sets")
+    sets = stored(shared_elements(sets, percent), "near_duplicate_sets")
+    lists = rare_postings(classes.select("node", "signature").join(sets.select("node"), "node"))
+    return linked_components(stored(lists, "near_duplicate_postings"), sets, percent)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -140,16 +81,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     docs = docs.select("doc_id", "text")
     rows = docs.withColumn("key", row_key("doc_id", "text"))
     rows = stored(rows.mapInArrow(signatures, "doc_id long, key long, n_shingles long, node long, signature array<int>"), "near_duplicates")
-    first = F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "key")).alias("first")
-    groups = rows.where("n_shingles > 0").groupBy("node").agg(first, F.first("signature").alias("signature"))
-    classes = stored(groups, "near_duplicate_classes")
-    found = linked_sets(docs, classes, percent)
-    named = classes.select("node", "first").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = named.groupBy("root").agg(F.min("first").alias("first"))
-    named = named.select("node", "root").join(smallest, "root").select("node", "first")
-    joined = rows.drop("signature").where("n_shingles > 0").join(named, "node")
-    alone = rows.drop("signature").where("n_shingles = 0").withColumn("first", F.struct(F.isnull("doc_id").alias("none"), "doc_id", "key"))
-    return joined.unionByName(alone).select("doc_id", "key", "n_shingles", F.col("first.doc_id").alias("component_id"), F.col("first.key").alias("first_key"))
+    classes = stored(set_classes(rows, "signature"), "near_duplicate_classes")
+    return grouped_documents(rows.drop("signature"), classes, linked_sets(docs, classes, percent))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read again: later steps start from the
     files, so what made them runs once, and a lost executor costs only its running tasks."""
+    ship_library(df.sparkSession)
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,8 +22,9 @@ from cellscope.llm.words import mix, pieces, shingle_sets
 WORDS = 3  # in a shingle
 CELL = 64  # tokens in a cell, up to twice as many
 FREQUENT = 16  # tokens in the prefixes of more sets than this are looked up in pairs
+SHARED = 4  # tokens that a similar partner has in a prefix; longer prefixes leave fewer candidates
 
-POSTINGS = "array<struct<cell: int, token: bigint, alone: boolean>>"
+POSTINGS = "array<struct<level: int, least: int, cell: int, need: int, token: bigint, key: boolean>>"
 
 
 def levels(size: int, percent: int) -> set[int]:
@@ -32,34 +33,37 @@ def levels(size: int, percent: int) -> set[int]:
     return {max(0, (n // CELL).bit_length() - 1) for n in (size, -(-size * percent // 100))}
 
 
-def prefix(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def prefix(tokens: np.ndarray, percent: int) -> list[np.ndarray]:
     """The first tokens of each cell of a sorted set, so many that any partner which is similar in that
-    cell has two of them. Returns cells, tokens and whether the token is the only one in its cell."""
+    cell shares ``SHARED`` of them, or all that the cell asks for. The columns of POSTINGS: the level,
+    tokens of the level's prefixes that others must have, the cell, tokens of the cell that others must
+    have, the token, and whether it is among those that hold the first two common ones."""
     parts = []
     for level in levels(len(tokens), percent):
         cells = (tokens >> np.uint64(63 - level) >> np.uint64(1)).astype(np.int64)
         starts = np.flatnonzero(np.diff(cells, prepend=-1))
         sizes = np.diff(starts, append=len(tokens))
-        keep = sizes + sizes * -percent // 100 + 2
-        position = np.arange(len(tokens)) - np.repeat(starts, sizes)
-        first = position < np.repeat(keep, sizes)
-        parts.append((cells[first] + (1 << level), tokens[first], np.repeat(sizes == 1, sizes)[first]))
-    return tuple(np.concatenate(x) for x in zip(*parts))
+        common = -(sizes * -percent // 100)
+        spread = lambda x: np.repeat(x, sizes)
+        position = np.arange(len(tokens)) - spread(starts)
+        first = position < spread(sizes - common + SHARED)
+        least = first.sum() - len(tokens) * (100 - percent) // 100
+        same = lambda x: np.full(first.sum(), x)
+        parts.append([same(level), same(least), cells[first] + (1 << level), spread(np.minimum(common, SHARED))[first], tokens[first], (position < spread(sizes - common + 2))[first]])
+    return [np.concatenate(x) for x in zip(*parts)]
 
 
 def set_prefixes(percent: int):
     def run(batches):
-        """Per document: the size of its set, a hash of the set and the prefix of its tokens."""
+        """Per document: the size of its set, a hash of the set and the prefixes of its cells."""
         for batch in pieces(batches, "text"):
             sets = shingle_sets(batch.column("text"), WORDS)
-            found = [prefix(s, percent) if len(s) else (s, s, s) for s in sets]
+            found = [prefix(s, percent) if len(s) else [s] * 6 for s in sets]
             ends = pa.array(np.cumsum([0] + [len(f[0]) for f in found]), pa.int32())
-            cells, tokens, alone = (np.concatenate(x) for x in zip(*found))
-            fields = [pa.array(cells.astype(np.int32)), pa.array(tokens.astype(np.int64)), pa.array(alone.astype(bool))]
-            postings = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, ["cell", "token", "alone"]))
-            nodes = [mix(s).sum(dtype=np.uint64) for s in sets]
-            nodes = pa.array(mix(np.array(nodes, np.uint64)).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array([len(s) for s in sets], pa.int64()), nodes, postings], names=["doc_id", "key", "n_shingles", "node", "postings"])
+            fields = [pa.array(np.concatenate(x).astype(kind)) for x, kind in zip(zip(*found), ("i4", "i4", "i4", "i4", "i8", "?"))]
+            postings = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, ["level", "least", "cell", "need", "token", "key"]))
+            nodes = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array([len(s) for s in sets], pa.int64()), pa.array(mix(nodes).astype(np.int64)), postings], names=["doc_id", "key", "n_shingles", "node", "postings"])
 
     return run
 
@@ -71,13 +75,19 @@ def shingles(batches):
 
 
 def candidate_lists(classes: DataFrame) -> DataFrame:
-    """Lists (key, node) of sets that share a rare token, or two frequent ones, of one cell."""
+    """Lists (key, node) of sets that share a rare token, or two frequent ones, of one cell. Sets and
+    cells with too many tokens that no other set has can't have a partner and are left out."""
     posted = classes.select("node", F.explode("postings").alias("_p")).select("node", "_p.*")
     shared = posted.groupBy("cell", "token").agg(F.count("*").alias("_n")).where("_n > 1")
-    posted = stored(posted.join(shared, ["cell", "token"]), "jaccard_tokens")
-    single = F.col("alone") | (F.col("_n") <= FREQUENT)
-    rare = posted.where(single).select(F.xxhash64("cell", "token").alias("key"), "node")
-    frequent = posted.where(~single).groupBy("node", "cell").agg(F.sort_array(F.collect_list("token")).alias("_t"))  # a cell's prefix at most
+    known = posted.join(shared, ["cell", "token"])
+    # A set's own tokens: at most its prefixes.
+    sets = known.groupBy("node", "level").agg(F.max("least").alias("_least"), F.collect_list(F.struct("cell", "need", "token", "key", "_n")).alias("_p")).where("size(_p) >= _least")
+    cells = sets.select("node", "level", F.explode("_p").alias("_p")).select("node", "level", "_p.*").groupBy("node", "level", "cell", "need")
+    cells = cells.agg(F.count("*").alias("_shared"), F.sort_array(F.collect_list(F.when(F.col("key"), F.struct("token", "_n")))).alias("_t")).where("_shared >= need")
+    cells = stored(cells.select("node", "cell", "need", "_t"), "jaccard_cells")
+    is_rare = lambda t: (F.col("need") == 1) | (t["_n"] <= FREQUENT)
+    rare = cells.select("node", "cell", F.explode(F.filter("_t", is_rare)).alias("_a")).select(F.xxhash64("cell", "_a.token").alias("key"), "node")
+    frequent = cells.select("node", "cell", F.filter("_t", lambda t: ~is_rare(t))["token"].alias("_t"))
     pairs = frequent.select("node", "cell", "_t", F.posexplode("_t").alias("_i", "_a"))
     pairs = pairs.select("node", "cell", "_a", F.explode(F.slice("_t", F.col("_i") + 2, F.size("_t"))).alias("_b"))
     lists = rare.union(pairs.select(F.xxhash64("cell", "_a", "_b").alias("key"), "node"))

@@ -89,12 +89,12 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_bl
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def whole_vectors(embeddings: DataFrame, scale: int = 64) -> DataFrame:
-    """vec_id and vector: each component x as floor(scale * x). Vectors that are null or hold a null,
-    infinite or undefined component are left out."""
+def whole_vectors(embeddings: DataFrame, scale: int = 64, *more: str) -> DataFrame:
+    """vec_id, vector (each component x as floor(scale * x)) and the columns ``more``. Vectors that are
+    null or hold a null, infinite or undefined component are left out."""
     doubles = F.transform("embedding", lambda x: x.cast("double"))
     finite = F.forall(doubles, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return embeddings.where(finite).select("vec_id", F.transform(doubles, lambda x: F.floor(x * scale)).alias("vector"))
+    return embeddings.where(finite).select("vec_id", F.transform(doubles, lambda x: F.floor(x * scale)).alias("vector"), *more)
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

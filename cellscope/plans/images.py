@@ -12,6 +12,7 @@ from cellscope.operators import labels as L
 from cellscope.operators import prepare as P
 from cellscope.plans.common import tables, write_table
 from cellscope.plans.labels import CURRENT_CELLS_CTE, CURRENT_EXTRA_CTE
+from cellscope.sources.image_folder import read_images, unreadable_files
 
 # ---------------------------------------------------------------------------------------------
 # Reference SQL
@@ -397,3 +398,10 @@ def augment_images(spark: SparkSession, root: str, epochs: int = 2, seed: int =
     return augment(table.where(F.col("split") == "train"), epochs, seed).select(
         "epoch", "instance_id", "angle", "shift_x", "shift_y", "brightness", "features"
     )
+
+
+def read_image_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Scan a folder tree of image files once: the readable images as clean RGB rows and the files that
+    can't be read, both written."""
+    images = write_table(read_images(spark, folder), "folder_images")
+    return images, write_table(unreadable_files(spark, folder, images), "unreadable_images")

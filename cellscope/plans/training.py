@@ -67,10 +67,10 @@ def store_fit(spark: SparkSession, result: FitResult, label_col: str, job: str)
     return folder
 
 
-def fit_classifier(rows: DataFrame, cfg: TrainConfig, job: str, initial: Model | None = None) -> Model:
+def fit_classifier(rows: DataFrame, cfg: TrainConfig, job: str, initial: Model | None = None, shards: int = 1) -> Model:
     """Fit a classifier with early stopping, write it with its history, and return the best epoch's model."""
     units = initial.getLayers()[1] if initial else TEXTURE_UNITS
-    result = fit(rows, cfg.label_col, cfg.n_classes, units, cfg.max_epochs, cfg.patience, initial=initial)
+    result = fit(rows, cfg.label_col, cfg.n_classes, units, cfg.max_epochs, cfg.patience, initial=initial, shards=shards)
     store_fit(rows.sparkSession, result, cfg.label_col, job)
     return result.best
 
@@ -98,6 +98,19 @@ def train_cancer_classifier(spark: SparkSession, root: str) -> DataFrame:
     return train_classifier(spark, root, CANCER_CONFIG)
 
 
+def train_cell_type_classifier_sharded(spark: SparkSession, root: str, shards: int = 4) -> DataFrame:
+    """The cell-type classifier trained on all train rows together and again on ``shards`` disjoint parts
+    side by side, to see what averaging costs: both models' predictions for every test cell."""
+    if shards < 2:
+        raise ValueError("shards must be 2 at least")
+    cfg = train_config(spark, root, CELL_TYPE_CONFIG)
+    table = write_table(labelled_textures(spark, root).drop("pixels"), "sharded_training_cells", ["split"])
+    single = test_predictions(table, fit_classifier(table, cfg, "single_training"), cfg.label_col)
+    sharded = test_predictions(table, fit_classifier(table, cfg, "sharded_training", shards=shards), cfg.label_col)
+    return single.select("instance_id", "actual", F.col("predicted").alias("predicted_single")).join(
+        sharded.select("instance_id", F.col("predicted").alias("predicted_sharded")), "instance_id")
+
+
 def train_mlp_baseline(spark: SparkSession, root: str, task: str = "cellType") -> DataFrame:
     """The one-hidden-layer baseline over raw pixels (2,187 -> 256 -> K): accuracy per split and
     parameter count."""

@@ -2,16 +2,22 @@
 
 An epoch is one ``fit`` of a few full-batch L-BFGS steps that starts from the weights of the epoch
 before, so validation rows can stop the training and a saved model can be trained further. The
-method is the same for every table size: Spark sums the gradient over all partitions.
+method is the same for every table size: Spark sums the gradient over all partitions. With shards,
+each shard's rows train a copy of the epoch's first weights side by side, and the mean of their
+weights goes on.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel as Model
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -21,7 +27,8 @@ from cellscope.session import run_dir
 
 # L-BFGS steps in one epoch.
 STEPS = 10
-# An epoch that lowers the train loss by a smaller share than this ends the changes to the weights.
+# Once an epoch lowers the train loss by a smaller share than this, later ones take one plain gradient
+# step: near an optimum, L-BFGS spends many passes over the rows on searches that find no better one.
 CONVERGED = 0.001
 HISTORY_SCHEMA = "epoch int, loss double, val_loss double, accuracy double, val_accuracy double"
 
@@ -41,16 +48,25 @@ class FitResult:
         return self.history[self.best_epoch - 1][4]
 
 
-def training_rows(rows: DataFrame, label_col: str, parts: int) -> DataFrame:
+def training_rows(rows: DataFrame, label_col: str, parts: int, shards: int = 1) -> list[DataFrame]:
     """Train and validation rows of ``rows`` (``instance_id``, ``split``, ``features``) as labelled
-    vectors, written and read back. They are laid out by id over at least ``parts`` partitions, so the
-    order of the input does not matter."""
+    vectors, written and read back by shard; a hash of the id deals them out. Each shard is laid out by
+    id over at least ``parts`` partitions, so the order of the input does not matter."""
     path = run_dir(rows.sparkSession, "training_rows")
-    rows.where(F.col("split").isin("train", "validation") & F.col("features").isNotNull()).select(
+    labelled = rows.where(F.col("split").isin("train", "validation") & F.col("features").isNotNull()).select(
         "instance_id", "split", F.col(label_col).cast("double").alias("label"), array_to_vector("features").alias("features"),
-    ).write.parquet(path)
-    written = rows.sparkSession.read.parquet(path)
-    return written.repartition(max(parts, written.rdd.getNumPartitions()), "instance_id").sortWithinPartitions("instance_id")
+        F.pmod(F.xxhash64("instance_id"), F.lit(shards)).cast("int").alias("shard"),
+    )
+    labelled.write.partitionBy("shard").parquet(path)
+    written = rows.sparkSession.read.schema(labelled.schema).parquet(path)
+    shard = lambda i: written.where(F.col("shard") == i).drop("shard")
+    return [s.repartition(max(parts, s.rdd.getNumPartitions()), "instance_id").sortWithinPartitions("instance_id")
+            for s in map(shard, range(shards))]
+
+
+def mean_weights(models: list[Model], rows: list[int]) -> DenseVector:
+    """Mean of the models' weights, each counted by the rows it was trained on."""
+    return DenseVector(sum(n * m.weights.toArray() for m, n in zip(models, rows)) / sum(rows))
 
 
 def score(rows: DataFrame, model: Model) -> DataFrame:
@@ -75,30 +91,43 @@ def evaluate(rows: DataFrame, model: Model) -> dict[str, tuple[float, float]]:
 
 
 def fit(rows: DataFrame, label_col: str, n_classes: int, hidden: int, max_epochs: int, patience: int | None,
-        seed: int = 42, initial: Model | None = None, steps: int = STEPS, parts: int = 1) -> FitResult:
+        seed: int = 42, initial: Model | None = None, steps: int = STEPS, parts: int = 1, shards: int = 1) -> FitResult:
     """Train one hidden layer of ``hidden`` units on the train rows of ``rows``.
 
     Training ends ``patience`` epochs after the last strict improvement of the validation accuracy,
-    or after ``max_epochs``. Once the train loss has converged the model stays as it is, and the epochs
-    left until then repeat its figures. ``initial`` gives the first weights; without it they are drawn from
+    or after ``max_epochs``. ``initial`` gives the first weights; without it they are drawn from
     ``seed``. The rows are spread over at least ``parts`` partitions, which pays when they are wide
-    but few. Without a train row there is nothing to fit and a ValueError is raised.
+    but few. With several ``shards``, every train row belongs to one of them; in each epoch the shards
+    are trained at the same time, and one model takes the mean of their weights. Without a train row
+    there is nothing to fit and a ValueError is raised.
     """
-    data = training_rows(rows, label_col, parts).persist(StorageLevel.MEMORY_AND_DISK)
-    train = data.where(F.col("split") == "train")
-    first = train.select("features").first()
-    if first is None:
+    split = [s.persist(StorageLevel.MEMORY_AND_DISK) for s in training_rows(rows, label_col, parts, shards)]
+    data = reduce(DataFrame.unionByName, split)
+    sizes = [s.where(F.col("split") == "train").count() for s in split]
+    train = [s.where(F.col("split") == "train") for s, n in zip(split, sizes) if n]
+    sizes = [n for n in sizes if n]
+    if not train:
         raise ValueError("no rows to train on")
-    trainer = MultilayerPerceptronClassifier(layers=[first.features.size, hidden, n_classes], maxIter=steps, seed=seed)
-    model, best, best_epoch, history, settled = initial, None, 0, [], False
+    layers = [train[0].select("features").first().features.size, hidden, n_classes]
+
+    def run(data: DataFrame, weights, steps: int) -> Model:
+        trainer = MultilayerPerceptronClassifier(layers=layers, maxIter=steps, seed=seed, solver=solver)
+        return (trainer.setInitialWeights(weights) if weights is not None else trainer).fit(data)
+
+    def next_model(weights, steps: int) -> Model:
+        if len(train) == 1:
+            return run(train[0], weights, steps)
+        with ThreadPoolExecutor(len(train)) as pool:
+            fitted = list(pool.map(inheritable_thread_target(rows.sparkSession)(lambda t: run(t, weights, steps)), train))
+        return run(train[0], mean_weights(fitted, sizes), 0)  # without a step: a model of these weights
+
+    model, best, best_epoch, history, solver = initial, None, 0, [], "l-bfgs"
     for epoch in range(1, max_epochs + 1):
-        if not settled:
-            if model is not None:
-                trainer.setInitialWeights(model.weights)
-            model = trainer.fit(train)
-            found = evaluate(data, model)
-            settled = bool(history) and found["train"][0] > history[-1][1] * (1 - CONVERGED)
+        model = next_model(model.weights if model is not None else None, steps)
+        found = evaluate(data, model)
         loss, accuracy = found["train"]
+        if history and loss > history[-1][1] * (1 - CONVERGED):
+            solver, steps = "gd", 1
         val_loss, val_accuracy = found.get("validation", (None, None))
         history.append((epoch, loss, val_loss, accuracy, val_accuracy))
         top = history[best_epoch - 1][4] if best_epoch else None
@@ -106,5 +135,6 @@ def fit(rows: DataFrame, label_col: str, n_classes: int, hidden: int, max_epochs
             best, best_epoch = model, epoch
         if patience is not None and epoch - best_epoch >= patience:
             break
-    data.unpersist()
+    for s in split:
+        s.unpersist()
     return FitResult(best, model, best_epoch, history)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellscope.operators.history import early_stop
 from cellscope.plans.training import texture_features
 from cellscope.training.configs import TrainConfig, load_config
-from cellscope.training.perceptron import Model, fit, score
+from cellscope.training.perceptron import Model, fit, mean_weights, score
 from cellscope.training.search import best_trial, search_units
 
 
@@ -74,3 +74,19 @@ def test_only_plain_dense_configurations_load(spark):
     for config_id in (2, 3, 9):
         with pytest.raises(ValueError):
             load_config(configs, config_id)
+
+
+def test_shards_train_one_model_on_all_rows(spark):
+    """Shards of 240 cells, one of them without any, give a model about as good as undivided training."""
+    cells = synthetic_cells(spark)
+    together = fit(cells, "cell_type", 2, 8, max_epochs=6, patience=None)
+    apart = fit(cells.repartition(5), "cell_type", 2, 8, max_epochs=6, patience=None, shards=3)
+    assert len(apart.history) == 6 and apart.best_val_accuracy >= together.best_val_accuracy - 0.05
+    few = cells.where("instance_id < 5")
+    assert len(fit(few, "cell_type", 2, 4, max_epochs=2, patience=None, shards=16).history) == 2
+
+
+def test_mean_weights_count_rows(spark):
+    cells = synthetic_cells(spark, n=40)
+    a, b = (fit(cells, "cell_type", 2, 2, max_epochs=n, patience=None).last for n in (1, 2))
+    assert np.allclose(mean_weights([a, b], [1, 3]).toArray(), (a.weights.toArray() + 3 * b.weights.toArray()) / 4)

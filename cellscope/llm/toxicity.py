@@ -87,11 +87,11 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 8000, features: int =
             found = np.unique(np.concatenate([(np.searchsorted(s, np.arange(len(b)), "right") - 1) * BUCKETS + b for b, s in ngrams(batch.column("text").to_pylist())]))
             for label in (0, 1):
                 held[label] += np.bincount((found % BUCKETS)[toxic[np.minimum(found // BUCKETS, len(toxic) - 1)] == label], minlength=BUCKETS)
-        some = np.flatnonzero(held.sum(0) > 1)
+        some = np.flatnonzero(held.sum(0))
         for part in np.array_split(some, len(some) // 50_000 + 1):
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(held[0, part]), pa.array(held[1, part])], names=["bucket", "clean", "toxic"])
 
-    held = rows.repartition(8).mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    held = rows.repartition(8).mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic > 1")
     share = lambda c, n: (F.col(c) + 0.5) / (n + 1.0)
     ratio = F.log(share("toxic", weight[1][1]) / share("clean", weight[0][1]))
     gain = F.abs(ratio) * F.abs(share("toxic", weight[1][1]) - share("clean", weight[0][1]))

@@ -7,6 +7,8 @@ folders of the shared directory.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,6 +113,34 @@ def train_cell_type_classifier_sharded(spark: SparkSession, root: str, shards: i
         sharded.select("instance_id", F.col("predicted").alias("predicted_sharded")), "instance_id")
 
 
+def fresh_copies(cells: DataFrame, label_col: str, seed: int) -> Callable[[int], DataFrame]:
+    """For each epoch, one random copy of every cell of ``cells``, fixed by ``seed``, epoch and cell."""
+    def copies(epoch: int) -> DataFrame:
+        drawn = augment(cells, epoch, seed, first_epoch=epoch)
+        return drawn.select("instance_id", label_col, PX.texture(F.col("features")).alias("features"))
+
+    return copies
+
+
+def augmentation_report(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Whether augmentation narrows the gap between train and test: the cell-type classifier trained on
+    plain images and on copies drawn anew in every epoch, with rows, accuracy and weighted F1 of each
+    split's plain images and the epochs trained."""
+    cfg = train_config(spark, root, CELL_TYPE_CONFIG)
+    table = write_table(labelled_textures(spark, root), "augmentation_cells", ["split"])
+    cells = table.where(F.col("split") == "train").select("instance_id", cfg.label_col, "pixels")
+    reports = []
+    for name, redrawn in (("plain", None), ("augmented", fresh_copies(cells, cfg.label_col, seed))):
+        result = fit(table, cfg.label_col, cfg.n_classes, TEXTURE_UNITS, cfg.max_epochs, cfg.patience, seed, redrawn=redrawn)
+        store_fit(spark, result, cfg.label_col, f"{name}_training")
+        scored = score(table, result.best).withColumnRenamed(cfg.label_col, "actual")
+        counts = E.confusion_counts(scored, ["split"])
+        weighted = E.report_averages(E.per_class_report(counts, ["split"]), ["split"]).where("average = 'weighted'")
+        reports.append(E.accuracy(counts, ["split"]).join(weighted.select("split", F.col("f1").alias("weighted_f1")), "split").select(
+            F.lit(name).alias("training"), "split", "rows", "accuracy", "weighted_f1", F.lit(len(result.history)).alias("epochs")))
+    return write_table(reports[0].unionByName(reports[1]), "augmentation_report")
+
+
 def train_mlp_baseline(spark: SparkSession, root: str, task: str = "cellType") -> DataFrame:
     """The one-hidden-layer baseline over raw pixels (2,187 -> 256 -> K): accuracy per split and
     parameter count."""

@@ -9,6 +9,7 @@ weights goes on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -64,6 +65,11 @@ def training_rows(rows: DataFrame, label_col: str, parts: int, shards: int = 1)
             for s in map(shard, range(shards))]
 
 
+def vectors(rows: DataFrame, label_col: str) -> DataFrame:
+    """``label`` and ``features`` of ``rows`` as Spark ML takes them."""
+    return rows.select(F.col(label_col).cast("double").alias("label"), array_to_vector("features").alias("features"))
+
+
 def mean_weights(models: list[Model], rows: list[int]) -> DenseVector:
     """Mean of the models' weights, each counted by the rows it was trained on."""
     return DenseVector(sum(n * m.weights.toArray() for m, n in zip(models, rows)) / sum(rows))
@@ -91,15 +97,18 @@ def evaluate(rows: DataFrame, model: Model) -> dict[str, tuple[float, float]]:
 
 
 def fit(rows: DataFrame, label_col: str, n_classes: int, hidden: int, max_epochs: int, patience: int | None,
-        seed: int = 42, initial: Model | None = None, steps: int = STEPS, parts: int = 1, shards: int = 1) -> FitResult:
+        seed: int = 42, initial: Model | None = None, steps: int = STEPS, parts: int = 1, shards: int = 1,
+        redrawn: Callable[[int], DataFrame] | None = None) -> FitResult:
     """Train one hidden layer of ``hidden`` units on the train rows of ``rows``.
 
     Training ends ``patience`` epochs after the last strict improvement of the validation accuracy,
     or after ``max_epochs``. ``initial`` gives the first weights; without it they are drawn from
     ``seed``. The rows are spread over at least ``parts`` partitions, which pays when they are wide
     but few. With several ``shards``, every train row belongs to one of them; in each epoch the shards
-    are trained at the same time, and one model takes the mean of their weights. Without a train row
-    there is nothing to fit and a ValueError is raised.
+    are trained at the same time, and one model takes the mean of their weights. ``redrawn`` gives the
+    rows that an epoch trains on in place of the train rows, such as copies drawn for that epoch; the
+    history still measures the train rows as they are. Without a train row there is nothing to fit and a
+    ValueError is raised.
     """
     split = [s.persist(StorageLevel.MEMORY_AND_DISK) for s in training_rows(rows, label_col, parts, shards)]
     data = reduce(DataFrame.unionByName, split)
@@ -114,7 +123,9 @@ def fit(rows: DataFrame, label_col: str, n_classes: int, hidden: int, max_epochs
         trainer = MultilayerPerceptronClassifier(layers=layers, maxIter=steps, seed=seed, solver=solver)
         return (trainer.setInitialWeights(weights) if weights is not None else trainer).fit(data)
 
-    def next_model(weights, steps: int) -> Model:
+    def next_model(epoch: int, weights, steps: int) -> Model:
+        if redrawn:
+            return run(vectors(redrawn(epoch), label_col), weights, steps)
         if len(train) == 1:
             return run(train[0], weights, steps)
         with ThreadPoolExecutor(len(train)) as pool:
@@ -123,10 +134,10 @@ def fit(rows: DataFrame, label_col: str, n_classes: int, hidden: int, max_epochs
 
     model, best, best_epoch, history, solver = initial, None, 0, [], "l-bfgs"
     for epoch in range(1, max_epochs + 1):
-        model = next_model(model.weights if model is not None else None, steps)
+        model = next_model(epoch, model.weights if model is not None else None, steps)
         found = evaluate(data, model)
         loss, accuracy = found["train"]
-        if history and loss > history[-1][1] * (1 - CONVERGED):
+        if history and not redrawn and loss > history[-1][1] * (1 - CONVERGED):
             solver, steps = "gd", 1
         val_loss, val_accuracy = found.get("validation", (None, None))
         history.append((epoch, loss, val_loss, accuracy, val_accuracy))

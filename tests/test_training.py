@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellscope.operators.history import early_stop
-from cellscope.plans.training import texture_features
+from cellscope.plans.training import fresh_copies, texture_features
 from cellscope.training.configs import TrainConfig, load_config
 from cellscope.training.perceptron import Model, fit, mean_weights, score
 from cellscope.training.search import best_trial, search_units
@@ -90,3 +90,14 @@ def test_mean_weights_count_rows(spark):
     cells = synthetic_cells(spark, n=40)
     a, b = (fit(cells, "cell_type", 2, 2, max_epochs=n, patience=None).last for n in (1, 2))
     assert np.allclose(mean_weights([a, b], [1, 3]).toArray(), (a.weights.toArray() + 3 * b.weights.toArray()) / 4)
+
+
+def test_every_epoch_trains_on_its_own_copies(spark):
+    cells = synthetic_cells(spark, n=100)
+    copies = fresh_copies(cells.where("split = 'train'"), "cell_type", seed=7)
+    one, two, again = ({r.instance_id: r.features for r in copies(e).collect()} for e in (1, 2, 1))
+    assert one == again and all(one[i] != two[i] for i in one)
+    asked = []
+    result = fit(cells, "cell_type", 2, 8, 5, None, redrawn=lambda epoch: asked.append(epoch) or copies(epoch))
+    assert asked == [1, 2, 3, 4, 5] == [h[0] for h in result.history]
+    assert result.best_val_accuracy >= 0.8

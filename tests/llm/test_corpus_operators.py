@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cellscope.llm import likelihood, mixing, near_duplicates, nearest, packing, personal_data, quality, toxicity
+from cellscope.llm import likelihood, mixing, near_duplicates, nearest, packing, personal_data, quality, similar_sets, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, key string, score double"
 
@@ -137,7 +137,7 @@ def near(text: str | None) -> set:
 
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 90), (5, 5)], "a long, b long")
-    found = {r.node: r.root for r in near_duplicates.components(links).collect()}
+    found = {r.node: r.root for r in similar_sets.components(links).collect()}
     assert found == {i: 0 for i in range(61)} | {100: 90, 90: 90}
 
 

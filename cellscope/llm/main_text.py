@@ -5,6 +5,8 @@ texts with punctuation, menus and notices short ones without. Each path's mean t
 mean punctuation are fused into one score, smoothed over the page, and held against a threshold
 from the page itself. The part of the page that holds the nodes above it is its main text. Forms and
 elements named like a sidebar or an advertisement score low, and are left out unless they hold content.
+Inside an article, names that prose may have too, as a section about sharing, lower no score: there the
+text's own path decides.
 """
 
 from __future__ import annotations
@@ -27,18 +29,22 @@ SECTIONS = set("html body main article section div td center".split())
 # Words in class, id or role that mark what often surrounds an article, and how much less it scores.
 PENALTY = 0.01
 AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+# Of these, the ones that a section of an article may be named for.
+TOPICS = re.compile(r"menu|shar(?:e|ing)|social|toolbar|widget", re.I)
+HEADING = re.compile(r"/h[1-6](?:/|$)")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
 
 
 class Page(HTMLParser):
     """Collects a page's text blocks: each with its text, its path, the open sections around it and the
-    open elements that look like surroundings."""
+    open elements that look like surroundings. ``topics`` are the latter whose names prose may have too."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool, bool]] = []  # tag, number, whether its text counts, whether it looks like surroundings
         self.blocks: list[tuple[str, str, tuple[int, ...], tuple[int, ...]]] = []
         self.articles: set[int] = set()
+        self.topics: set[int] = set()
         self.text: list[str] = []
         self.count = 0
 
@@ -62,8 +68,11 @@ class Page(HTMLParser):
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs) or tag == "header" and not any(t in ("article", "main") for t, *_ in self.open)
         shown = (not self.open or self.open[-1][2]) and tag not in NEVER and not hidden
-        around = tag == "form" or tag not in ("html", "body", "article", "main") and bool(AROUND.search(names))
+        words = [] if tag in ("html", "body", "article", "main") else [m.strip(" _-") for m in AROUND.findall(names)]
+        around = tag == "form" or bool(words)
         self.count += 1
+        if words and tag != "form" and all(map(TOPICS.fullmatch, words)) and any(t in ("article", "main") for t, *_ in self.open):
+            self.topics.add(self.count)
         if tag in ("article", "main"):
             self.articles.add(self.count)
         self.open.append((tag, self.count, shown, around))
@@ -92,15 +101,15 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
-def path_scores(blocks: list[tuple[str, str, tuple[int, ...], tuple[int, ...]]]) -> np.ndarray:
-    """Score of each block: its path's mean length times its mean punctuation, smoothed over the
-    neighbouring blocks."""
+def path_scores(blocks: list[tuple[str, str, tuple[int, ...], tuple[int, ...]]]) -> tuple[np.ndarray, np.ndarray]:
+    """Score of each block: its path's mean length times its mean punctuation. Then the same, smoothed
+    over the neighbouring blocks."""
     paths = defaultdict(list)
     for text, path, *_ in blocks:
         paths[path].append((len(text), 1 + len(PUNCTUATION.findall(text))))
     fused = {path: np.mean(values, 0).prod() for path, values in paths.items()}
     score = np.array([fused[path] for _, path, *_ in blocks])
-    return np.convolve(np.pad(score, 1, "edge"), [0.25, 0.5, 0.25], "valid")
+    return score, np.convolve(np.pad(score, 1, "edge"), [0.25, 0.5, 0.25], "valid")
 
 
 def above_threshold(score: np.ndarray) -> np.ndarray:
@@ -115,7 +124,7 @@ def main_text(html: str | None) -> str:
     page.end_block()
     if not page.blocks:
         return ""
-    score = path_scores(page.blocks)
+    own, score = path_scores(page.blocks)
     # What holds an article, or most of the page's text, does not surround it. Text inside an article
     # counts tenfold, so that a notice longer than a short article stays outside.
     weight: dict[int, int] = defaultdict(int)
@@ -129,12 +138,22 @@ def main_text(html: str | None) -> str:
         wraps.update(n for n in around if n < article)
     wraps.update(n for n, w in weight.items() if 2 * w > total)
     around = [set(marks) - wraps for *_, marks in page.blocks]
-    content = above_threshold(score * PENALTY ** np.array([len(marks) for marks in around]))
+    score = np.where([bool(marks & page.topics) for marks in around], np.minimum(own, score), score)
+    content = above_threshold(score * PENALTY ** np.array([len(marks - page.topics) for marks in around]))
     kept = set().union(*(marks for marks, chosen in zip(around, content) if chosen))
     # The innermost section with all of the content, or the article around it with its title.
     shared = set.intersection(*(set(sections) for (_, _, sections, _), chosen in zip(page.blocks, content) if chosen))
-    inner = max(shared & page.articles or shared, default=None)
-    return "\n".join(text for (text, _, sections, _), marks in zip(page.blocks, around) if marks <= kept and (inner is None or inner in sections))
+    articles = shared & page.articles
+    inner = max(articles or shared, default=None)
+    lines, begun = [], False
+    for (text, path, sections, _), marks in zip(page.blocks, around):
+        inside = inner is None or inner in sections
+        begun = begun or inside
+        # Headings between the outermost article or main element and this one are its titles too.
+        title = not begun and HEADING.search(path) and page.articles.intersection(sections) and page.articles.intersection(sections) <= articles
+        if (inside or title) and marks <= kept:
+            lines.append(text)
+    return "\n".join(lines)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

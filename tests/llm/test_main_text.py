@@ -30,3 +30,17 @@ def test_title_and_short_sections_stay():
 def test_sections_without_an_article_all_stay():
     lines = main_text(f"<body><div><div>{BODY * 4}</div><div><p>End. {LONG}</p></div></div></body>").split("\n")
     assert len(lines) == 25
+
+
+def test_title_beside_the_article_stays():
+    page = f"<body><h2>Site</h2><main><h1>Title</h1><article>{BODY}</article><h2>More</h2><article><h3>Other</h3></article></main></body>"
+    lines = main_text(page).split("\n")
+    assert lines[0] == "Title" and lines[-1] == f"5 {LONG}".strip() and len(lines) == 7
+
+
+@pytest.mark.parametrize("name", ["share", "social", "section widget"])
+def test_prose_in_oddly_named_sections_stays(name):
+    buttons = '<div class="share"><span>Share</span> <span>Like</span></div>'
+    page = f'<body><article>{BODY}{buttons}<section class="{name}"><p>Why we share. {LONG}</p></section>{AD}</article></body>'
+    lines = main_text(page).split("\n")
+    assert lines == [*(f"{i} {LONG}".strip() for i in range(6)), f"Why we share. {LONG}".strip()]

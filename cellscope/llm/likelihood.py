@@ -2,8 +2,8 @@
 
 The network sees the words on both sides of a masked one and predicts it. The sum of the log
 probabilities of all its words scores a document. Words fall into hashed buckets, and buckets into
-classes: the network gives the class's probability from the window, and counts over the whole
-corpus give the word's share of its class.
+classes: from the window, the network predicts the class first and then the bucket within its class,
+for which every bucket of the corpus has a vector of its own and starts from its count.
 
 Every task trains a copy on its own part of the corpus; the copies are averaged after each round.
 """
@@ -20,6 +20,7 @@ from cellscope.llm.words import pieces, span_hashes, text_bytes, word_spans
 
 BUCKETS, CONTEXTS, CLASSES = 1 << 16, 1 << 10, 1 << 8
 SIDE, WIDTH, HIDDEN = 2, 16, 32
+CHUNK = 1 << 15  # words whose buckets are told apart at once
 OFFSETS = [o for o in range(-SIDE, SIDE + 1) if o]
 SHAPES = [(CONTEXTS + 1, WIDTH), (len(OFFSETS) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
 
@@ -46,29 +47,86 @@ def windows(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return out
 
 
-def predict(weights: list[np.ndarray], window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The network's input, hidden layer and log probabilities of all classes."""
-    embeddings, w1, b1, w2, b2 = weights
+def hidden(weights: list[np.ndarray], window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The network's input and hidden layer."""
+    embeddings, w1, b1, *_ = weights
     x = embeddings[window].reshape(len(window), -1)
-    h = np.tanh(x @ w1 + b1)
-    z = h @ w2 + b2
+    return x, np.tanh(x @ w1 + b1)
+
+
+def log_share(z: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log softmax of each row at its target; ``z`` is used up."""
+    z -= z.max(1, keepdims=True)
+    own = z[np.arange(len(z)), target]
+    return own - np.log(np.exp(z, out=z).sum(1))
+
+
+def error(z: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Softmax of each row less 1 at its target, over the number of rows; ``z`` is used up."""
     z -= z.max(1, keepdims=True)
-    return x, h, z - np.log(np.exp(z).sum(1, keepdims=True))
+    np.exp(z, out=z)
+    z /= z.sum(1, keepdims=True) * len(z)
+    z[np.arange(len(z)), target] -= 1 / len(z)
+    return z
+
+
+class Vocabulary:
+    """The buckets that occur in a corpus, ordered by class: ``place`` of each bucket, the ``logs`` of
+    their counts, and the ``edges`` between classes."""
+
+    def __init__(self, counts: np.ndarray):
+        found = np.flatnonzero(counts)
+        found = found[np.argsort(found % CLASSES, kind="stable")]
+        self.place = np.zeros(BUCKETS, np.int64)
+        self.place[found] = np.arange(len(found))
+        self.logs = np.log(counts[found]).astype(np.float32)
+        self.edges = np.searchsorted(found % CLASSES, np.arange(CLASSES + 1))
+
+    def classes(self, words: np.ndarray):
+        """For each class among ``words``: which words are in it, its slice of the vocabulary, and the
+        place of each word in that slice."""
+        order = np.argsort(words % CLASSES, kind="stable")
+        cuts = np.searchsorted(words[order] % CLASSES, np.arange(CLASSES + 1))
+        for c in np.flatnonzero(np.diff(cuts)):
+            at = order[cuts[c] : cuts[c + 1]]
+            yield at, slice(self.edges[c], self.edges[c + 1]), self.place[words[at]] - self.edges[c]
+
+
+def log_probabilities(weights: list[np.ndarray], vectors: np.ndarray, vocabulary: Vocabulary, window: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Log probability of each word in its window: that of its class times that of its bucket in the class."""
+    _, h = hidden(weights, window)
+    out = np.zeros(len(words))
+    for i in range(0, len(words), 1024):  # a block stays in the cache
+        out[i : i + 1024] = log_share(h[i : i + 1024] @ weights[3] + weights[4], words[i : i + 1024] % CLASSES)
+    for at, members, target in vocabulary.classes(words):
+        out[at] += log_share(h[at] @ vectors[members].T + vocabulary.logs[members], target)
+    return out
+
+
+def adagrad(w: np.ndarray, s: np.ndarray, g: np.ndarray, rate: float) -> None:
+    s += g * g
+    w -= rate * g / (np.sqrt(s) + 1e-6)
 
 
 def step(weights: list[np.ndarray], squares: list[np.ndarray], window: np.ndarray, target: np.ndarray, rate: float) -> None:
-    """One Adagrad step on the mean cross-entropy, in place."""
-    embeddings, w1, _, w2, _ = weights
-    x, h, logs = predict(weights, window)
-    dz = np.exp(logs)
-    dz[np.arange(len(target)), target] -= 1
-    dz /= len(target)
+    """One Adagrad step on the mean cross-entropy of the classes, in place."""
+    embeddings, w1, _, w2, b2 = weights
+    x, h = hidden(weights, window)
+    dz = error(h @ w2 + b2, target)
     dh = (dz @ w2.T) * (1 - h * h)
     at, dx = window.ravel(), (dh @ w1.T).reshape(-1, WIDTH)
     de = np.stack([np.bincount(at, column, len(embeddings)) for column in dx.T], 1).astype(np.float32)
     for w, s, g in zip(weights, squares, (de, x.T @ dh, dh.sum(0), h.T @ dz, dz.sum(0))):
-        s += g * g
-        w -= rate * g / (np.sqrt(s) + 1e-6)
+        adagrad(w, s, g, rate)
+
+
+def member_step(weights: list[np.ndarray], vectors: np.ndarray, squares: np.ndarray, vocabulary: Vocabulary, window: np.ndarray, words: np.ndarray, rate: float) -> None:
+    """One Adagrad step for each class on the mean cross-entropy of its buckets, in place."""
+    _, h = hidden(weights, window)
+    for at, members, target in vocabulary.classes(words):
+        own = h[at]
+        dz = error(own @ vectors[members].T + vocabulary.logs[members], target)
+        adagrad(vectors[members], squares[members], dz.T @ own, rate)
 
 
 def bucketed(docs: DataFrame) -> DataFrame:
@@ -92,8 +150,8 @@ def groups(batches, most: int = 1 << 20):
         yield batch, np.frombuffer(b"".join(cells), "<u2").astype(np.int64), np.concatenate([[0], np.cumsum([len(c) // 2 for c in cells])])
 
 
-def word_shares(rows: DataFrame) -> np.ndarray:
-    """Log share of each bucket in its class, over the words of all documents."""
+def word_counts(rows: DataFrame) -> np.ndarray:
+    """How often each bucket occurs in all documents."""
 
     def count(batches):
         total = np.zeros(BUCKETS, np.int64)
@@ -103,10 +161,9 @@ def word_shares(rows: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["bucket", "n"])
 
     found = rows.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()  # BUCKETS rows at most
-    counts = np.ones(BUCKETS)
-    counts[found["bucket"]] += found["n"]
-    of = np.arange(BUCKETS) % CLASSES
-    return np.log(counts / np.bincount(of, counts)[of])
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[found["bucket"]] = found["n"]
+    return counts
 
 
 def targets(n: int, turn: int, rounds: int) -> np.ndarray:
@@ -114,26 +171,33 @@ def targets(n: int, turn: int, rounds: int) -> np.ndarray:
     return np.arange(turn, n, rounds)
 
 
-def fit(rows: DataFrame, rounds: int = 3, batch_size: int = 256, rate: float = 0.05) -> np.ndarray:
+def fit(rows: DataFrame, vocabulary: Vocabulary, rounds: int = 3, batch_size: int = 256, rate: float = 0.05, member_rate: float = 0.2) -> np.ndarray:
     """Train the network: in each round every task learns from another share of the words of its
-    documents, all of them by the last round, and the copies are averaged by the words they have seen."""
-    flat = starting_weights()
+    documents, all of them by the last round. Each weight becomes the mean of the copies that have
+    changed it, by the words they have seen. Returns the network's weights, then the buckets' vectors."""
+    network = starting_weights()
+    flat = np.concatenate([network, np.zeros(len(vocabulary.logs) * HIDDEN, np.float32)])
     for turn in range(rounds):
-        shared = rows.sparkSession.sparkContext.broadcast(flat)
+        shared = rows.sparkSession.sparkContext.broadcast((flat, vocabulary))
 
         def learn(batches, turn=turn, shared=shared):
-            own = shared.value.copy()
-            weights, squares, seen = parts(own), [np.full(s, 1e-4, np.float32) for s in SHAPES], 0
+            before, vocabulary = shared.value
+            own = before.copy()
+            weights, vectors = parts(own[: len(network)]), own[len(network) :].reshape(-1, HIDDEN)
+            squares, vector_squares, seen = [np.full(s, 1e-4, np.float32) for s in SHAPES], np.full(vectors.shape, 1e-4, np.float32), 0
             for _, words, ends in groups(batches):
                 at = np.random.default_rng([turn, len(words)]).permutation(targets(len(words), turn, rounds))
-                window = windows(words, ends)[at]
+                window, words = windows(words, ends)[at], words[at]
                 for i in range(0, len(at), batch_size):
-                    step(weights, squares, window[i : i + batch_size], words[at[i : i + batch_size]] % CLASSES, rate)
+                    step(weights, squares, window[i : i + batch_size], words[i : i + batch_size] % CLASSES, rate)
+                for i in range(0, len(at), CHUNK):
+                    member_step(weights, vectors, vector_squares, vocabulary, window[i : i + CHUNK], words[i : i + CHUNK], member_rate)
                 seen += len(at)
-            if seen:
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(own))), pa.array(own.astype(float) * seen), pa.array(np.full(len(own), seen))], names=["place", "weight", "seen"])
+            changed = np.flatnonzero(own != before)
+            for place in np.array_split(changed, len(changed) // (1 << 18) + 1):
+                yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(own[place].astype(float) * seen), pa.array(np.full(len(place), seen))], names=["place", "weight", "seen"])
 
-        copies = rows.mapInArrow(learn, "place long, weight double, seen long")
+        copies = rows.mapInArrow(learn, "place int, weight double, seen long")
         mean = copies.groupBy("place").agg((F.sum("weight") / F.sum("seen")).alias("weight")).toPandas()  # one row per weight
         flat = flat.copy()
         flat[mean["place"]] = mean["weight"]
@@ -147,16 +211,16 @@ def pseudo_likelihood(docs: DataFrame, **training) -> DataFrame:
     and mean_log_likelihood. Null texts and texts without words have a sum of 0 and no mean; repeated
     rows score alike; an empty table gives an empty result."""
     rows = stored(bucketed(docs), "likelihood")
-    shared = docs.sparkSession.sparkContext.broadcast((fit(rows, **training), word_shares(rows)))
+    vocabulary = Vocabulary(word_counts(rows))
+    shared = docs.sparkSession.sparkContext.broadcast((fit(rows, vocabulary, **training), vocabulary))
 
     def score(batches):
-        flat, shares = shared.value
-        weights = parts(flat)
+        flat, vocabulary = shared.value
+        network = sum(int(np.prod(s)) for s in SHAPES)
+        weights, vectors = parts(flat[:network]), flat[network:].reshape(-1, HIDDEN)
         for batch, words, ends in groups(batches):
-            window, logs = windows(words, ends), shares[words]
-            for i in range(0, len(words), 8192):
-                some = words[i : i + 8192] % CLASSES
-                logs[i : i + 8192] += predict(weights, window[i : i + 8192])[2][np.arange(len(some)), some]
+            window = windows(words, ends)
+            logs = np.concatenate([np.zeros(0), *(log_probabilities(weights, vectors, vocabulary, window[i : i + CHUNK], words[i : i + CHUNK]) for i in range(0, len(words), CHUNK))])
             sums = np.diff(np.concatenate([[0], np.cumsum(logs)])[ends])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends)), pa.array(sums)], names=["doc_id", "n_words", "log_likelihood"])
 

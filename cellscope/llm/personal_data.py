@@ -1,11 +1,13 @@
 """Personal data in texts: known formats, and more found by bootstrapping from their contexts.
 
-Addresses, card and phone numbers have formats of their own. They, and long strings of mixed
-letters and digits, are the seeds. The one to three words before a seed, those after it, and what
-stands before an assigned value (``password=``, ``token = "``) are lexical patterns. Other values in
-the same places are words with a digit, and whatever is assigned. Patterns and values form a graph: a
-pattern is as good as the values it holds, a value as good as its best pattern. After a few rounds,
-patterns that hold hardly anything but identifiers show which other values are identifiers too.
+Addresses, card and phone numbers have formats of their own, and are certain. They, and long strings
+of mixed letters and digits, are the seeds. The one to three words before a seed, those after it, and
+what stands before an assigned value (``password=``, ``token = "``) are lexical patterns. Other values
+in the same places are words with a digit, and whatever is assigned. Patterns and values form a graph:
+a pattern is as good as the values it holds, a value as good as its best pattern. After a few rounds,
+patterns that hold hardly anything but identifiers show which values are identifiers. A mixed string
+counts for its patterns, but is reported, like any other value, only where one of them is trusted: an
+article number or a checksum among ordinary words is none.
 Everything here is built from Spark's own functions.
 """
 
@@ -93,8 +95,8 @@ def overlaps(spans: Column | str, s: Column) -> Column:
 
 
 def known_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, key, the spans of known formats (``base``), of mixed strings (``secrets``) and of all
-    ``values``: these two, assigned values and words with a digit, with the ``contexts`` of each."""
+    """doc_id, key, the spans of known formats (``base``) and of all ``values``: these, mixed strings
+    (``seed`` is 1 for both), assigned values and words with a digit, with the ``contexts`` of each."""
     rows = docs.select("doc_id", row_key("doc_id", "text").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumns({f"_all_{k}": matches(p) for k, p in FORMATS.items()} | {"_secret": matches(SECRET), "_assigned": matches(VALUE), "_word": matches(WORD)})
     real = lambda kind: lambda s: holds(kind, s["value"])
@@ -115,7 +117,9 @@ def known_spans(docs: DataFrame) -> DataFrame:
     free = F.filter("_word", lambda s: ~reduce(or_, [overlaps(t, s) for t in taken]))
     values = F.concat(*[plain(F.col(f"_{k}")) for k in KINDS], F.transform("_assigned", assigned), plain(free))
     base = F.array_sort(F.flatten(F.array(*map(named, FORMATS))))
-    return rows.select("doc_id", "key", base.alias("base"), named("secret").alias("secrets"), F.filter(values, lambda s: F.size(s["contexts"]) > 0).alias("values"))
+    rows = rows.select("doc_id", "key", base.alias("base"), "_secret", F.filter(values, lambda s: F.size(s["contexts"]) > 0).alias("values"))
+    seed = lambda s: (overlaps("base", s) | overlaps("_secret", s)).cast("int")
+    return rows.select("doc_id", "key", "base", F.transform("values", lambda s: s.withField("seed", seed(s))).alias("values"))
 
 
 def trusted_contexts(values: DataFrame, rounds: int, least: int, trust: float) -> DataFrame:
@@ -124,11 +128,16 @@ def trusted_contexts(values: DataFrame, rounds: int, least: int, trust: float) -
     ``values`` has context, value and seed (0 or 1). In each round a context's score is the mean
     over its different values, and a value takes the score of its best trusted context."""
     edges = stored(values.groupBy("context", "value").agg(F.max("seed").cast("double").alias("seed")), "identifier_graph")
-    scored = edges.withColumn("score", F.col("seed"))
-    for _ in range(rounds):
-        contexts = scored.groupBy("context").agg(F.avg("score").alias("trust"), F.count("*").alias("n")).where((F.col("n") >= least) & (F.col("trust") >= trust))
+
+    def trusted(scored: DataFrame) -> DataFrame:
+        found = scored.groupBy("context").agg(F.avg("score").alias("trust"), F.count("*").alias("n"))
+        return found.where((F.col("n") >= least) & (F.col("trust") >= trust))
+
+    contexts = trusted(edges.withColumn("score", F.col("seed")))
+    for _ in range(rounds - 1):
         best = edges.join(contexts, "context").groupBy("value").agg(F.max("trust").alias("_trust"))
-        scored = stored(edges.join(best, "value", "left").withColumn("score", F.greatest("seed", F.coalesce("_trust", F.lit(0.0)))).drop("_trust"), "identifier_graph")
+        scored = edges.join(best, "value", "left").withColumn("score", F.greatest("seed", F.coalesce("_trust", F.lit(0.0))))
+        contexts = stored(trusted(scored), "identifier_contexts")
     return contexts.select("context")
 
 
@@ -137,19 +146,20 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least: int = 5, trust:
 
     Takes ``doc_id`` and ``text``. Returns doc_id, key (a hash of the row), base and spans: arrays of
     (start, end, kind) in code points, where kind counts along ``KINDS``; ``spans`` has ``base`` and
-    what the contexts add beside it. A context needs ``least`` different values and a score of
-    ``trust``. Null and empty texts have no spans, repeated rows have the same, and an empty table
-    gives an empty result."""
+    what trusted contexts add beside it, the longest where such values overlap. A context needs ``least``
+    different values and a score of ``trust``, so a table with fewer of a kind adds none.
+    Null and empty texts have no spans, repeated rows have the same, and an empty table gives an empty
+    result."""
     rows = stored(known_spans(docs), "personal_data")
-    each = rows.where(F.size("values") > 0).select("key", "base", "secrets", F.explode("values").alias("v"))
-    seed = overlaps("base", F.col("v")) | overlaps("secrets", F.col("v"))
-    each = each.select("key", "v.start", "v.end", "v.value", "v.failed", seed.cast("int").alias("seed"), F.explode("v.contexts").alias("context"))
-    trusted = trusted_contexts(each, rounds, least, trust)
+    each = rows.where(F.size("values") > 0).select("key", "base", F.explode("values").alias("v"))
+    each = each.select("key", "v.*", overlaps("base", F.col("v")).alias("known")).withColumn("context", F.explode("contexts")).drop("contexts")
+    trusted = trusted_contexts(each, rounds=rounds, least=least, trust=trust)
     span = F.struct("start", "end", F.lit(KINDS.index("secret")).alias("kind"))
-    added = each.where("seed = 0 and not failed").join(trusted, "context").groupBy("key").agg(F.collect_set(span).alias("added"))
-    clear = lambda s: ~overlaps("base", s)
-    more = F.filter(F.concat("secrets", F.coalesce("added", F.expr("cast(array() as array<struct<start:int, end:int, kind:int>>)"))), clear)
-    return rows.drop("values").join(added, "key", "left").select("doc_id", "key", "base", F.concat("base", more).alias("spans"))
+    added = each.where("not known and not failed").join(trusted, "context").groupBy("key").agg(F.collect_set(span).alias("_added"))
+    inside = lambda s, o: (o["start"] <= s["start"]) & (o["end"] >= s["end"]) & (o["end"] - o["start"] > s["end"] - s["start"])
+    longest = F.filter("_added", lambda s: ~F.exists("_added", lambda o: inside(s, o)))
+    spans = F.when(F.col("_added").isNull(), F.col("base")).otherwise(F.concat("base", longest))
+    return rows.drop("values").join(added, "key", "left").select("doc_id", "key", "base", spans.alias("spans"))
 
 
 def listed(spans: str) -> Column:

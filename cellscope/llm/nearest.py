@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cellscope.llm.tables import read, stored
 
 BLOCK = 16  # dimensions summed up between two prunings
+MOST_TASKS = 20_000  # beyond it, tasks search several pairs of blocks in turn
 
 
 def by_dimension(vectors: list, width: int, kind: type) -> np.ndarray:
@@ -48,14 +49,11 @@ def best_matches(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
         yield q, alive[order], scores[order]
 
 
-def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_block: int = 8192, queries_per_block: int = 1024) -> DataFrame:
-    """The ``k`` rows of ``vectors`` with the highest inner product for each row of ``queries``.
+def block_pairs(vectors: DataFrame, queries: DataFrame, rows_per_block: int, queries_per_block: int, together: int) -> DataFrame:
+    """Every block of queries (q_rows) beside every block of vectors (c_rows), both sorted by vec_id.
 
-    Both have vec_id and vector (arrays of whole numbers). Returns query_id, rank from 1, vec_id and
-    score, ties to the smaller vec_id. Rows with the query's own id are no candidates. Queries and
-    vectors meet in blocks; a block keeps ``k`` rows a query, and the best of those are the result.
-    Shorter vectors count as filled up with zeros. Rows without id or vector take no part; repeated
-    rows count each; an empty side gives an empty result."""
+    One key holds a block of vectors and ``together`` blocks of queries, so a vector moves once for all
+    of these queries, and the number of tasks grows with either side."""
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
 
     def blocks(df: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
@@ -65,9 +63,24 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_bl
         packed = hashed.groupBy(name).agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias(f"{name}_rows"))
         return packed, n
 
-    asked, n = blocks(queries, queries_per_block, "q")
-    found, _ = blocks(vectors, rows_per_block, "c")
-    pairs = found.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).join(asked, "q")
+    (asked, n), (found, m) = blocks(queries, queries_per_block, "q"), blocks(vectors, rows_per_block, "c")
+    sets = -(-n // together)
+    tasks = min(m * sets, MOST_TASKS)
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    found = found.withColumn("set", each(sets)).repartition(tasks, "c", "set")
+    asked = asked.withColumn("set", F.floor(F.col("q") / together).cast("int")).withColumn("c", each(m)).repartition(tasks, "c", "set")
+    return found.join(asked, ["c", "set"])
+
+
+def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_block: int = 8192, queries_per_block: int = 1024, together: int = 4) -> DataFrame:
+    """The ``k`` rows of ``vectors`` with the highest inner product for each row of ``queries``.
+
+    Both have vec_id and vector (arrays of whole numbers). Returns query_id, rank from 1, vec_id and
+    score, ties to the smaller vec_id. Rows with the query's own id are no candidates. Queries and
+    vectors meet in blocks; a block keeps ``k`` rows a query, and the best of those are the result.
+    Shorter vectors count as filled up with zeros. Rows without id or vector take no part; repeated
+    rows count each; an empty side gives an empty result."""
+    pairs = block_pairs(vectors, queries, rows_per_block, queries_per_block, together)
 
     def search(batches):
         for batch in batches:

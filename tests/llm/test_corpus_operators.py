@@ -153,6 +153,8 @@ def test_nearest_vectors_equal_brute_force(spark):
         want = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:5]
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == want
     assert nearest.top_matches(vectors.limit(0), vectors.limit(0)).count() == 0
+    pairs = nearest.block_pairs(vectors, vectors.where("vec_id % 20 = 0"), 70, 4, 2)  # 5 blocks of vectors, 4 of queries
+    assert pairs.rdd.getNumPartitions() == 10 and pairs.count() == 20
 
 
 # Made up: personal data, look-alikes that fail their checks, and secrets after an assignment.
@@ -206,6 +208,40 @@ def test_words_around_known_data_reveal_others(spark):
     assert clean[3] == "Zu item3: please write to [EMAIL] before noon"
 
 
+def test_added_personal_data_equals_brute_force(spark):
+    # Made up: mail addresses, keys and numbers among a few words, one to a text.
+    pick, texts, values = random.Random(5), [], []
+    for i in range(600):
+        near = [pick.choice(["call", "ask", "see", "use", "mail"]) for _ in range(6)]
+        kind = pick.choices(["mail", "key", "number"], [4, 4, 0.3] if near[2] == "mail" else [1, 1, 4])[0]
+        n = pick.randrange(200)
+        values.append({"mail": f"u{n}@mail.example.org", "key": hashlib.md5(str(n).encode()).hexdigest(), "number": f"nr-{n + 1000}"}[kind])
+        texts.append(" ".join([*near[:3], values[-1], *near[3:]]))
+    edges = {}
+    for text, value in zip(texts, values):
+        before, after = (side.split() for side in text.split(value))
+        for n in (1, 2, 3):
+            edges[" ".join(before[-n:]) + " _", value] = edges["_ " + " ".join(after[:n]), value] = float(not value.startswith("nr-"))
+    score = dict(edges)
+    for _ in range(3):
+        of = {}
+        for (context, _), s in score.items():
+            of.setdefault(context, []).append(s)
+        trusted = {c: sum(s) / len(s) for c, s in of.items() if len(s) >= 5 and sum(s) / len(s) >= 0.9}
+        best = {}
+        for context, value in edges:
+            best[value] = max(best.get(value, 0), trusted.get(context, 0))
+        score = {(c, v): max(s, best[v]) for (c, v), s in edges.items()}
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(table(spark, texts)).where("doc_id is not null").collect()}
+    kinds = set()
+    for i, (text, value) in enumerate(zip(texts, values)):
+        before, after = (side.split() for side in text.split(value))
+        holds = any(" ".join(before[-n:]) + " _" in trusted or "_ " + " ".join(after[:n]) in trusted for n in (1, 2, 3))
+        kinds.add((value[:3] == "nr-", "@" in value, holds))
+        assert found[i] == [(text.index(value), text.index(value) + len(value))] * ("@" in value or holds), text
+    assert {(False, False, True), (False, False, False), (True, False, True), (True, False, False)} <= kinds
+
+
 def test_toxicity_is_learnt_from_parts_of_words(spark):
     texts = [words(i, 60) + (f" vequ{chr(97 + i % 20)}{chr(97 + i % 7)} " + words(i + 999, 9) if i % 4 == 0 else "") for i in range(400)]
     docs = table(spark, texts)
@@ -250,10 +286,40 @@ def test_training_covers_every_word(spark, monkeypatch):
         def mapInArrow(self, learn, schema):
             return spark.createDataFrame([tuple(r.values()) for b in learn(iter(rows)) for r in b.slice(0, 5).to_pylist()], schema)
 
-    likelihood.fit(Local())
+    likelihood.fit(Local(), likelihood.Vocabulary(np.ones(likelihood.BUCKETS, int)))
     assert sum(seen) == sum(len(w) // 2 for b in rows for w in b.column("words").to_pylist())
 
 
+def test_a_rare_word_is_likelier_in_its_usual_context(spark):
+    bucket = {r.doc_id: int.from_bytes(r.words, "little") for r in likelihood.bucketed(table(spark, [f"rare{i}" for i in range(400)])).where("doc_id is not null").collect()}
+    one, two = next((i, j) for i in bucket for j in range(i) if bucket[i] != bucket[j] and (bucket[i] - bucket[j]) % likelihood.CLASSES == 0)
+    usual = [f"red blue rare{one} green grey", f"salt oil rare{two} rice bread"]
+    texts = [f"{words(i, 60)} {usual[i % 2]} {words(i + 999, 60)}" for i in range(1000)]
+    rows = likelihood.bucketed(table(spark, [*texts, *usual]))
+    vocabulary = likelihood.Vocabulary(likelihood.word_counts(rows))
+    flat = likelihood.fit(rows, vocabulary)
+    last = np.stack([np.frombuffer(r.words, "<u2") for r in rows.where("doc_id >= 1000").orderBy("doc_id").collect()]).astype(int)
+    network = len(likelihood.starting_weights())
+    weights, vectors = likelihood.parts(flat[:network]), flat[network:].reshape(-1, likelihood.HIDDEN)
+    window = likelihood.windows(last.ravel(), np.array([0, 5, 10]))[[2, 7]]
+    fits = likelihood.log_probabilities(weights, vectors, vocabulary, window, last[:, 2])
+    swapped = likelihood.log_probabilities(weights, vectors, vocabulary, window, last[::-1, 2])
+    assert np.ptp(last[:, 2] % likelihood.CLASSES) == 0  # only the window tells the two apart
+    assert (fits > swapped + 0.5).all()
+
+
+def test_probabilities_of_all_words_sum_to_one():
+    pick = np.random.default_rng(0)
+    counts = np.bincount(pick.integers(0, likelihood.BUCKETS, 3000), minlength=likelihood.BUCKETS)
+    counts[: likelihood.CLASSES] += 1  # every class occurs
+    vocabulary = likelihood.Vocabulary(counts)
+    vectors = pick.normal(size=(len(vocabulary.logs), likelihood.HIDDEN)).astype(np.float32)
+    found = np.flatnonzero(counts)
+    window = np.tile(pick.integers(0, likelihood.CONTEXTS, len(likelihood.OFFSETS)), (len(found), 1))
+    logs = likelihood.log_probabilities(likelihood.parts(likelihood.starting_weights()), vectors, vocabulary, window, found)
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_predictable_documents_score_higher(spark):
     docs = table(spark, [words(i, 300, 5000) for i in range(60)] + ["again and again " * 100] * 20)
     rows = {r.doc_id: r for r in likelihood.pseudo_likelihood(docs).collect()}

@@ -2,8 +2,8 @@
 
 The network sees the words on both sides of a masked one and predicts it. The sum of the log
 probabilities of all its words scores a document. Words fall into hashed buckets, and buckets into
-classes: from the window, the network predicts the class first and then the bucket within its class,
-for which every bucket of the corpus has a vector of its own and starts from its count.
+classes: from the window, the network predicts the class first, then one of 16 groups in it, then the
+bucket in its group. Every group and bucket has a vector of its own and starts from its count.
 
 Every task trains a copy on its own part of the corpus; the copies are averaged after each round.
 """
@@ -20,7 +20,8 @@ from cellscope.llm.words import pieces, span_hashes, text_bytes, word_spans
 
 BUCKETS, CONTEXTS, CLASSES = 1 << 16, 1 << 10, 1 << 8
 SIDE, WIDTH, HIDDEN = 2, 16, 32
-CHUNK = 1 << 15  # words whose buckets are told apart at once
+FAN, NARROW = 16, 8  # branches of a node, and how many of the hidden units they see
+CHUNK = 1 << 12  # words in a step of the branches
 OFFSETS = [o for o in range(-SIDE, SIDE + 1) if o]
 SHAPES = [(CONTEXTS + 1, WIDTH), (len(OFFSETS) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
 
@@ -36,6 +37,12 @@ def parts(flat: np.ndarray) -> list[np.ndarray]:
     return [x.reshape(s) for x, s in zip(np.split(flat, cuts), SHAPES)]
 
 
+def model(rows: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The network's arrays and the branches' vectors as views of one array of rows ``HIDDEN`` wide."""
+    size = sum(int(np.prod(s)) for s in SHAPES)
+    return parts(rows.ravel()[:size]), rows[-(-size // HIDDEN) :].reshape(-1, FAN, NARROW)
+
+
 def windows(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The contexts around every word; beyond a text's ends stands a padding context."""
     text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
@@ -70,36 +77,30 @@ def error(z: np.ndarray, target: np.ndarray) -> np.ndarray:
     return z
 
 
-class Vocabulary:
-    """The buckets that occur in a corpus, ordered by class: ``place`` of each bucket, the ``logs`` of
-    their counts, and the ``edges`` between classes."""
+def branches(words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The two choices that lead from a bucket's class to the bucket: a node, and which of its ``FAN``
+    branches to take. Nodes 0 to ``CLASSES`` - 1 are the classes, then come their groups."""
+    group, member = words // CLASSES % FAN, words // (CLASSES * FAN)
+    return [(words % CLASSES, group), (CLASSES + words % CLASSES * FAN + group, member)]
+
 
-    def __init__(self, counts: np.ndarray):
-        found = np.flatnonzero(counts)
-        found = found[np.argsort(found % CLASSES, kind="stable")]
-        self.place = np.zeros(BUCKETS, np.int64)
-        self.place[found] = np.arange(len(found))
-        self.logs = np.log(counts[found]).astype(np.float32)
-        self.edges = np.searchsorted(found % CLASSES, np.arange(CLASSES + 1))
+def branch_logs(counts: np.ndarray) -> np.ndarray:
+    """Log count of each branch of each node, from the counts of all buckets."""
+    members = counts.reshape(FAN, FAN, CLASSES).transpose(2, 1, 0)  # class, group, member
+    with np.errstate(divide="ignore"):  # what never occurs has no probability
+        return np.log(np.concatenate([members.sum(2), members.reshape(-1, FAN)])).astype(np.float32)
 
-    def classes(self, words: np.ndarray):
-        """For each class among ``words``: which words are in it, its slice of the vocabulary, and the
-        place of each word in that slice."""
-        order = np.argsort(words % CLASSES, kind="stable")
-        cuts = np.searchsorted(words[order] % CLASSES, np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(cuts)):
-            at = order[cuts[c] : cuts[c + 1]]
-            yield at, slice(self.edges[c], self.edges[c + 1]), self.place[words[at]] - self.edges[c]
 
+def branch_scores(h: np.ndarray, vectors: np.ndarray, logs: np.ndarray, node: np.ndarray) -> np.ndarray:
+    return np.einsum("nbh,nh->nb", vectors[node], h) + logs[node]
 
-def log_probabilities(weights: list[np.ndarray], vectors: np.ndarray, vocabulary: Vocabulary, window: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Log probability of each word in its window: that of its class times that of its bucket in the class."""
+
+def log_probabilities(weights: list[np.ndarray], vectors: np.ndarray, logs: np.ndarray, window: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Log probability of each word in its window: that of its class, and of each branch from there."""
     _, h = hidden(weights, window)
-    out = np.zeros(len(words))
-    for i in range(0, len(words), 1024):  # a block stays in the cache
-        out[i : i + 1024] = log_share(h[i : i + 1024] @ weights[3] + weights[4], words[i : i + 1024] % CLASSES)
-    for at, members, target in vocabulary.classes(words):
-        out[at] += log_share(h[at] @ vectors[members].T + vocabulary.logs[members], target)
+    out = log_share(h @ weights[3] + weights[4], words % CLASSES).astype(float)
+    for node, branch in branches(words):
+        out += log_share(branch_scores(h[:, :NARROW], vectors, logs, node), branch)
     return out
 
 
@@ -120,13 +121,18 @@ def step(weights: list[np.ndarray], squares: list[np.ndarray], window: np.ndarra
         adagrad(w, s, g, rate)
 
 
-def member_step(weights: list[np.ndarray], vectors: np.ndarray, squares: np.ndarray, vocabulary: Vocabulary, window: np.ndarray, words: np.ndarray, rate: float) -> None:
-    """One Adagrad step for each class on the mean cross-entropy of its buckets, in place."""
-    _, h = hidden(weights, window)
-    for at, members, target in vocabulary.classes(words):
-        own = h[at]
-        dz = error(own @ vectors[members].T + vocabulary.logs[members], target)
-        adagrad(vectors[members], squares[members], dz.T @ own, rate)
+def branch_step(weights: list[np.ndarray], vectors: np.ndarray, squares: np.ndarray, logs: np.ndarray, window: np.ndarray, words: np.ndarray, rate: float) -> None:
+    """One Adagrad step for each node on the mean cross-entropy of its branches, in place."""
+    order = np.argsort(words % CLASSES * FAN + words // CLASSES % FAN)  # by class and group, so that a node's words are neighbours
+    words, h = words[order], hidden(weights, window[order])[1][:, :NARROW].copy()
+    for node, branch in branches(words):
+        first = np.flatnonzero(np.diff(node, prepend=-1))
+        n = np.diff(first, append=len(node)).astype(np.float32)
+        dz = error(branch_scores(h, vectors, logs, node), branch) * len(words)
+        g = np.add.reduceat(np.einsum("nb,nh->nbh", dz, h), first) / n[:, None, None]
+        w, s = vectors[node[first]], squares[node[first]]
+        adagrad(w, s, g, rate)
+        vectors[node[first]], squares[node[first]] = w, s
 
 
 def bucketed(docs: DataFrame) -> DataFrame:
@@ -171,19 +177,20 @@ def targets(n: int, turn: int, rounds: int) -> np.ndarray:
     return np.arange(turn, n, rounds)
 
 
-def fit(rows: DataFrame, vocabulary: Vocabulary, rounds: int = 3, batch_size: int = 256, rate: float = 0.05, member_rate: float = 0.2) -> np.ndarray:
+def fit(rows: DataFrame, counts: np.ndarray, rounds: int = 3, batch_size: int = 256, rate: float = 0.05, branch_rate: float = 0.2) -> np.ndarray:
     """Train the network: in each round every task learns from another share of the words of its
-    documents, all of them by the last round. Each weight becomes the mean of the copies that have
-    changed it, by the words they have seen. Returns the network's weights, then the buckets' vectors."""
-    network = starting_weights()
-    flat = np.concatenate([network, np.zeros(len(vocabulary.logs) * HIDDEN, np.float32)])
+    documents, all of them by the last round. Each row of weights becomes the mean of the copies that
+    have changed it, by the words they have seen. Returns the rows of a ``model``."""
+    network, logs = starting_weights(), branch_logs(counts)
+    flat = np.concatenate([network, np.zeros(-len(network) % HIDDEN + len(logs) * FAN * NARROW, np.float32)]).reshape(-1, HIDDEN)
+    columns = [f"w{i}" for i in range(HIDDEN)]
     for turn in range(rounds):
-        shared = rows.sparkSession.sparkContext.broadcast((flat, vocabulary))
+        shared = rows.sparkSession.sparkContext.broadcast((flat, logs))
 
         def learn(batches, turn=turn, shared=shared):
-            before, vocabulary = shared.value
+            before, logs = shared.value
             own = before.copy()
-            weights, vectors = parts(own[: len(network)]), own[len(network) :].reshape(-1, HIDDEN)
+            weights, vectors = model(own)
             squares, vector_squares, seen = [np.full(s, 1e-4, np.float32) for s in SHAPES], np.full(vectors.shape, 1e-4, np.float32), 0
             for _, words, ends in groups(batches):
                 at = np.random.default_rng([turn, len(words)]).permutation(targets(len(words), turn, rounds))
@@ -191,16 +198,17 @@ def fit(rows: DataFrame, vocabulary: Vocabulary, rounds: int = 3, batch_size: in
                 for i in range(0, len(at), batch_size):
                     step(weights, squares, window[i : i + batch_size], words[i : i + batch_size] % CLASSES, rate)
                 for i in range(0, len(at), CHUNK):
-                    member_step(weights, vectors, vector_squares, vocabulary, window[i : i + CHUNK], words[i : i + CHUNK], member_rate)
+                    branch_step(weights, vectors, vector_squares, logs, window[i : i + CHUNK], words[i : i + CHUNK], branch_rate)
                 seen += len(at)
-            changed = np.flatnonzero(own != before)
-            for place in np.array_split(changed, len(changed) // (1 << 18) + 1):
-                yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(own[place].astype(float) * seen), pa.array(np.full(len(place), seen))], names=["place", "weight", "seen"])
+            changed = np.flatnonzero((own != before).any(1))
+            for place in np.array_split(changed, len(changed) // 8192 + 1):
+                yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(np.full(len(place), seen)), *map(pa.array, own[place].T.copy())], names=["place", "seen", *columns])
 
-        copies = rows.mapInArrow(learn, "place int, weight double, seen long")
-        mean = copies.groupBy("place").agg((F.sum("weight") / F.sum("seen")).alias("weight")).toPandas()  # one row per weight
+        copies = rows.mapInArrow(learn, "place int, seen long, " + ", ".join(f"{c} float" for c in columns))
+        mean = copies.groupBy("place").agg(*[(F.sum(F.col(c) * F.col("seen").cast("double")) / F.sum("seen")).cast("float").alias(c) for c in columns])
+        found = mean.toPandas()  # as many rows as the model has
         flat = flat.copy()
-        flat[mean["place"]] = mean["weight"]
+        flat[found["place"]] = found[columns]
     return flat
 
 
@@ -211,16 +219,15 @@ def pseudo_likelihood(docs: DataFrame, **training) -> DataFrame:
     and mean_log_likelihood. Null texts and texts without words have a sum of 0 and no mean; repeated
     rows score alike; an empty table gives an empty result."""
     rows = stored(bucketed(docs), "likelihood")
-    vocabulary = Vocabulary(word_counts(rows))
-    shared = docs.sparkSession.sparkContext.broadcast((fit(rows, vocabulary, **training), vocabulary))
+    counts = word_counts(rows)
+    shared = docs.sparkSession.sparkContext.broadcast((fit(rows, counts, **training), branch_logs(counts)))
 
     def score(batches):
-        flat, vocabulary = shared.value
-        network = sum(int(np.prod(s)) for s in SHAPES)
-        weights, vectors = parts(flat[:network]), flat[network:].reshape(-1, HIDDEN)
+        flat, branch = shared.value
+        weights, vectors = model(flat)
         for batch, words, ends in groups(batches):
             window = windows(words, ends)
-            logs = np.concatenate([np.zeros(0), *(log_probabilities(weights, vectors, vocabulary, window[i : i + CHUNK], words[i : i + CHUNK]) for i in range(0, len(words), CHUNK))])
+            logs = np.concatenate([np.zeros(0), *(log_probabilities(weights, vectors, branch, window[i : i + CHUNK], words[i : i + CHUNK]) for i in range(0, len(words), CHUNK))])
             sums = np.diff(np.concatenate([[0], np.cumsum(logs)])[ends])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends)), pa.array(sums)], names=["doc_id", "n_words", "log_likelihood"])
 

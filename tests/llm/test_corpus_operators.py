@@ -286,7 +286,7 @@ def test_training_covers_every_word(spark, monkeypatch):
         def mapInArrow(self, learn, schema):
             return spark.createDataFrame([tuple(r.values()) for b in learn(iter(rows)) for r in b.slice(0, 5).to_pylist()], schema)
 
-    likelihood.fit(Local(), likelihood.Vocabulary(np.ones(likelihood.BUCKETS, int)))
+    likelihood.fit(Local(), np.ones(likelihood.BUCKETS, int))
     assert sum(seen) == sum(len(w) // 2 for b in rows for w in b.column("words").to_pylist())
 
 
@@ -295,15 +295,14 @@ def test_a_rare_word_is_likelier_in_its_usual_context(spark):
     one, two = next((i, j) for i in bucket for j in range(i) if bucket[i] != bucket[j] and (bucket[i] - bucket[j]) % likelihood.CLASSES == 0)
     usual = [f"red blue rare{one} green grey", f"salt oil rare{two} rice bread"]
     texts = [f"{words(i, 60)} {usual[i % 2]} {words(i + 999, 60)}" for i in range(1000)]
-    rows = likelihood.bucketed(table(spark, [*texts, *usual]))
-    vocabulary = likelihood.Vocabulary(likelihood.word_counts(rows))
-    flat = likelihood.fit(rows, vocabulary)
+    rows = likelihood.bucketed(table(spark, [*texts, *usual]).coalesce(2))
+    counts = likelihood.word_counts(rows)
+    weights, vectors = likelihood.model(likelihood.fit(rows, counts))
+    logs = likelihood.branch_logs(counts)
     last = np.stack([np.frombuffer(r.words, "<u2") for r in rows.where("doc_id >= 1000").orderBy("doc_id").collect()]).astype(int)
-    network = len(likelihood.starting_weights())
-    weights, vectors = likelihood.parts(flat[:network]), flat[network:].reshape(-1, likelihood.HIDDEN)
     window = likelihood.windows(last.ravel(), np.array([0, 5, 10]))[[2, 7]]
-    fits = likelihood.log_probabilities(weights, vectors, vocabulary, window, last[:, 2])
-    swapped = likelihood.log_probabilities(weights, vectors, vocabulary, window, last[::-1, 2])
+    fits = likelihood.log_probabilities(weights, vectors, logs, window, last[:, 2])
+    swapped = likelihood.log_probabilities(weights, vectors, logs, window, last[::-1, 2])
     assert np.ptp(last[:, 2] % likelihood.CLASSES) == 0  # only the window tells the two apart
     assert (fits > swapped + 0.5).all()
 
@@ -312,12 +311,12 @@ def test_probabilities_of_all_words_sum_to_one():
     pick = np.random.default_rng(0)
     counts = np.bincount(pick.integers(0, likelihood.BUCKETS, 3000), minlength=likelihood.BUCKETS)
     counts[: likelihood.CLASSES] += 1  # every class occurs
-    vocabulary = likelihood.Vocabulary(counts)
-    vectors = pick.normal(size=(len(vocabulary.logs), likelihood.HIDDEN)).astype(np.float32)
+    logs = likelihood.branch_logs(counts)
+    vectors = pick.normal(size=(*logs.shape, likelihood.NARROW)).astype(np.float32)
     found = np.flatnonzero(counts)
     window = np.tile(pick.integers(0, likelihood.CONTEXTS, len(likelihood.OFFSETS)), (len(found), 1))
-    logs = likelihood.log_probabilities(likelihood.parts(likelihood.starting_weights()), vectors, vocabulary, window, found)
-    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
+    found_logs = likelihood.log_probabilities(likelihood.parts(likelihood.starting_weights()), vectors, logs, window, found)
+    assert np.exp(found_logs).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_predictable_documents_score_higher(spark):

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.functions.ranking import ordered_rank
+from cellscope.operators import delivery_profile as DP
 from cellscope.operators import labels as L
 from cellscope.operators import prepare as P
 from cellscope.operators import profiling as PR
 from cellscope.plans.common import SQL_TYPE_NAME, SQL_WS, tables, write_table
+from cellscope.session import run_dir
 
 # ---------------------------------------------------------------------------------------------
 # Reference SQL building blocks
@@ -456,3 +458,16 @@ def profile_dataset(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def profile_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of the main label table after each day's delivery, to see when missing values, distinct
+    values or averages shift. The last day is added to the stored profile of the days before it."""
+    (lines,) = tables(spark, root, "cell_labels")
+    day = F.to_date(F.to_utc_timestamp("ingested_at", F.current_timezone()))
+    last = lines.agg(F.max(day)).first()[0]
+    store = run_dir(spark, "profile_by_delivery")
+    columns = ["InstanceID", "patientID", "cellType", "isCancerous"], ["ImageName", "cellTypeName"]
+    DP.update_profile(spark, store, lines.where(day < F.lit(last)), *columns, first=True)
+    DP.update_profile(spark, store, lines.where(day == F.lit(last)), *columns)
+    return DP.read_profile(spark, store)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellscope.llm.nearest import whole_vectors
+from cellscope.llm.nearest import block_pairs, whole_vectors
 from cellscope.llm.tables import read, stored
 from cellscope.llm.vectors import dense, widened
 
@@ -61,16 +61,6 @@ def within(windows: list[tuple[float, float]], k: int) -> Callable[[np.ndarray,
     return keep
 
 
-def met_in_blocks(rows: DataFrame, anchors: DataFrame, rows_per_block: int, anchors_per_block: int) -> DataFrame:
-    """Every block of ``anchors`` beside every block of ``rows``: columns found and asked, arrays of rows.
-    The anchors are the smaller side, so they are what is copied."""
-    blocks = lambda df, size: max(1, -(-df.count() // size))
-    n, m = blocks(rows, rows_per_block), blocks(anchors, anchors_per_block)
-    packed = lambda df, n, name: df.withColumn("_b", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int")).groupBy("_b").agg(F.collect_list(F.struct(*df.columns)).alias(name))
-    asked = packed(anchors, m, "asked").select("asked", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_b"))
-    return packed(rows, n, "found").join(asked, "_b").select("found", "asked")
-
-
 def exact(asked: pa.StructArray, found: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     """Both sides' vectors as matrices of one width whose products are exact."""
     a, b = dense(asked.field("vector")), dense(found.field("vector"))
@@ -84,7 +74,7 @@ def column(rows: pa.StructArray, name: str) -> np.ndarray:
     return rows.field(name).to_numpy(zero_copy_only=False)
 
 
-def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int = 3, low: int = 50, high: int = 95, rows_per_block: int = 4096, anchors_per_block: int = 1024) -> DataFrame:
+def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int = 3, low: int = 50, high: int = 95, rows_per_block: int = 4096, anchors_per_block: int = 1024, together: int = 4) -> DataFrame:
     """For each anchor and each of its ``positives`` best matches of its own label: the ``negatives`` best
     matches of other labels whose score is ``low`` to ``high`` percent of the positive's.
 
@@ -100,7 +90,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
 
     def find_positives(batches):
         for batch in batches:
-            for asked, found in zip(batch.column("asked"), batch.column("found")):
+            for asked, found in zip(batch.column("q_rows"), batch.column("c_rows")):
                 asked, found = asked.values, found.values
                 a, b = exact(asked, found)
                 ids, label, own, own_label = column(found, "vec_id"), column(found, "label"), column(asked, "vec_id"), column(asked, "label")
@@ -112,7 +102,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
                     out += [(int(own[q]), int(ids[alive[i]]), int(scores[i])) for i in best]
                 yield pa.RecordBatch.from_pylist([dict(zip(("anchor_id", "vec_id", "score"), o)) for o in out], pa.schema([("anchor_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())]))
 
-    found = met_in_blocks(rows, anchors, rows_per_block, anchors_per_block).mapInArrow(find_positives, "anchor_id long, vec_id long, score long")
+    found = block_pairs(rows, anchors, rows_per_block, anchors_per_block, together).mapInArrow(find_positives, "anchor_id long, vec_id long, score long")
     best = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= positives)
     matched = found.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.sort_array(F.collect_list(F.struct("rank", F.col("vec_id").alias("id"), "score"))).alias("matches"))
@@ -121,7 +111,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
 
     def find_negatives(batches):
         for batch in batches:
-            for asked, found in zip(batch.column("asked"), batch.column("found")):
+            for asked, found in zip(batch.column("q_rows"), batch.column("c_rows")):
                 matches = asked.values.field("matches").to_pylist()
                 asked, found = asked.values, found.values
                 a, b = exact(asked, found)
@@ -140,7 +130,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
                 yield pa.RecordBatch.from_pylist([dict(zip(result.names, o)) for o in out], result)
 
     kinds = "anchor_id long, place int, positive_id long, positive_score long, negative_id long, negative_score long"
-    found = met_in_blocks(rows, asking, rows_per_block, anchors_per_block).mapInArrow(find_negatives, kinds)
+    found = block_pairs(rows, asking, rows_per_block, anchors_per_block, together).mapInArrow(find_negatives, kinds)
     best = Window.partitionBy("anchor_id", "place").orderBy(F.desc("negative_score"), "negative_id")
     found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= negatives)
     return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

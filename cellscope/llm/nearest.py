@@ -52,15 +52,17 @@ def best_matches(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
 def block_pairs(vectors: DataFrame, queries: DataFrame, rows_per_block: int, queries_per_block: int, together: int) -> DataFrame:
     """Every block of queries (q_rows) beside every block of vectors (c_rows), both sorted by vec_id.
 
-    One key holds a block of vectors and ``together`` blocks of queries, so a vector moves once for all
-    of these queries, and the number of tasks grows with either side."""
+    Both sides have vec_id and vector first; their other columns come along. One key holds a block of
+    vectors and ``together`` blocks of queries, so a vector moves once for all of these queries, and the
+    number of tasks grows with either side. The copies outgrow what they are made from, so the join is
+    never left to a broadcast."""
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
 
     def blocks(df: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-        df = df.where(usable)
+        df, row = df.where(usable), F.struct(*df.columns)
         n = max(1, -(-df.count() // size))
         hashed = df.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int"))
-        packed = hashed.groupBy(name).agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias(f"{name}_rows"))
+        packed = hashed.groupBy(name).agg(F.sort_array(F.collect_list(row)).alias(f"{name}_rows"))
         return packed, n
 
     (asked, n), (found, m) = blocks(queries, queries_per_block, "q"), blocks(vectors, rows_per_block, "c")
@@ -69,7 +71,7 @@ def block_pairs(vectors: DataFrame, queries: DataFrame, rows_per_block: int, que
     each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     found = found.withColumn("set", each(sets)).repartition(tasks, "c", "set")
     asked = asked.withColumn("set", F.floor(F.col("q") / together).cast("int")).withColumn("c", each(m)).repartition(tasks, "c", "set")
-    return found.join(asked, ["c", "set"])
+    return found.join(asked.hint("merge"), ["c", "set"])
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_block: int = 8192, queries_per_block: int = 1024, together: int = 4) -> DataFrame:
@@ -80,7 +82,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_bl
     vectors meet in blocks; a block keeps ``k`` rows a query, and the best of those are the result.
     Shorter vectors count as filled up with zeros. Rows without id or vector take no part; repeated
     rows count each; an empty side gives an empty result."""
-    pairs = block_pairs(vectors, queries, rows_per_block, queries_per_block, together)
+    pairs = block_pairs(vectors.select("vec_id", "vector"), queries.select("vec_id", "vector"), rows_per_block, queries_per_block, together)
 
     def search(batches):
         for batch in batches:

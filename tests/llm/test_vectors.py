@@ -40,6 +40,20 @@ def test_hard_negatives_equal_brute_force(spark):
     assert hard_negatives.hard_negatives(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_copied_anchors_are_never_broadcast(spark):
+    """20 anchors are small, but their copies for 100 blocks of rows are not."""
+    draw = np.random.default_rng(4)
+    table = spark.createDataFrame([(i, draw.integers(0, 99, 2000).tolist(), i % 2) for i in range(200)], "vec_id long, vector array<long>, label int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    try:
+        found = hard_negatives.hard_negatives(table, table.where("vec_id % 10 = 0"), low=0, high=200, rows_per_block=2, anchors_per_block=5)
+        assert len(found.collect()) == 20 * 5 * 3
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_segment_bounds_hold():
     draw = np.random.default_rng(3)
     a, b = draw.integers(-99, 99, (8, 21)), draw.integers(-99, 99, (50, 21))

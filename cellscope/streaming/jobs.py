@@ -18,14 +18,14 @@ from cellscope.operators import images as IM
 from cellscope.operators import labels as L
 from cellscope.session import run_dir
 from cellscope.sources.tables import read_table
-from cellscope.streaming.upserts import current, run_upserts, source_stream
+from cellscope.streaming.upserts import FILES_PER_TRIGGER, current, run_upserts, source_stream
 
 MAIN_ORDER = ["ingested_at", "source_file", "cellType", "patientID", "ImageName", "cellTypeName", "isCancerous"]
 EXTRA_ORDER = ["ingested_at", "source_file", "isCancerous", "patientID", "ImageName"]
 
 
 def stream_label_upserts(spark: SparkSession, root: str, state_dir: str | None = None,
-                         files_per_trigger: int = 1) -> DataFrame:
+                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Current label table kept up to date from a stream of main label lines.
 
     Lines whose current version fails the type check give no row; the distinct failing lines
@@ -52,7 +52,7 @@ def stream_label_upserts(spark: SparkSession, root: str, state_dir: str | None =
 
 
 def stream_extra_upserts(spark: SparkSession, root: str, state_dir: str | None = None,
-                         files_per_trigger: int = 1) -> DataFrame:
+                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Current extra-cell table kept up to date from a stream of delivered lines."""
     state = state_dir or run_dir(spark, "stream_extra_upserts")
     stream = source_stream(spark, root, "cell_extra", files_per_trigger)
@@ -61,7 +61,7 @@ def stream_extra_upserts(spark: SparkSession, root: str, state_dir: str | None =
 
 
 def stream_image_ingest(spark: SparkSession, root: str, state_dir: str | None = None,
-                        files_per_trigger: int = 1) -> DataFrame:
+                        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Clean image table kept current from a stream of file listings.
 
     Unusable files go to a rejects side table as they arrive; usable ones are folded per image
@@ -91,7 +91,7 @@ def stream_image_ingest(spark: SparkSession, root: str, state_dir: str | None =
 
 
 def stream_early_stop_alerts(spark: SparkSession, root: str, state_dir: str | None = None,
-                             files_per_trigger: int = 1) -> DataFrame:
+                             files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Early-stop epochs of runs whose patience rule has fired, from a stream of log lines.
 
     Log lines are folded per (run, epoch), later restart lines replacing earlier ones. After each
@@ -118,7 +118,7 @@ def stream_early_stop_alerts(spark: SparkSession, root: str, state_dir: str | No
 
 
 def stream_scores_confusion(spark: SparkSession, root: str, state_dir: str | None = None,
-                            files_per_trigger: int = 1) -> DataFrame:
+                            files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Confusion counts per scoring run and split, from a stream of scored rows.
 
     Scored rows are folded per (run, cell) to the latest one (ties to the smaller split), so

@@ -5,11 +5,11 @@ tie rules (latest timestamp first). That rule is a ``max`` over a struct, which
 and commutative, so the result does not depend on the order or batching of arrivals, and a
 repeated line changes nothing.
 
-The stream runs a stateful ``groupBy(key).agg(max(struct))`` in update mode: Spark's state store
-keeps one current line per key and the checkpoint keeps the source progress, so a restarted
-query neither loses nor doubles a file. Each micro-batch's changed keys are written to a change
-log under ``changes/batch_id=N``; a replayed batch overwrites its own folder, so writes are
-idempotent. The current table is the change log folded by the same ``max`` per key.
+Each micro-batch is folded by key and written to a change log under ``changes/batch_id=N``; a
+replayed batch overwrites its own folder, so writes are idempotent. The log is the state that lasts
+from batch to batch: the current table is the log folded by the same ``max`` per key, and nothing
+has to be held in memory between batches. The checkpoint keeps the source progress, so a restarted
+query neither loses nor doubles a file.
 """
 
 from __future__ import annotations
@@ -22,15 +22,18 @@ from pyspark.sql import functions as F
 from cellscope.session import ship_library
 from cellscope.sources.tables import SCHEMAS
 
+# Files in one micro-batch at most. Each batch has fixed costs, so large deliveries go in few of them.
+FILES_PER_TRIGGER = 100
 
-def source_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files named ``<table>*.parquet`` landing in ``source_dir``, read as a stream."""
+
+def source_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Parquet files landing in ``source_dir`` as ``<table>*.parquet``, or inside a folder of such a name
+    as Spark writes them, read as a stream."""
     ship_library(spark)
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(source_dir)
+        .parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
     )
 
 
@@ -45,15 +48,15 @@ def run_upserts(
     """Fold ``stream`` by ``keys`` into the change log under ``state_dir``, processing everything
     available now, then stop. ``order`` is a struct; the greatest (or smallest) value wins."""
     agg = F.min(order) if smallest else F.max(order)
-    folded = stream.groupBy(*keys).agg(agg.alias("_cur"))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/changes/batch_id={batch_id}")
+        path = f"{state_dir}/changes/batch_id={batch_id}"
+        batch.groupBy(*keys).agg(agg.alias("_cur")).write.mode("overwrite").parquet(path)
         if on_batch is not None:
-            on_batch(batch, batch_id)
+            on_batch(batch.sparkSession.read.parquet(path), batch_id)
 
     query = (
-        folded.writeStream.outputMode("update")
+        stream.writeStream
         .foreachBatch(write_changes)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)

@@ -56,6 +56,17 @@ def test_stream_with_restart_equals_batch(spark, table, job, batch):
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
 
 
+@pytest.mark.parametrize("table,job,batch", CASES[4:], ids=[c[0] for c in CASES[4:]])
+def test_stream_of_a_table_written_as_a_folder(spark, table, job, batch):
+    """Spark writes a table as a folder of part files, whose own names do not tell the table."""
+    src = data_dir("odd")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for name in {table, "fit_runs"}:
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(landing, f"{name}.parquet"))
+    want = batch(spark, src)
+    assert rows_of_spark(job(spark, landing).select(*want.columns)) == rows_of_spark(want)
+
+
 def test_repeated_delivery_changes_nothing(spark):
     src = data_dir("odd")
     landing = tempfile.mkdtemp(prefix="landing-")

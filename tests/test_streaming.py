@@ -56,7 +56,7 @@ def test_stream_with_restart_equals_batch(spark, table, job, batch):
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
 
 
-@pytest.mark.parametrize("table,job,batch", CASES[1:3] + CASES[4:], ids=[c[0] for c in CASES[1:3] + CASES[4:]])
+@pytest.mark.parametrize("table,job,batch", CASES[:3] + CASES[4:], ids=[c[0] for c in CASES[:3] + CASES[4:]])
 def test_stream_of_a_table_written_as_a_folder(spark, table, job, batch):
     """Spark writes a table as a folder of part files, whose own names do not tell the table."""
     src = data_dir("odd")

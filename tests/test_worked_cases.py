@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,3 +199,13 @@ def test_quarter_turns_equal_numpy_rot90():
     counter = PX.warp_batch(imgs, np.full(2, -90.0), zero, zero)
     assert np.allclose(clockwise, np.rot90(imgs, k=-1, axes=(1, 2)), atol=1e-9)
     assert np.allclose(counter, np.rot90(imgs, k=1, axes=(1, 2)), atol=1e-9)
+
+
+def test_pixel_functions_hand_over_few_images_at_once():
+    """A batch of 300 images is worked on in parts, which together give what the whole batch would."""
+    flat, angle = np.arange(300 * PX.FLAT, dtype=np.int32) % 251, np.linspace(-90, 90, 300)
+    pixels = pa.ListArray.from_arrays(pa.array(np.arange(301, dtype=np.int32) * PX.FLAT), pa.array(flat))
+    parts = list(PX.rotate_pixels.func(iter([(pixels, pa.array(angle))])))
+    assert max(map(len, parts)) <= PX.CHUNK
+    whole = PX.warp_batch(flat.reshape(300, PX.SIDE, PX.SIDE, 3), angle, np.zeros(300), np.zeros(300))
+    assert (np.concatenate([p.flatten().to_numpy() for p in parts]) == whole.ravel()).all()

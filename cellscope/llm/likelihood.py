@@ -22,6 +22,7 @@ BUCKETS, CONTEXTS, CLASSES = 1 << 16, 1 << 10, 1 << 8
 SIDE, WIDTH, HIDDEN = 2, 16, 32
 FAN, NARROW = 16, 8  # branches of a node, and how many of the hidden units they see
 CHUNK = 1 << 12  # words in a step of the branches
+BLOCK = 1 << 9  # words scored at once, so few that their class scores stay in the processor's cache
 OFFSETS = [o for o in range(-SIDE, SIDE + 1) if o]
 SHAPES = [(CONTEXTS + 1, WIDTH), (len(OFFSETS) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
 
@@ -55,25 +56,34 @@ def windows(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def hidden(weights: list[np.ndarray], window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The network's input and hidden layer."""
+    """The network's input, a row for each word, and its hidden layer, a column for each word. From there
+    on words are columns: NumPy is fastest where it works on many words side by side."""
     embeddings, w1, b1, *_ = weights
-    x = embeddings[window].reshape(len(window), -1)
-    return x, np.tanh(x @ w1 + b1)
+    x = embeddings.take(window, axis=0).reshape(len(window), -1)
+    h = w1.T @ x.T
+    h += b1[:, None]
+    return x, np.tanh(h, out=h)
+
+
+def class_scores(weights: list[np.ndarray], h: np.ndarray) -> np.ndarray:
+    z = weights[3].T @ h
+    z += weights[4][:, None]
+    return z
 
 
 def log_share(z: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log softmax of each row at its target; ``z`` is used up."""
-    z -= z.max(1, keepdims=True)
-    own = z[np.arange(len(z)), target]
-    return own - np.log(np.exp(z, out=z).sum(1))
+    """Log softmax of each column at its target; ``z`` is used up."""
+    z -= z.max(0)
+    own = z[target, np.arange(len(target))]
+    return own - np.log(np.exp(z, out=z).sum(0))
 
 
 def error(z: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Softmax of each row less 1 at its target, over the number of rows; ``z`` is used up."""
-    z -= z.max(1, keepdims=True)
+    """Softmax of each column less 1 at its target, over the number of columns; ``z`` is used up."""
+    z -= z.max(0)
     np.exp(z, out=z)
-    z /= z.sum(1, keepdims=True) * len(z)
-    z[np.arange(len(z)), target] -= 1 / len(z)
+    z *= 1 / (z.sum(0) * len(target))
+    z[target, np.arange(len(target))] -= 1 / len(target)
     return z
 
 
@@ -91,16 +101,30 @@ def branch_logs(counts: np.ndarray) -> np.ndarray:
         return np.log(np.concatenate([members.sum(2), members.reshape(-1, FAN)])).astype(np.float32)
 
 
-def branch_scores(h: np.ndarray, vectors: np.ndarray, logs: np.ndarray, node: np.ndarray) -> np.ndarray:
-    return np.einsum("nbh,nh->nb", vectors[node], h) + logs[node]
+def nodes(node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of each node begin and end, with the words of a node in a row."""
+    first = np.flatnonzero(np.diff(node, prepend=-1))
+    return first, np.append(first[1:], len(node))
+
+
+def by_group(words: np.ndarray) -> np.ndarray:
+    """The order by class and group, in which the words of any node are neighbours."""
+    return np.argsort((words % CLASSES * FAN + words // CLASSES % FAN).astype(np.uint16), kind="stable")
 
 
 def log_probabilities(weights: list[np.ndarray], vectors: np.ndarray, logs: np.ndarray, window: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Log probability of each word in its window: that of its class, and of each branch from there."""
-    _, h = hidden(weights, window)
-    out = log_share(h @ weights[3] + weights[4], words % CLASSES).astype(float)
-    for node, branch in branches(words):
-        out += log_share(branch_scores(h[:, :NARROW], vectors, logs, node), branch)
+    out, seen = np.zeros(len(words)), np.empty((NARROW, len(words)), np.float32)
+    for i in range(0, len(words), BLOCK):
+        _, h = hidden(weights, window[i : i + BLOCK])
+        out[i : i + BLOCK] = log_share(class_scores(weights, h), words[i : i + BLOCK] % CLASSES)
+        seen[:, i : i + BLOCK] = h[:NARROW]
+    order = by_group(words)
+    seen, more = seen.take(order, axis=1), np.zeros(len(words))
+    for node, branch in branches(words[order]):
+        for a, b in zip(*nodes(node)):
+            more[a:b] += log_share(vectors[node[a]] @ seen[:, a:b] + logs[node[a], :, None], branch[a:b])
+    out[order] += more
     return out
 
 
@@ -111,28 +135,30 @@ def adagrad(w: np.ndarray, s: np.ndarray, g: np.ndarray, rate: float) -> None:
 
 def step(weights: list[np.ndarray], squares: list[np.ndarray], window: np.ndarray, target: np.ndarray, rate: float) -> None:
     """One Adagrad step on the mean cross-entropy of the classes, in place."""
-    embeddings, w1, _, w2, b2 = weights
+    embeddings, w1, _, w2, _ = weights
     x, h = hidden(weights, window)
-    dz = error(h @ w2 + b2, target)
-    dh = (dz @ w2.T) * (1 - h * h)
-    at, dx = window.ravel(), (dh @ w1.T).reshape(-1, WIDTH)
-    de = np.stack([np.bincount(at, column, len(embeddings)) for column in dx.T], 1).astype(np.float32)
-    for w, s, g in zip(weights, squares, (de, x.T @ dh, dh.sum(0), h.T @ dz, dz.sum(0))):
+    dz = error(class_scores(weights, h), target)
+    dh = (w2 @ dz) * (1 - h * h)
+    at = window.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    de = np.bincount(at.ravel(), (dh.T @ w1.T).ravel(), embeddings.size).astype(np.float32).reshape(embeddings.shape)
+    for w, s, g in zip(weights, squares, (de, x.T @ dh.T, dh.sum(1), h @ dz.T, dz.sum(1))):
         adagrad(w, s, g, rate)
 
 
 def branch_step(weights: list[np.ndarray], vectors: np.ndarray, squares: np.ndarray, logs: np.ndarray, window: np.ndarray, words: np.ndarray, rate: float) -> None:
     """One Adagrad step for each node on the mean cross-entropy of its branches, in place."""
-    order = np.argsort(words % CLASSES * FAN + words // CLASSES % FAN)  # by class and group, so that a node's words are neighbours
-    words, h = words[order], hidden(weights, window[order])[1][:, :NARROW].copy()
+    order = by_group(words)
+    words, h = words[order], hidden(weights, window[order])[1][:NARROW]
     for node, branch in branches(words):
-        first = np.flatnonzero(np.diff(node, prepend=-1))
-        n = np.diff(first, append=len(node)).astype(np.float32)
-        dz = error(branch_scores(h, vectors, logs, node), branch) * len(words)
-        g = np.add.reduceat(np.einsum("nb,nh->nbh", dz, h), first) / n[:, None, None]
-        w, s = vectors[node[first]], squares[node[first]]
-        adagrad(w, s, g, rate)
-        vectors[node[first]], squares[node[first]] = w, s
+        first, end = nodes(node)
+        found, n = node[first], end - first
+        w, s = vectors[found], squares[found]
+        z = (np.repeat(w, n, axis=0) @ h.T[:, :, None])[:, :, 0] + np.repeat(logs[found], n, axis=0)
+        dz = error(z.T.copy(), branch) * len(words)
+        sums = np.cumsum(dz[:, None] * h, axis=2, dtype=float)[:, :, end - 1].transpose(2, 0, 1)
+        g = np.diff(sums, axis=0, prepend=0) / n[:, None, None]
+        adagrad(w, s, g.astype(np.float32, order="C"), rate)
+        vectors[found], squares[found] = w, s
 
 
 def bucketed(docs: DataFrame) -> DataFrame:
@@ -227,7 +253,7 @@ def pseudo_likelihood(docs: DataFrame, **training) -> DataFrame:
         weights, vectors = model(flat)
         for batch, words, ends in groups(batches):
             window = windows(words, ends)
-            logs = np.concatenate([np.zeros(0), *(log_probabilities(weights, vectors, branch, window[i : i + CHUNK], words[i : i + CHUNK]) for i in range(0, len(words), CHUNK))])
+            logs = log_probabilities(weights, vectors, branch, window, words)
             sums = np.diff(np.concatenate([[0], np.cumsum(logs)])[ends])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends)), pa.array(sums)], names=["doc_id", "n_words", "log_likelihood"])
 

@@ -319,6 +319,17 @@ def test_probabilities_of_all_words_sum_to_one():
     assert np.exp(found_logs).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_a_word_scores_the_same_alone_and_among_others():
+    pick = np.random.default_rng(0)
+    found = pick.integers(0, likelihood.BUCKETS, 3 * likelihood.BLOCK + 1)
+    logs = likelihood.branch_logs(np.ones(likelihood.BUCKETS, int))
+    vectors = pick.normal(size=(*logs.shape, likelihood.NARROW)).astype(np.float32)
+    window = pick.integers(0, likelihood.CONTEXTS, (len(found), len(likelihood.OFFSETS)))
+    score = lambda at: likelihood.log_probabilities(likelihood.parts(likelihood.starting_weights()), vectors, logs, window[at], found[at])
+    together = score(slice(None))
+    assert together[::100] == pytest.approx(np.concatenate([score([i]) for i in range(0, len(found), 100)]), abs=1e-4)
+
+
 def test_predictable_documents_score_higher(spark):
     docs = table(spark, [words(i, 300, 5000) for i in range(60)] + ["again and again " * 100] * 20)
     rows = {r.doc_id: r for r in likelihood.pseudo_likelihood(docs).collect()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellscope.operators.history import early_stop
 from cellscope.plans.training import fresh_copies, texture_features
 from cellscope.training.configs import TrainConfig, load_config
-from cellscope.training.perceptron import Model, fit, mean_weights, score
+from cellscope.training.perceptron import Model, fit, mean_weights, score, training_rows
 from cellscope.training.search import best_trial, search_units
 
 
@@ -101,3 +101,18 @@ def test_every_epoch_trains_on_its_own_copies(spark):
     result = fit(cells, "cell_type", 2, 8, 5, None, redrawn=lambda epoch: asked.append(epoch) or copies(epoch))
     assert asked == [1, 2, 3, 4, 5] == [h[0] for h in result.history]
     assert result.best_val_accuracy >= 0.8
+
+
+def test_training_rows_compute_features_once(spark):
+    """Of 20 made-up cells, two have no image."""
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def features(i):
+        computed.add(1)
+        return [float(i)] if i % 10 else None
+
+    cells = spark.range(20).select(F.col("id").alias("instance_id"), F.lit("train").alias("split"), F.lit(1).alias("cell_type"))
+    (rows,) = training_rows(cells.withColumn("features", features("instance_id")), "cell_type", 1)
+    assert sorted(r.features[0] for r in rows.collect()) == [i for i in range(20) if i % 10]
+    assert computed.value == 20

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellscope.operators.history import early_stop
-from cellscope.plans.training import fresh_copies, texture_features
+from cellscope.plans.training import cells_to_augment, fresh_copies, texture_features
 from cellscope.training.configs import TrainConfig, load_config
 from cellscope.training.perceptron import Model, fit, mean_weights, score, training_rows
 from cellscope.training.search import best_trial, search_units
@@ -116,3 +116,10 @@ def test_training_rows_compute_features_once(spark):
     (rows,) = training_rows(cells.withColumn("features", features("instance_id")), "cell_type", 1)
     assert sorted(r.features[0] for r in rows.collect()) == [i for i in range(20) if i % 10]
     assert computed.value == 20
+
+
+def test_cells_to_augment_are_dealt_out_evenly(spark):
+    cores = spark.sparkContext.defaultParallelism
+    cells = spark.range(400 * cores).withColumnRenamed("id", "instance_id").coalesce(1)
+    held = cells_to_augment(cells).groupBy(F.input_file_name()).count().collect()
+    assert len(held) == cores and max(r[1] for r in held) < 600

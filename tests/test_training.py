@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellscope.operators.history import early_stop
 from cellscope.plans.training import cells_to_augment, fresh_copies, texture_features
 from cellscope.training.configs import TrainConfig, load_config
-from cellscope.training.perceptron import Model, fit, mean_weights, score, training_rows
+from cellscope.training.perceptron import Model, fit, full_rounds, mean_weights, score, training_rows
 from cellscope.training.search import best_trial, search_units
 
 
@@ -118,6 +118,10 @@ def test_training_rows_compute_features_once(spark):
     assert computed.value == 20
 
 
+def test_no_core_is_idle_in_the_last_round():
+    assert [full_rounds(n, 6) for n in (1, 5, 6, 7, 13, 18, 23)] == [1, 5, 6, 6, 12, 18, 18]
+
+
 def test_cells_to_augment_are_dealt_out_evenly(spark):
     cores = spark.sparkContext.defaultParallelism
     cells = spark.range(400 * cores).withColumnRenamed("id", "instance_id").coalesce(1)

@@ -64,6 +64,23 @@ def test_search_resumes_without_retraining(spark, tmp_path):
     assert model.getLayers()[1] == units
 
 
+def test_trials_of_a_search_share_their_features(spark, tmp_path):
+    """Made-up cells, half of them for validation."""
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def features(i):
+        computed.add(1)
+        return [float(i % 2), 1.0]
+
+    cells = spark.range(20).select(F.col("id").alias("instance_id"), (F.col("id") % 2).alias("cell_type"),
+                                   F.when(F.col("id") < 10, "train").otherwise("validation").alias("split"))
+    cells, cfg, store = cells.withColumn("features", features("instance_id")), TrainConfig(1, "cellType", "cell_type", 2, 10, 10), str(tmp_path / "store")
+    for _ in range(2):  # the second search finds its trials in the store
+        assert search_units(cells, cfg, [2, 3, 4], store, epochs=1).count() == 3
+        assert computed.value == 20
+
+
 def test_only_plain_dense_configurations_load(spark):
     configs = spark.createDataFrame(
         [(1, "cellType", "mlp", None, None, 0.01, 10, 50), (2, "cellType", "mlp", None, 0.1, 0.01, 10, 50),
